@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import headers, points, sketches
+from landfall.operators import headers, merge, points, sketches
+from landfall.plans import sql_parts as sql
 from landfall.sources import scratch, tables
 
 
@@ -81,21 +82,11 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> Dat
     """Merge ``batch`` into the report table: per report_id the greatest (reported_at, path, line_no) wins.
 
     An older version never replaces a newer one, and merging batches in any
-    order gives the same table.  The merged table is written to a new version
-    folder and the returned DataFrame reads it.
+    order gives the same table.
     """
-    cols = ["report_id", "reported_at", "status", "latitude", "longitude", "path", "line_no"]
-    merged = batch.select(*cols)
-    if scratch.path_exists(spark, f"{table_path}/_CURRENT"):
-        current = spark.read.text(f"{table_path}/_CURRENT").first().value
-        merged = spark.read.parquet(current).select(*cols).unionByName(merged)
-    winners = merged.groupBy("report_id").agg(
-        F.max(F.struct("reported_at", "path", "line_no", "status", "latitude", "longitude")).alias("m"))
-    version = scratch.new_folder(spark, f"{table_path.rstrip('/').split('/')[-1]}-v")
-    winners.select("report_id", "m.reported_at", "m.status", "m.latitude", "m.longitude", "m.path",
-                   "m.line_no").write.parquet(version)
-    scratch.write_marker(spark, f"{table_path}/_CURRENT", version)
-    return spark.read.parquet(version)
+    return merge.upsert(spark, batch, table_path, "report_id", ["reported_at", "path", "line_no"],
+                        ["status", "latitude", "longitude"]).select(
+        "report_id", "reported_at", "status", "latitude", "longitude", "path", "line_no")
 
 
 def location_points_table(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
@@ -118,3 +109,82 @@ def approx_coordinate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 1st, 25th, 50th, 75th and 99th percentiles of latitude and longitude."""
     pts = points.points(tables.location_lines(spark, folder))
     return sketches.quantiles(pts, {"latitude": "lat", "longitude": "lon"})
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---
+
+FIRST_LINE_OF_INPUT_SQL = """
+SELECT arg_min(path, path) AS path, arg_min(value, path) AS value FROM location_lines WHERE line_no = 0
+"""
+
+DROP_HEADER_COPIES_SQL = f"""
+SELECT path, line_no, value FROM location_lines WHERE value IS DISTINCT FROM {sql.HEADER}
+"""
+
+HEADER_VARIANTS_SQL = f"""
+SELECT value AS first_line, count(*) AS files, min(path) AS example_path,
+       coalesce(value = {sql.HEADER}, false) AS is_chosen
+FROM location_lines WHERE line_no = 0 GROUP BY value
+"""
+
+FILES_MISSING_HEADER_SQL = f"""
+SELECT path, max(value) FILTER (WHERE line_no = 0) AS first_line,
+       count(*) FILTER (WHERE value = {sql.HEADER}) AS header_lines, count(*) AS lines
+FROM location_lines GROUP BY path
+HAVING max(value) FILTER (WHERE line_no = 0) IS DISTINCT FROM {sql.HEADER}
+   AND max(value) FILTER (WHERE line_no = 0) IS NOT NULL
+"""
+
+FIELD_AT_POSITIONS_SQL = f"""
+SELECT path, line_no, {sql.field(0)} AS f0, {sql.field(16)} AS f16, {sql.field(17)} AS f17 FROM location_lines
+"""
+
+EXTRACT_LOCATION_POINTS_SQL = f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})"
+
+VALIDATE_LOCATION_LINES_SQL = f"""
+SELECT path, line_no, {sql.status(f"value = {sql.HEADER}")} AS status FROM location_lines
+"""
+
+LOCATION_QUALITY_BY_FILE_SQL = f"""
+SELECT path, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'point') AS points, count(*) FILTER (WHERE status = 'header') AS headers,
+       count(*) FILTER (WHERE status = 'blank') AS blank, count(*) FILTER (WHERE status = 'short') AS short,
+       count(*) FILTER (WHERE status = 'bad_number') AS bad_number,
+       count(*) FILTER (WHERE status = 'out_of_range') AS out_of_range
+FROM ({VALIDATE_LOCATION_LINES_SQL}) GROUP BY path
+"""
+
+COORDINATE_RANGE_VIOLATIONS_SQL = f"""
+SELECT path, line_no, lat, lon,
+       CASE WHEN NOT lat BETWEEN -90 AND 90 THEN 'lat_range'
+            WHEN NOT lon BETWEEN -180 AND 180 THEN 'lon_range'
+            WHEN lat = 0 AND lon = 0 THEN 'zero_zero' END AS problem
+FROM (SELECT path, line_no, {sql.LAT} AS lat, {sql.LON} AS lon FROM location_lines WHERE {sql.N_FIELDS} >= 18)
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+  AND (NOT lat BETWEEN -90 AND 90 OR NOT lon BETWEEN -180 AND 180 OR (lat = 0 AND lon = 0))
+"""
+
+DUPLICATE_LOCATION_REPORTS_SQL = f"""
+SELECT report_id, count(*) AS lines, count(DISTINCT value) AS distinct_values, count(DISTINCT path) AS paths,
+       count(DISTINCT value) = 1 AS resend_only
+FROM ({sql.POINTS}) WHERE report_id IS NOT NULL GROUP BY report_id HAVING count(*) >= 2
+"""
+
+LATEST_LOCATION_REPORTS_SQL = f"""
+SELECT report_id, arg_max(reported_at, (reported_at, path, line_no)) AS reported_at,
+       arg_max(status, (reported_at, path, line_no)) AS status,
+       arg_max(lat, (reported_at, path, line_no)) AS latitude,
+       arg_max(lon, (reported_at, path, line_no)) AS longitude,
+       arg_max(path, (reported_at, path, line_no)) AS path,
+       arg_max(line_no, (reported_at, path, line_no)) AS line_no
+FROM ({sql.POINTS}) WHERE report_id IS NOT NULL AND reported_at IS NOT NULL GROUP BY report_id
+"""
+
+LOCATION_POINTS_TABLE_SQL = f"""
+SELECT path, line_no, report_id, reported_at, lat AS latitude, lon AS longitude, segment FROM ({sql.POINTS})
+"""
+
+# Streaming validation: no first file, so a header is a line starting with 'report_id,' in any case.
+STREAM_VALIDATE_LOCATIONS_SQL = f"""
+SELECT path, line_no, {sql.status("starts_with(lower(value), 'report_id,')")} AS status FROM location_lines
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.locations import day_of_path
 from landfall.operators import models, points
+from landfall.plans import sql_parts as sql
 from landfall.sources import scratch, tables
 
 
@@ -59,3 +60,53 @@ def score_locations_with_saved_model(spark: SparkSession, folder: str, table_pat
     table_path = table_path or scratch.new_folder(spark, "saved-model-scores")
     scored.write.mode("errorifexists").partitionBy("model_id").parquet(table_path)
     return spark.read.parquet(table_path).select("path", "line_no", "model_id", "cluster_idx", "sq_dist")
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---
+
+_SCORED = sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SELECT * FROM saved_centers")
+
+WSSSE_FOR_SAVED_MODELS_SQL = f"""
+WITH s AS ({_SCORED}), m AS (SELECT model_id, CAST(count(*) AS INTEGER) AS n_centers FROM saved_centers GROUP BY 1)
+SELECT m.model_id, m.n_centers, coalesce(count(s.sq_dist), 0) AS n_points,
+       round(coalesce(sum(s.sq_dist), 0), 4) AS wssse
+FROM m LEFT JOIN s USING (model_id) GROUP BY m.model_id, m.n_centers
+"""
+
+CLUSTER_PROFILES_SQL = f"""
+WITH s AS ({_SCORED})
+SELECT c.model_id, c.cluster_idx, count(s.sq_dist) AS n,
+       round(avg(s.lat), 6) AS mean_lat, round(avg(s.lon), 6) AS mean_lon, min(s.lat) AS min_lat,
+       max(s.lat) AS max_lat, min(s.lon) AS min_lon, max(s.lon) AS max_lon,
+       round(avg(s.sq_dist), 6) AS mean_sq_dist
+FROM saved_centers c LEFT JOIN s USING (model_id, cluster_idx) GROUP BY c.model_id, c.cluster_idx
+"""
+
+FARTHEST_POINTS_FROM_CENTERS_SQL = f"""
+SELECT model_id, CAST(rank AS INTEGER) AS rank, path, line_no, lat, lon, cluster_idx, sq_dist FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY sq_dist DESC, path, line_no) AS rank FROM ({_SCORED})
+) WHERE rank <= 10
+"""
+
+CLUSTER_COUNTS_BY_DAY_SQL = f"""
+SELECT model_id, cluster_idx, TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE) AS day,
+       count(*) AS points
+FROM ({_SCORED}) GROUP BY ALL
+"""
+
+COMPARE_SAVED_MODELS_SQL = f"""
+WITH s AS ({_SCORED})
+SELECT a.model_id AS model_a, a.cluster_idx AS cluster_a, b.model_id AS model_b, b.cluster_idx AS cluster_b,
+       count(*) AS points
+FROM s a JOIN s b ON a.path = b.path AND a.line_no = b.line_no AND a.model_id < b.model_id
+GROUP BY ALL
+"""
+
+SCORE_LOCATIONS_WITH_SAVED_MODEL_SQL = f"SELECT path, line_no, model_id, cluster_idx, sq_dist FROM ({_SCORED})"
+
+# Streaming scoring uses the latest saved model only.
+STREAM_SCORE_LOCATIONS_SQL = f"""
+SELECT path, line_no, cluster_idx, sq_dist FROM ({sql.nearest(
+    f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})",
+    "SELECT * FROM saved_centers WHERE model_id = (SELECT arg_max(model_id, (saved_at, model_id)) FROM saved_centers)")})
+"""

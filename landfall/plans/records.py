@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.keys import key_text, parse_int64
-from landfall.operators import cleaning, sketches
+from landfall.functions.keys import WHITE_SPACE_CLASS, key_text, parse_int64
+from landfall.operators import cleaning, merge, sketches
+from landfall.plans import sql_parts as sql
 from landfall.sources import scratch, tables
 
 
@@ -144,3 +145,164 @@ def write_clean_table(kept: DataFrame, table_path: str, buckets: int = 64) -> No
         rows = spark.read.parquet(staged)
     (rows.repartition("path_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("path_bucket").parquet(table_path))
+
+
+def merge_clean_records_by_key(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """One current line per integer key: the line of the most recently modified file.
+
+    Kept lines carry their file's modification time from the listing (a path
+    listed twice counts once); ties go to the greater path, then line_no.
+    The lines are merged into a keyed table, landing day by landing day, the
+    way new folders arrive.
+    """
+    table_path = table_path or scratch.new_folder(spark, "records-by-key")
+    listing = tables.landing_files(spark, folder).select("path", "modified_at")
+    kept = _with_key(tables.record_lines(spark, folder)).where(F.col("record_key").isNotNull())
+    dated = kept.join(listing, "path", "left").select("record_key", "modified_at", "path", "line_no", "value")
+    merged = None
+    for batch in landing_batches(dated):
+        merged = merge.upsert(spark, batch, table_path, "record_key", ["modified_at", "path", "line_no"], ["value"])
+    if merged is None:
+        merged = dated.limit(0)
+    return merged.select("record_key", "path", "line_no", "value")
+
+
+def landing_batches(dated: DataFrame, batches: int = 2) -> list[DataFrame]:
+    """Split lines into consecutive batches of landing time (earlier files first)."""
+    bounds = dated.agg(F.min("modified_at").alias("lo"), F.max("modified_at").alias("hi")).first()
+    if bounds.lo is None:
+        return []
+    if bounds.lo == bounds.hi or batches == 1:
+        return [dated]
+    cut = bounds.lo + (bounds.hi - bounds.lo) / batches
+    return [dated.where(F.col("modified_at") <= F.lit(cut)),
+            dated.where((F.col("modified_at") > F.lit(cut)) | F.col("modified_at").isNull())]
+
+
+def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a text read of each landing area opens, numbered in path order within the area.
+
+    Hidden names (``.``), marker names (``_``) and empty objects are left out.
+    """
+    listing = tables.landing_files(spark, folder).where(
+        tables.is_readable_name("path") & (F.col("size_bytes") > 0))
+    ranked = merge.positions(listing, ["area", "path"], "position")
+    firsts = ranked.groupBy("area").agg(F.min("position").alias("_first"))
+    return ranked.join(F.broadcast(firsts), "area").select(
+        "area", "path", "size_bytes", "modified_at", "codec",
+        (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---
+
+PARSE_RECORD_KEYS_SQL = f"""
+SELECT path, line_no, {sql.KEY} AS key_text, {sql.RECORD_KEY} AS record_key FROM record_lines
+"""
+
+CLASSIFY_RECORD_KEYS_SQL = f"""
+SELECT path, line_no, {sql.KEEP_INT32} AS keep_int32, {sql.KEEP_INT64} AS keep_int64,
+       {sql.KEEP_UNBOUNDED} AS keep_unbounded
+FROM record_lines
+"""
+
+KEY_RULE_DISAGREEMENTS_SQL = f"""
+SELECT keep_int32, keep_int64, keep_unbounded, count(*) AS lines, count(DISTINCT key) AS distinct_keys,
+       min(key) AS example_key
+FROM (SELECT {sql.KEY} AS key, {sql.KEEP_INT32} AS keep_int32, {sql.KEEP_INT64} AS keep_int64,
+             {sql.KEEP_UNBOUNDED} AS keep_unbounded FROM record_lines)
+GROUP BY ALL
+"""
+
+CLEANING_REPORT_BY_FILE_SQL = f"""
+SELECT path, count(*) AS lines_read, count(*) FILTER (WHERE {sql.KEEP_INT64}) AS lines_kept,
+       count(*) FILTER (WHERE NOT {sql.KEEP_INT64}) AS lines_dropped,
+       count(*) FILTER (WHERE value = '') AS blank_lines,
+       count(*) FILTER (WHERE {sql.KEY} = 'record_id') AS header_lines
+FROM record_lines GROUP BY path
+"""
+
+SPLIT_RECORD_FIELDS_SQL = """
+WITH f AS (
+  SELECT path, line_no, string_split(value, ',') AS fields,
+         CASE WHEN regexp_replace(value, ',+$', '') = '' THEN 0
+              ELSE len(string_split(regexp_replace(value, ',+$', ''), ',')) END AS kept
+  FROM record_lines
+)
+SELECT path, line_no, CAST(i - 1 AS INTEGER) AS pos, fields[i] AS field, (i - 1) >= kept AS trailing
+FROM f, range(1, len(fields) + 1) AS r(i)
+"""
+
+DEDUP_CLEAN_RECORDS_SQL = f"""
+SELECT value, count(*) AS copies, min((path, line_no))[1] AS first_path, min((path, line_no))[2] AS first_line_no
+FROM record_lines WHERE {sql.KEEP_INT64} GROUP BY value
+"""
+
+TOP_RECORD_KEYS_SQL = f"""
+WITH k AS (SELECT {sql.RECORD_KEY} AS record_key FROM record_lines),
+     v AS (SELECT record_key FROM k WHERE record_key IS NOT NULL),
+     c AS (SELECT record_key, count(*) AS lines FROM v GROUP BY record_key)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, record_key) AS INTEGER) AS rank, record_key, lines,
+       lines / (SELECT count(*) FROM v) AS share
+FROM c ORDER BY lines DESC, record_key LIMIT 20
+"""
+
+COUNT_LINES_PER_FILE_SQL = """
+WITH l AS (
+  SELECT 'records' AS area, path, value FROM record_lines
+  UNION ALL SELECT 'locations' AS area, path, value FROM location_lines
+), listed AS (SELECT DISTINCT path, size_bytes FROM landing_files)
+SELECT area, path, count(*) AS lines, sum(length(value)) AS chars, CAST(max(length(value)) AS INTEGER) AS max_line_chars,
+       (SELECT any_value(size_bytes) FROM listed WHERE listed.path = l.path) AS listed_size
+FROM l GROUP BY area, path
+"""
+
+CLEAN_RECORDS_WITH_QUARANTINE_SQL = f"""
+WITH r AS (
+  SELECT path, line_no, value, {sql.KEY} AS k, {sql.DIGITS} AS d FROM record_lines
+), t AS (
+  SELECT path, line_no, value,
+         CASE WHEN value = '' THEN 'empty_line'
+              WHEN k = '' THEN 'empty_key'
+              WHEN lower(k) = 'record_id' THEN 'header'
+              WHEN regexp_matches(k, '^{WHITE_SPACE_CLASS}|{WHITE_SPACE_CLASS}$') THEN 'whitespace'
+              WHEN regexp_full_match(d, '[+-]?[0-9]+') AND TRY_CAST(d AS BIGINT) IS NULL THEN 'overflow'
+              WHEN NOT regexp_full_match(d, '[+-]?[0-9]+') THEN 'not_integer'
+         END AS reason
+  FROM r
+)
+SELECT path, line_no, value, reason IS NULL AS kept, reason FROM t
+"""
+
+CLEAN_RECORDS_TO_TABLE_SQL = f"""
+SELECT path, line_no, {sql.RECORD_KEY} AS record_key, value FROM record_lines WHERE {sql.KEEP_INT64}
+"""
+
+MERGE_CLEAN_RECORDS_BY_KEY_SQL = f"""
+WITH listed AS (SELECT path, any_value(modified_at) AS modified_at FROM landing_files GROUP BY path),
+k AS (
+  SELECT {sql.RECORD_KEY} AS record_key, r.path, r.line_no, r.value, l.modified_at
+  FROM record_lines r LEFT JOIN listed l USING (path)
+)
+SELECT record_key, arg_max(path, (modified_at, path, line_no)) AS path,
+       arg_max(line_no, (modified_at, path, line_no)) AS line_no,
+       arg_max(value, (modified_at, path, line_no)) AS value
+FROM k WHERE record_key IS NOT NULL GROUP BY record_key
+"""
+
+LIST_INPUT_FILES_SQL = """
+WITH f AS (
+  SELECT DISTINCT path, area, size_bytes, modified_at, codec FROM landing_files
+  WHERE size_bytes > 0 AND NOT starts_with(split_part(path, '/', -1), '_')
+    AND NOT starts_with(split_part(path, '/', -1), '.')
+)
+SELECT area, path, size_bytes, modified_at, codec,
+       CAST(row_number() OVER (PARTITION BY area ORDER BY path) AS INTEGER) AS rank
+FROM f
+"""
+
+# What the 64-bit, 32-bit and unbounded cleaners write, and the kept rows of a
+# restartable, incremental or streaming cleaning run.
+CLEAN_RECORDS_INT64_SQL = f"SELECT value FROM record_lines WHERE {sql.KEEP_INT64}"
+CLEAN_RECORDS_INT32_SQL = f"SELECT value FROM record_lines WHERE {sql.KEEP_INT32}"
+CLEAN_RECORDS_UNBOUNDED_SQL = f"SELECT value FROM record_lines WHERE {sql.KEEP_UNBOUNDED}"
+KEPT_RECORD_ROWS_SQL = f"SELECT path, line_no, value FROM record_lines WHERE {sql.KEEP_INT64}"
