@@ -19,7 +19,6 @@ the final centers, never taken from the training summary.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -84,8 +83,14 @@ def summarize(spark: SparkSession, assigned: DataFrame, centers: Sequence[Sequen
 
 
 def persist_points(points: DataFrame) -> DataFrame:
-    """Keep points across the passes of a fit (memory first, spilling to disk)."""
-    return points.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep points across the passes of a fit (memory first, spilling to disk).
+
+    Points from a small input are first spread over the cores, since every
+    pass of a fit re-reads them.
+    """
+    from landfall.sources.tables import spread
+
+    return spread(points).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ---------------------------------------------------------------------------
@@ -93,12 +98,6 @@ def persist_points(points: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _uniform(id_cols: Sequence[Column], seed: int, step: int) -> Column:
-    """A deterministic uniform number in (0, 1) per row, from a hash of its identity."""
-    h = F.xxhash64(*id_cols, F.lit(seed), F.lit(step)).bitwiseAND(F.lit((1 << 53) - 1))
-    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
-
-
 def _centers_by_group(centers: Mapping[int, Sequence[Sequence[float]]], n_groups: int) -> Column:
     """array (indexed by group id) of array<struct<lat, lon>> literals."""
     per_group = []
@@ -268,5 +267,4 @@ __all__ = [
     "assign_grouped",
     "sorted_centers",
     "batches",
-    "math",
 ]

@@ -16,12 +16,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan of only a few splits one partition per core.
+
+    A scan yields fewer partitions than the cluster has cores only when its
+    input is a handful of splits, so the round-robin shuffle added here is
+    bounded by that small input.  Large inputs already arrive as many splits
+    and are returned untouched, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "record_lines").select("path", "line_no", "value")
+    return spread(read_table(spark, folder, "record_lines").select("path", "line_no", "value"))
 
 
 def location_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "location_lines").select("path", "line_no", "value")
+    return spread(read_table(spark, folder, "location_lines").select("path", "line_no", "value"))
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
