@@ -268,3 +268,103 @@ __all__ = [
     "sorted_centers",
     "batches",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Grouped fits with many groups: centers kept in a table, not in the plan
+# ---------------------------------------------------------------------------
+
+CENTERS_TYPE = "array<struct<lat:double,lon:double>>"
+
+
+def _hash_uniform(cols: Sequence[str], seed: int, step: int) -> Column:
+    h = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed), F.lit(step)).bitwiseAND(F.lit((1 << 53) - 1))
+    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
+
+
+def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
+               tol: float = DEFAULT_TOL, seed: int = DEFAULT_SEED,
+               id_cols: Sequence[str] = ("path", "line_no")) -> DataFrame:
+    """One k-means fit per value of ``key`` (null is its own group), for any number of groups.
+
+    The centers of all groups form a small table (groups x k rows) joined to
+    the points on the group key; Spark broadcasts it when it is small and
+    splits skewed groups adaptively otherwise.  Seeding is k-means++ (one
+    pass per center), then Lloyd iterations until every group has moved less
+    than ``tol`` or ``max_iter`` is reached; lineage is cut with
+    ``checkpoint()`` after every pass.  Returns (key, cluster, lat, lon)
+    with clusters numbered by ascending (lat, lon) within each group.
+    """
+    gk = F.struct(F.col(key).isNull().alias("is_null"), F.coalesce(F.col(key), F.lit("")).alias("v"))
+    pts = persist_points(points.select(*id_cols, key, "lat", "lon", gk.alias("_gk")))
+    first = pts.groupBy("_gk").agg(
+        F.first(key, ignorenulls=False).alias(key),
+        F.min_by(F.struct("lat", "lon"), _hash_uniform(id_cols, seed, 0)).alias("c"))
+    centers = first.select("_gk", key, F.array("c").cast(CENTERS_TYPE).alias("centers")).checkpoint()
+    for step in range(1, k):
+        near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
+        picks = (
+            pts.join(centers.select("_gk", "centers"), "_gk")
+            .withColumn("_d2", near["sq_dist"])
+            .where(F.col("_d2") > 0)
+            .groupBy("_gk")
+            .agg(F.min_by(F.struct("lat", "lon"), -F.log(_hash_uniform(id_cols, seed, step)) / F.col("_d2"))
+                 .alias("c"))
+        )
+        centers = centers.join(picks, "_gk", "left").select(
+            "_gk", key,
+            F.when(F.col("c").isNotNull(), F.concat("centers", F.array("c").cast(CENTERS_TYPE)))
+            .otherwise(F.col("centers")).alias("centers"),
+        ).checkpoint()
+    state = centers.select("_gk", key, "centers", F.lit(True).alias("active"), F.lit(0).alias("iterations"))
+    while state.where("active").limit(1).count() > 0:
+        live = state.where("active").select("_gk", "centers")
+        near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
+        sums = (
+            pts.join(live, "_gk")
+            .withColumn("_c", near["cluster"])
+            .groupBy("_gk", "_c")
+            .agg((F.sum("lat") / F.count(F.lit(1))).alias("mlat"), (F.sum("lon") / F.count(F.lit(1))).alias("mlon"))
+            .groupBy("_gk")
+            .agg(F.map_from_entries(F.collect_list(F.struct("_c", F.struct(F.col("mlat").alias("lat"),
+                                                                              F.col("mlon").alias("lon")))))
+                 .alias("means"))
+        )
+        moved_to = F.transform("centers", lambda c, i: F.coalesce(F.element_at(F.col("means"), i), c))
+        step_df = state.join(sums, "_gk", "left").withColumn("_new", moved_to.cast(CENTERS_TYPE))
+        shift = F.array_max(F.zip_with("centers", "_new", lambda a, b: (a["lat"] - b["lat"]) * (a["lat"] - b["lat"])
+                                       + (a["lon"] - b["lon"]) * (a["lon"] - b["lon"])))
+        state = step_df.select(
+            "_gk", key,
+            F.when(F.col("active"), F.col("_new")).otherwise(F.col("centers")).alias("centers"),
+            F.when(F.col("active"), (shift > F.lit(tol * tol)) & (F.col("iterations") + 1 < F.lit(max_iter)))
+            .otherwise(F.lit(False)).alias("active"),
+            F.when(F.col("active"), F.col("iterations") + 1).otherwise(F.col("iterations")).alias("iterations"),
+        ).checkpoint()
+    final = state.select("_gk", key, F.array_sort(F.array_distinct("centers")).alias("centers"))
+    return final.select("_gk", key, F.posexplode("centers").alias("cluster", "c")).select(
+        "_gk", key, F.col("cluster").cast("int").alias("cluster"), F.col("c.lat").alias("lat"),
+        F.col("c.lon").alias("lon"))
+
+
+def summarize_by_key(points: DataFrame, centers: DataFrame, key: str) -> DataFrame:
+    """Per group and center: n (points nearest it) and the group's total WSSSE."""
+    from pyspark.sql import Window
+
+    gk = F.struct(F.col(key).isNull().alias("is_null"), F.coalesce(F.col(key), F.lit("")).alias("v"))
+    arrays = centers.groupBy("_gk").agg(
+        F.array_sort(F.collect_list(F.struct("cluster", "lat", "lon"))).alias("cs"))
+    table = arrays.select("_gk", F.transform("cs", lambda c: F.struct(c["lat"].alias("lat"),
+                                                                     c["lon"].alias("lon"))).alias("centers"))
+    near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
+    stats = (
+        points.select("lat", "lon", gk.alias("_gk")).join(table, "_gk")
+        .select("_gk", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
+        .groupBy("_gk", "cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"))
+    )
+    w = Window.partitionBy("_gk")
+    return (
+        centers.join(stats, ["_gk", "cluster"], "left")
+        .select(key, "cluster", "lat", "lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+                F.sum(F.coalesce("cost", F.lit(0.0))).over(w).alias("wssse"))
+    )

@@ -125,40 +125,23 @@ def kmeans_best_of_restarts(spark: SparkSession, folder: str, seeds=range(1, 11)
         "seed", "lat0", "lon0", "lat1", "lon1", "wssse", (F.col("gid") == F.lit(best)).alias("chosen"))
 
 
-MAX_SEGMENTS = 10_000
-
-
 def cluster_locations_per_segment(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """A separate two-cluster fit for every segment (field 18, null its own segment), all fitted together."""
+    """A separate two-cluster fit for every segment (field 18, null its own segment), all fitted together.
+
+    Shifted lines put arbitrary text in field 18, so the number of segments
+    grows with the data; the centers of all segments are therefore kept in a
+    table joined to the points rather than in the plan.  One model per
+    segment is saved (model_id ``segment=<value>``).
+    """
     pts = kmeans.persist_points(points.point_records(tables.location_lines(spark, folder)).select(
         "path", "line_no", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "segment"))
-    segments = [r.segment for r in pts.select("segment").distinct().limit(MAX_SEGMENTS + 1).collect()]
-    if len(segments) > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} segments; fit them in batches of segments")
-    segments.sort(key=lambda s: (s is not None, (s or "").encode("utf-8")))
-    gid_of = {s: g for g, s in enumerate(segments)}
-    named = [s for s in segments if s is not None]
-    lookup = F.create_map(*[x for s in named for x in (F.lit(s), F.lit(gid_of[s]))]) if named else None
-    gid = F.when(F.col("segment").isNull(), F.lit(gid_of.get(None, -1)))
-    if lookup is not None:
-        gid = gid.otherwise(F.element_at(lookup, F.col("segment")))
-    grouped = pts.withColumn("gid", gid.cast("int"))
-    ks = {g: K for g in range(len(segments))}
-    centers, _ = _fit_groups(grouped, ks, len(segments))
-    centers = {g: kmeans.sorted_centers(cs) for g, cs in centers.items()}
     model_path = model_path or scratch.new_folder(spark, "segment-models")
-    model_store.save_models(spark, {f"segment={s}": centers[g] for s, g in gid_of.items()}, model_path, K, MAX_ITER)
-    costs = _group_costs(grouped, centers, len(segments))
-    table = spark.createDataFrame(
-        [(g, s, i, c[0], c[1]) for s, g in gid_of.items() for i, c in enumerate(centers[g])],
-        "gid int, segment string, cluster int, lat double, lon double")
-    w = Window.partitionBy("gid")
-    return (
-        table.join(F.broadcast(costs), ["gid", "cluster"], "left")
-        .select("gid", "segment", "cluster", "lat", "lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                F.coalesce("cost", F.lit(0.0)).alias("cost"))
-        .select("segment", "cluster", "lat", "lon", "n", F.sum("cost").over(w).alias("wssse"))
-    )
+    centers = kmeans.fit_by_key(pts, "segment", K, MAX_ITER, TOL, SEED).checkpoint()
+    (centers.select(F.concat(F.lit("segment="), F.coalesce("segment", F.lit("<null>"))).alias("model_id"),
+                    F.col("cluster").alias("cluster_idx"), F.array("lat", "lon").alias("center"),
+                    F.lit(K).alias("k"), F.lit(MAX_ITER).alias("max_iter"), F.current_timestamp().alias("saved_at"))
+     .write.mode("errorifexists").parquet(model_path))
+    return kmeans.summarize_by_key(pts, centers, "segment")
 
 
 def refit_from_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

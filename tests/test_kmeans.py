@@ -123,3 +123,22 @@ def test_cluster_embeddings_laws(spark, sf01):
     d = ((x[:, None, :] - centers[None]) ** 2).sum(-1)
     assert (d[np.arange(len(x)), lab] <= d.min(1) + 1e-6).all()
     assert out["sq_dist"].sum() == pytest.approx(d.min(1).sum(), rel=1e-6)
+
+
+def test_fit_by_key_groups(spark):
+    rows = []
+    for seg, (a, b) in (("s1", (0.0, 0.0)), (None, (50.0, 50.0))):
+        for i in range(20):
+            rows.append(("p", len(rows), a + (i % 2) * 10, b + (i % 3) * 0.01, seg))
+    rows.append(("p", len(rows), 5.0, 5.0, "single"))
+    df = spark.createDataFrame(rows, "path string, line_no bigint, lat double, lon double, segment string")
+    centers = kmeans.fit_by_key(df, "segment", k=2)
+    out = kmeans.summarize_by_key(df, centers, "segment").collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.segment, []).append(r)
+    assert len(by["single"]) == 1 and by["single"][0].n == 1 and by["single"][0].wssse == 0
+    s1 = sorted((round(r.lat, 6), r.n) for r in by["s1"])
+    assert s1 == [(0.0, 10), (10.0, 10)]
+    assert sorted(round(r.lat, 6) for r in by[None]) == [50.0, 60.0]
+    assert all(r.cluster in (0, 1) for r in out)
