@@ -69,16 +69,17 @@ _SCORED = sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SE
 WSSSE_FOR_SAVED_MODELS_SQL = f"""
 WITH s AS ({_SCORED}), m AS (SELECT model_id, CAST(count(*) AS INTEGER) AS n_centers FROM saved_centers GROUP BY 1)
 SELECT m.model_id, m.n_centers, coalesce(count(s.sq_dist), 0) AS n_points,
-       round(coalesce(sum(s.sq_dist), 0), 4) AS wssse
+       CAST(round(coalesce(sum(CAST(s.sq_dist AS DECIMAL(38,16))), 0), 4) AS DOUBLE) AS wssse
 FROM m LEFT JOIN s USING (model_id) GROUP BY m.model_id, m.n_centers
 """
 
 CLUSTER_PROFILES_SQL = f"""
 WITH s AS ({_SCORED})
 SELECT c.model_id, c.cluster_idx, count(s.sq_dist) AS n,
-       round(avg(s.lat), 6) AS mean_lat, round(avg(s.lon), 6) AS mean_lon, min(s.lat) AS min_lat,
+       CAST(round(avg(CAST(s.lat AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_lat,
+       CAST(round(avg(CAST(s.lon AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_lon, min(s.lat) AS min_lat,
        max(s.lat) AS max_lat, min(s.lon) AS min_lon, max(s.lon) AS max_lon,
-       round(avg(s.sq_dist), 6) AS mean_sq_dist
+       CAST(round(avg(CAST(s.sq_dist AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_sq_dist
 FROM saved_centers c LEFT JOIN s USING (model_id, cluster_idx) GROUP BY c.model_id, c.cluster_idx
 """
 
