@@ -7,7 +7,7 @@ so they pipeline with the scan and never shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.fields import LONGITUDE_FIELD
@@ -24,36 +24,42 @@ from landfall.functions.locations import (
 from landfall.functions.numbers import parse_decimal
 
 
+def _keep_points(df: DataFrame, keep: list[str], parsed: dict[str, Column], lat: str, lon: str) -> DataFrame:
+    """Rows whose parsed coordinates form a point, with ``parsed`` columns added.
+
+    The parsed values are bound once per row (a one-element array filtered
+    by a lambda, then inlined); a plain filter on them would be pushed below
+    the projection with every parse expression copied into the condition.
+    """
+    row = F.struct(*[c.alias(n) for n, c in parsed.items()])
+    kept = F.filter(F.array(row), lambda r: is_point(r[lat], r[lon]))
+    return df.select(*keep, F.inline(kept))
+
+
 def points(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """(path, line_no, lat, lon, *extra) for every point line, repeats included.
 
-    ``extra`` may name ``value``, ``report_id``, ``reported_at``, ``segment``,
-    ``status_field`` or ``day``-style columns already on ``lines``.
+    ``extra`` names further columns of ``lines`` to carry along.
     """
     f = location_fields("value")
-    lat = parse_decimal(F.get(f, 16))
-    lon = parse_decimal(F.get(f, LONGITUDE_FIELD))
-    with_xy = lines.select("*", lat.alias("lat"), lon.alias("lon"))
-    keep = ["path", "line_no", "lat", "lon", *extra]
-    return with_xy.where(is_point(F.col("lat"), F.col("lon"))).select(*keep)
+    parsed = {"lat": parse_decimal(F.get(f, 16)), "lon": parse_decimal(F.get(f, LONGITUDE_FIELD))}
+    kept = _keep_points(lines, ["path", "line_no", *extra], parsed, "lat", "lon")
+    return kept.select("path", "line_no", "lat", "lon", *extra)
 
 
 def point_records(lines: DataFrame) -> DataFrame:
     """Point lines with the report fields parsed: report id, report time, status and segment."""
     f = F.col("_f")
     df = lines.select("path", "line_no", "value", location_fields("value").alias("_f"))
-    df = df.select(
-        "path",
-        "line_no",
-        "value",
-        parse_ascii_id(F.get(f, 0)).alias("report_id"),
-        parse_reported_at(F.get(f, 1)).alias("reported_at"),
-        F.lower(F.trim(F.get(f, 4))).alias("status"),
-        parse_decimal(F.get(f, 16)).alias("latitude"),
-        parse_decimal(F.get(f, LONGITUDE_FIELD)).alias("longitude"),
-        segment_of(f).alias("segment"),
-    )
-    return df.where(is_point(F.col("latitude"), F.col("longitude")))
+    parsed = {
+        "report_id": parse_ascii_id(F.get(f, 0)),
+        "reported_at": parse_reported_at(F.get(f, 1)),
+        "status": F.lower(F.trim(F.get(f, 4))),
+        "latitude": parse_decimal(F.get(f, 16)),
+        "longitude": parse_decimal(F.get(f, LONGITUDE_FIELD)),
+        "segment": segment_of(f),
+    }
+    return _keep_points(df, ["path", "line_no", "value"], parsed, "latitude", "longitude")
 
 
 def validate(lines: DataFrame, header_test) -> DataFrame:
@@ -96,15 +102,22 @@ def quality_by_file(validated: DataFrame) -> DataFrame:
 
 def range_violations(lines: DataFrame) -> DataFrame:
     """Lines with numeric coordinates outside the valid ranges or exactly at 0,0."""
-    df = with_coordinates(lines).where((F.col("_nf") >= LONGITUDE_FIELD + 1)
-                                       & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    lat, lon = F.col("lat"), F.col("lon")
-    problem = (
-        F.when(~lat.between(-90.0, 90.0), F.lit("lat_range"))
-        .when(~lon.between(-180.0, 180.0), F.lit("lon_range"))
-        .when((lat == 0.0) & (lon == 0.0), F.lit("zero_zero"))
-    )
-    return df.select("path", "line_no", "lat", "lon", problem.alias("problem")).where(F.col("problem").isNotNull())
+    f = location_fields("value")
+    parsed = F.struct(parse_decimal(F.get(f, 16)).alias("lat"), parse_decimal(F.get(f, LONGITUDE_FIELD)).alias("lon"))
+
+    def judged(r):
+        lat, lon = r["lat"], r["lon"]
+        problem = (
+            F.when(~lat.between(-90.0, 90.0), F.lit("lat_range"))
+            .when(~lon.between(-180.0, 180.0), F.lit("lon_range"))
+            .when((lat == 0.0) & (lon == 0.0), F.lit("zero_zero"))
+        )
+        return F.struct(lat.alias("lat"), lon.alias("lon"), problem.alias("problem"))
+
+    candidates = F.when(F.size(f) >= LONGITUDE_FIELD + 1, F.array(parsed))
+    flagged = F.filter(F.transform(candidates, judged),
+                       lambda r: r["lat"].isNotNull() & r["lon"].isNotNull() & r["problem"].isNotNull())
+    return lines.select("path", "line_no", F.inline(flagged))
 
 
 def field_positions(lines: DataFrame, positions=(0, 16, 17)) -> DataFrame:
