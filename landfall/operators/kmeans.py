@@ -68,6 +68,7 @@ def summarize(spark: SparkSession, assigned: DataFrame, centers: Sequence[Sequen
     table = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(centers)], "cluster int, lat double, lon double"
     )
+    # k rows
     joined = table.join(F.broadcast(stats), "cluster", "left").select(
         "cluster", "lat", "lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "cost"
     )

@@ -98,6 +98,7 @@ def kmeans_elbow(spark: SparkSession, folder: str, k_values=range(2, 13)) -> Dat
     centers, _ = _fit_groups(grouped, ks, len(ks))
     costs = _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(F.sum("cost").alias("wssse"))
     table = spark.createDataFrame([(g, k, len(centers[g])) for g, k in ks.items()], "gid int, k int, n_centers int")
+    # one row per (fit, cluster): bounded by the literal center budget
     return table.join(F.broadcast(costs), "gid").select("k", "n_centers", "wssse")
 
 
@@ -121,6 +122,7 @@ def kmeans_best_of_restarts(spark: SparkSession, folder: str, seeds=range(1, 11)
         rows.append((s, cs[0][0], cs[0][1], cs[1][0], cs[1][1], g))
     fits = spark.createDataFrame(rows, "seed int, lat0 double, lon0 double, lat1 double, lon1 double, gid int")
     cost_df = _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(F.sum("cost").alias("wssse"))
+    # one row per seed
     return fits.join(F.broadcast(cost_df), "gid").select(
         "seed", "lat0", "lon0", "lat1", "lon1", "wssse", (F.col("gid") == F.lit(best)).alias("chosen"))
 
@@ -166,6 +168,7 @@ def refit_from_saved_model(spark: SparkSession, folder: str, model_path: str | N
         "gid int, model_id string, cluster int, cluster_idx int, lat double, lon double, iterations int")
     w = Window.partitionBy("gid")
     return (
+        # one row per saved center: bounded by the checked saved_centers size
         table.join(F.broadcast(costs), ["gid", "cluster"], "left")
         .select("gid", "model_id", "cluster_idx", "lat", "lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                 "iterations", F.coalesce("cost", F.lit(0.0)).alias("cost"))

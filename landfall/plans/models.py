@@ -62,6 +62,25 @@ def score_locations_with_saved_model(spark: SparkSession, folder: str, table_pat
     return spark.read.parquet(table_path).select("path", "line_no", "model_id", "cluster_idx", "sq_dist")
 
 
+def cluster_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the latest saved model fits each landing day's valid points.
+
+    Per day (the path's dt= folder): points, their total squared distance to
+    the nearest center of the latest saved model, and its mean.  A rising
+    mean shows when the model should be refitted.
+    """
+    _, loaded, pts = _scored(spark, folder)
+    latest = models.latest_model(loaded)
+    dated = pts.select("lat", "lon", day_of_path("path").alias("day"))
+    return (
+        models.score(dated, [latest])
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("points"), models.exact_sum("sq_dist", 4).alias("wssse"),
+             models.exact_mean("sq_dist", 6).alias("mean_sq_dist"))
+        .select(F.lit(latest.model_id).alias("model_id"), "day", "points", "wssse", "mean_sq_dist")
+    )
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 _SCORED = sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SELECT * FROM saved_centers")
@@ -111,3 +130,13 @@ SELECT path, line_no, cluster_idx, sq_dist FROM ({sql.nearest(
     f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})",
     "SELECT * FROM saved_centers WHERE model_id = (SELECT arg_max(model_id, (saved_at, model_id)) FROM saved_centers)")})
 """
+
+CLUSTER_DRIFT_BY_DAY_SQL = f"""
+WITH latest AS (SELECT * FROM saved_centers
+                WHERE model_id = (SELECT arg_max(model_id, (saved_at, model_id)) FROM saved_centers)),
+s AS ({sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SELECT * FROM latest")})
+SELECT model_id, TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE) AS day,
+       count(*) AS points, CAST(round(sum(CAST(sq_dist AS DECIMAL(38,16))), 4) AS DOUBLE) AS wssse,
+       CAST(round(avg(CAST(sq_dist AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_sq_dist
+FROM s GROUP BY ALL
+"""

@@ -88,7 +88,7 @@ def count_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
              F.max("n").cast("int").alias("max_line_chars"))
     )
     listing = tables.landing_files(spark, folder).select("path", F.col("size_bytes").alias("listed_size"))
-    return per_file.join(listing, "path", "left").select(
+    return per_file.join(tables.broadcast_if_small(listing), "path", "left").select(
         "area", "path", "lines", "chars", "max_line_chars", "listed_size"
     )
 
@@ -156,7 +156,7 @@ def merge_clean_records_by_key(spark: SparkSession, folder: str, table_path: str
     way new folders arrive.
     """
     table_path = table_path or scratch.new_folder(spark, "records-by-key")
-    listing = tables.landing_files(spark, folder).select("path", "modified_at")
+    listing = tables.broadcast_if_small(tables.landing_files(spark, folder).select("path", "modified_at"))
     kept = _with_key(tables.record_lines(spark, folder)).where(F.col("record_key").isNotNull())
     dated = kept.join(listing, "path", "left").select("record_key", "modified_at", "path", "line_no", "value")
     merged = None
@@ -187,12 +187,33 @@ def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
     listing = tables.landing_files(spark, folder).where(
         tables.is_readable_name("path") & (F.col("size_bytes") > 0))
     ranked = merge.positions(listing, ["area", "path"], "position")
+    # one row per area
     firsts = ranked.groupBy("area").agg(F.min("position").alias("_first"))
     return ranked.join(F.broadcast(firsts), "area").select(
         "area", "path", "size_bytes", "modified_at", "codec",
         (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
 
 
+REJECT_REASONS = ("empty_line", "empty_key", "header", "whitespace", "overflow", "not_integer")
+
+
+def cleaning_report_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day (the path's dt= folder): lines read, kept, and rejected by reason.
+
+    A daily data-quality trend of the 64-bit cleaner; the rejection columns
+    and ``lines_kept`` add up to ``lines_read``.
+    """
+    from landfall.functions.locations import day_of_path
+
+    tagged = cleaning.with_quarantine_reason(tables.record_lines(spark, folder)).select(
+        day_of_path("path").alias("day"), "reason")
+    return tagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("lines_kept"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],
+    )
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 PARSE_RECORD_KEYS_SQL = f"""
@@ -306,3 +327,15 @@ CLEAN_RECORDS_INT64_SQL = f"SELECT value FROM record_lines WHERE {sql.KEEP_INT64
 CLEAN_RECORDS_INT32_SQL = f"SELECT value FROM record_lines WHERE {sql.KEEP_INT32}"
 CLEAN_RECORDS_UNBOUNDED_SQL = f"SELECT value FROM record_lines WHERE {sql.KEEP_UNBOUNDED}"
 KEPT_RECORD_ROWS_SQL = f"SELECT path, line_no, value FROM record_lines WHERE {sql.KEEP_INT64}"
+
+CLEANING_REPORT_BY_DAY_SQL = f"""
+SELECT TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE) AS day,
+       count(*) AS lines_read, count(*) FILTER (WHERE kept) AS lines_kept,
+       count(*) FILTER (WHERE reason = 'empty_line') AS empty_line,
+       count(*) FILTER (WHERE reason = 'empty_key') AS empty_key,
+       count(*) FILTER (WHERE reason = 'header') AS header,
+       count(*) FILTER (WHERE reason = 'whitespace') AS whitespace,
+       count(*) FILTER (WHERE reason = 'overflow') AS overflow,
+       count(*) FILTER (WHERE reason = 'not_integer') AS not_integer
+FROM ({CLEAN_RECORDS_WITH_QUARANTINE_SQL}) GROUP BY ALL
+"""
