@@ -120,7 +120,8 @@ def _nearest_for_group(centers: Mapping[int, Sequence[Sequence[float]]], n_group
 
 
 def kmeanspp_init(points: DataFrame, ks: Mapping[int, int], n_groups: int, id_cols: Sequence[str],
-                  seed: int | Mapping[int, int] = DEFAULT_SEED) -> dict[int, list[tuple[float, float]]]:
+                  seed: int | Mapping[int, int] = DEFAULT_SEED, shared: bool = False
+                  ) -> dict[int, list[tuple[float, float]]]:
     """k-means++ seeding for every group at once: one pass per added center.
 
     The first center is a uniformly drawn point of the group; each next one is
@@ -132,7 +133,7 @@ def kmeanspp_init(points: DataFrame, ks: Mapping[int, int], n_groups: int, id_co
     ids = [F.col(c) for c in id_cols] + [F.col("gid")]
     seed_col = _seed_column(seed, n_groups)
     centers: dict[int, list[tuple[float, float]]] = {g: [] for g in ks}
-    first = points.groupBy("gid").agg(
+    first = _active_rows(points, set(ks), shared).groupBy("gid").agg(
         F.min_by(F.struct("lat", "lon"), _uniform_seeded(ids, seed_col, 0)).alias("c")
     ).collect()
     for r in first:
@@ -144,7 +145,7 @@ def kmeanspp_init(points: DataFrame, ks: Mapping[int, int], n_groups: int, id_co
         near = _nearest_for_group(centers, n_groups)
         u = _uniform_seeded(ids, seed_col, step)
         draws = (
-            points.where(F.col("gid").isin(sorted(open_groups)))
+            _active_rows(points, open_groups, shared)
             .withColumn("_d2", near["sq_dist"])
             .where(F.col("_d2") > 0)
             .groupBy("gid")
@@ -172,16 +173,28 @@ def _uniform_seeded(ids: Sequence[Column], seed_col: Column, step: int) -> Colum
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
+def _active_rows(points: DataFrame, active, shared: bool) -> DataFrame:
+    """Rows of the still active groups: filtered by ``gid``, or, for points shared by
+    every group, replicated once per active group."""
+    ids = sorted(active)
+    if shared:
+        return points.select("*", F.explode(F.lit(ids)).alias("gid"))
+    return points.where(F.col("gid").isin(ids))
+
+
 def lloyd(points: DataFrame, init: Mapping[int, Sequence[Sequence[float]]], n_groups: int,
           max_iter: int | Mapping[int, int] = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-          drop_empty: bool = False) -> tuple[dict[int, list[tuple[float, float]]], dict[int, int]]:
+          drop_empty: bool = False, shared: bool = False
+          ) -> tuple[dict[int, list[tuple[float, float]]], dict[int, int]]:
     """Lloyd iterations for every group at once.
 
     An iteration gives each point to its group's nearest center (ties to the
     lower index) and moves every center with points to their mean; centers
     without points stay.  A group stops after its ``max_iter`` iterations or
     after the first iteration in which no center moved more than ``tol``.
-    Returns (centers by group, iterations by group).
+    With ``shared``, ``points`` has no ``gid``: every group fits all of
+    them, and each pass replicates the points only for the groups still
+    iterating.  Returns (centers by group, iterations by group).
     """
     centers = {g: [tuple(map(float, c)) for c in cs] for g, cs in init.items()}
     limits = {g: (max_iter[g] if isinstance(max_iter, Mapping) else max_iter) for g in centers}
@@ -190,7 +203,7 @@ def lloyd(points: DataFrame, init: Mapping[int, Sequence[Sequence[float]]], n_gr
     while active:
         near = _nearest_for_group(centers, n_groups)
         sums = (
-            points.where(F.col("gid").isin(sorted(active)))
+            _active_rows(points, active, shared)
             .withColumn("_c", near["cluster"])
             .groupBy("gid", "_c")
             .agg(F.sum("lat").alias("slat"), F.sum("lon").alias("slon"), F.count(F.lit(1)).alias("n"))
@@ -300,7 +313,8 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
     with clusters numbered by ascending (lat, lon) within each group.
     """
     gk = F.struct(F.col(key).isNull().alias("is_null"), F.coalesce(F.col(key), F.lit("")).alias("v"))
-    pts = persist_points(points.select(*id_cols, key, "lat", "lon", gk.alias("_gk")))
+    # ``points`` should be cached by the caller; every pass reads it
+    pts = points.select(*id_cols, key, "lat", "lon", gk.alias("_gk"))
     first = pts.groupBy("_gk").agg(
         F.first(key, ignorenulls=False).alias(key),
         F.min_by(F.struct("lat", "lon"), _hash_uniform(id_cols, seed, 0)).alias("c"))

@@ -19,6 +19,27 @@ def _valid_points(spark: SparkSession, folder: str, extra: tuple[str, ...] = ())
     return kmeans.persist_points(points.points(tables.location_lines(spark, folder), extra))
 
 
+def _compact(pts: DataFrame, *extra: str) -> DataFrame:
+    """(pid, lat, lon, *extra) cached for the passes of a fit.
+
+    ``pid`` is a 64-bit hash of (path, line_no): it identifies a point for
+    seeding draws without caching the path text with every point.
+    """
+    return kmeans.persist_points(pts.select(F.xxhash64("path", "line_no").alias("pid"), "lat", "lon", *extra))
+
+
+def _compact_points(spark: SparkSession, folder: str) -> DataFrame:
+    return _compact(points.points(tables.location_lines(spark, folder)))
+
+
+def _finish(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Write a small result to the checkpoint folder and release the cached points."""
+    done = result.checkpoint()
+    for df in cached:
+        df.unpersist()
+    return done
+
+
 def assign_fitted_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid point with its cluster from a fresh two-cluster fit and its squared distance."""
     pts = _valid_points(spark, folder)
@@ -37,18 +58,19 @@ def cluster_valid_locations(spark: SparkSession, folder: str, out: str | None =
     checked = points.validate(lines, points.exact_header(headers.chosen_header(lines)))
     checked.where(F.col("status") != "point").select("path", "line_no", "value", "status").write.mode(
         "errorifexists").parquet(f"{out}/quarantine")
-    pts = _valid_points(spark, folder)
+    pts = _compact_points(spark, folder)
     model, centers = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
     model.write().save(f"{out}/model")
-    return kmeans.summarize(spark, kmeans.assign(pts, centers), centers)
+    return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)
 
 
 def save_and_reload_kmeans_model(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Fit, save to a new folder, load back and return the loaded centers."""
     from pyspark.ml.clustering import KMeansModel
 
-    pts = _valid_points(spark, folder)
+    pts = _compact_points(spark, folder)
     model, fitted = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
+    pts.unpersist()
     path = path or scratch.new_folder(spark, "kmeans-model")
     if scratch.path_exists(spark, path):
         raise FileExistsError(f"model folder already exists: {path}")
@@ -71,18 +93,21 @@ def clean_and_cluster_locations(spark: SparkSession, folder: str, out: str | Non
     tagged = points.validate(kept, points.exact_header(None))
     tagged.where(F.col("status") != "point").select("path", "line_no", "value", "status").write.mode(
         "errorifexists").parquet(f"{out}/quarantine")
-    pts = kmeans.persist_points(points.points(kept))
+    pts = _compact(points.points(kept))
     model, centers = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
     model.write().save(f"{out}/model")
-    return kmeans.summarize(spark, kmeans.assign(pts, centers), centers)
+    return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)
 
 
 def _fit_groups(base: DataFrame, ks: dict[int, int], n_groups: int, seeds=SEED,
                 max_iter=MAX_ITER, init=None):
-    """k-means++ seeding (unless ``init`` is given) and Lloyd iterations for every group."""
+    """k-means++ seeding (unless ``init`` is given) and Lloyd iterations for every group.
+
+    ``base`` holds the points once; every group fits all of them.
+    """
     if init is None:
-        init = kmeans.kmeanspp_init(base, ks, n_groups, ("path", "line_no"), seed=seeds)
-    return kmeans.lloyd(base, init, n_groups, max_iter=max_iter, tol=TOL)
+        init = kmeans.kmeanspp_init(base, ks, n_groups, ("pid",), seed=seeds, shared=True)
+    return kmeans.lloyd(base, init, n_groups, max_iter=max_iter, tol=TOL, shared=True)
 
 
 def _group_costs(grouped: DataFrame, centers, n_groups: int) -> DataFrame:
@@ -93,23 +118,28 @@ def _group_costs(grouped: DataFrame, centers, n_groups: int) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, folder: str, k_values=range(2, 13)) -> DataFrame:
     """WSSSE of a k-means fit for every k in ``k_values``; all fits share each pass over the points."""
     ks = {g: k for g, k in enumerate(k_values)}
-    pts = _valid_points(spark, folder)
-    grouped = pts.select("path", "line_no", "lat", "lon", F.explode(F.lit(list(ks))).alias("gid"))
-    centers, _ = _fit_groups(grouped, ks, len(ks))
+    pts = _compact_points(spark, folder)
+    grouped = pts.select("pid", "lat", "lon", F.explode(F.lit(list(ks))).alias("gid"))
+    # The first k centers of a k-means++ sequence are a k-means++ seeding for
+    # k, so one sequence for the largest k seeds every fit, drawn over the
+    # points once instead of once per fit.
+    sequence = kmeans.kmeanspp_init(pts.withColumn("gid", F.lit(0)), {0: max(ks.values())}, 1, ("pid",))[0]
+    init = {g: sequence[:k] for g, k in ks.items()}
+    centers, _ = _fit_groups(pts, ks, len(ks), init=init)
     costs = _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(F.sum("cost").alias("wssse"))
     table = spark.createDataFrame([(g, k, len(centers[g])) for g, k in ks.items()], "gid int, k int, n_centers int")
-    # one row per (fit, cluster): bounded by the literal center budget
-    return table.join(F.broadcast(costs), "gid").select("k", "n_centers", "wssse")
+    # one row per fit
+    return _finish(table.join(F.broadcast(costs), "gid").select("k", "n_centers", "wssse"), pts)
 
 
 def kmeans_best_of_restarts(spark: SparkSession, folder: str, seeds=range(1, 11), model_path: str | None = None
                             ) -> DataFrame:
     """Two-cluster fits from several seeded starts; the lowest WSSSE is chosen and saved."""
     seed_of = {g: s for g, s in enumerate(seeds)}
-    pts = _valid_points(spark, folder)
-    grouped = pts.select("path", "line_no", "lat", "lon", F.explode(F.lit(list(seed_of))).alias("gid"))
+    pts = _compact_points(spark, folder)
+    grouped = pts.select("pid", "lat", "lon", F.explode(F.lit(list(seed_of))).alias("gid"))
     ks = {g: K for g in seed_of}
-    centers, _ = _fit_groups(grouped, ks, len(ks), seeds=seed_of)
+    centers, _ = _fit_groups(pts, ks, len(ks), seeds=seed_of)
     centers = {g: kmeans.sorted_centers(cs) for g, cs in centers.items()}
     costs = {r.gid: r.wssse for r in _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(
         F.sum("cost").alias("wssse")).collect()}
@@ -123,8 +153,8 @@ def kmeans_best_of_restarts(spark: SparkSession, folder: str, seeds=range(1, 11)
     fits = spark.createDataFrame(rows, "seed int, lat0 double, lon0 double, lat1 double, lon1 double, gid int")
     cost_df = _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(F.sum("cost").alias("wssse"))
     # one row per seed
-    return fits.join(F.broadcast(cost_df), "gid").select(
-        "seed", "lat0", "lon0", "lat1", "lon1", "wssse", (F.col("gid") == F.lit(best)).alias("chosen"))
+    return _finish(fits.join(F.broadcast(cost_df), "gid").select(
+        "seed", "lat0", "lon0", "lat1", "lon1", "wssse", (F.col("gid") == F.lit(best)).alias("chosen")), pts)
 
 
 def cluster_locations_per_segment(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -135,27 +165,27 @@ def cluster_locations_per_segment(spark: SparkSession, folder: str, model_path:
     table joined to the points rather than in the plan.  One model per
     segment is saved (model_id ``segment=<value>``).
     """
-    pts = kmeans.persist_points(points.point_records(tables.location_lines(spark, folder)).select(
-        "path", "line_no", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "segment"))
+    pts = _compact(points.point_records(tables.location_lines(spark, folder)).select(
+        "path", "line_no", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "segment"), "segment")
     model_path = model_path or scratch.new_folder(spark, "segment-models")
-    centers = kmeans.fit_by_key(pts, "segment", K, MAX_ITER, TOL, SEED).checkpoint()
+    centers = kmeans.fit_by_key(pts, "segment", K, MAX_ITER, TOL, SEED, id_cols=("pid",)).checkpoint()
     (centers.select(F.concat(F.lit("segment="), F.coalesce("segment", F.lit("<null>"))).alias("model_id"),
                     F.col("cluster").alias("cluster_idx"), F.array("lat", "lon").alias("center"),
                     F.lit(K).alias("k"), F.lit(MAX_ITER).alias("max_iter"), F.current_timestamp().alias("saved_at"))
      .write.mode("errorifexists").parquet(model_path))
-    return kmeans.summarize_by_key(pts, centers, "segment")
+    return _finish(kmeans.summarize_by_key(pts, centers, "segment"), pts)
 
 
 def refit_from_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Continue k-means from every saved model's centers (deterministic warm start)."""
     saved = tables.saved_centers(spark, folder)
     loaded = models.load_models(saved)
-    pts = _valid_points(spark, folder)
+    pts = _compact_points(spark, folder)
     gids = {m.model_id: g for g, m in enumerate(loaded)}
-    grouped = pts.select("path", "line_no", "lat", "lon", F.explode(F.lit(list(range(len(loaded))))).alias("gid"))
+    grouped = pts.select("pid", "lat", "lon", F.explode(F.lit(list(range(len(loaded))))).alias("gid"))
     init = {gids[m.model_id]: [(a, b) for _, a, b in m.centers] for m in loaded}
     limits = {gids[m.model_id]: m.max_iter for m in loaded}
-    centers, iterations = kmeans.lloyd(grouped, init, len(loaded), max_iter=limits, tol=TOL)
+    centers, iterations = kmeans.lloyd(pts, init, len(loaded), max_iter=limits, tol=TOL, shared=True)
     model_path = model_path or scratch.new_folder(spark, "refitted-models")
     model_store.save_models(spark, {f"{m.model_id}-refit": centers[gids[m.model_id]] for m in loaded}, model_path,
                             {f"{m.model_id}-refit": m.k for m in loaded},
@@ -167,12 +197,13 @@ def refit_from_saved_model(spark: SparkSession, folder: str, model_path: str | N
          for m in loaded for pos, (idx, _, _) in enumerate(m.centers)],
         "gid int, model_id string, cluster int, cluster_idx int, lat double, lon double, iterations int")
     w = Window.partitionBy("gid")
-    return (
+    return _finish(
         # one row per saved center: bounded by the checked saved_centers size
         table.join(F.broadcast(costs), ["gid", "cluster"], "left")
         .select("gid", "model_id", "cluster_idx", "lat", "lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                 "iterations", F.coalesce("cost", F.lit(0.0)).alias("cost"))
-        .select("model_id", "cluster_idx", "lat", "lon", "n", "iterations", F.sum("cost").over(w).alias("wssse"))
+        .select("model_id", "cluster_idx", "lat", "lon", "n", "iterations", F.sum("cost").over(w).alias("wssse")),
+        pts,
     )
 
 
