@@ -348,7 +348,7 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
                                                                               F.col("mlon").alias("lon")))))
                  .alias("means"))
         )
-        moved_to = F.transform("centers", lambda c, i: F.coalesce(F.element_at(F.col("means"), i), c))
+        moved_to = F.transform("centers", lambda c, i: F.coalesce(F.try_element_at(F.col("means"), i), c))
         step_df = state.join(sums, "_gk", "left").withColumn("_new", moved_to.cast(CENTERS_TYPE))
         shift = F.array_max(F.zip_with("centers", "_new", lambda a, b: (a["lat"] - b["lat"]) * (a["lat"] - b["lat"])
                                        + (a["lon"] - b["lon"]) * (a["lon"] - b["lon"])))

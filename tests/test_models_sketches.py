@@ -95,3 +95,13 @@ def test_top_keys_against_brute_force(spark, sf001):
     assert [(r.record_key, r.lines) for r in got] == want
     assert [r.rank for r in got] == list(range(1, len(want) + 1))
     assert got[0].share == pytest.approx(want[0][1] / len(keys))
+
+
+def test_scoring_in_batches_equals_one_pass(spark, monkeypatch):
+    ms = models.load_models(saved(spark))
+    p = spark.createDataFrame([("a", i, float(i), float(i % 7)) for i in range(40)],
+                              "path string, line_no bigint, lat double, lon double")
+    whole = sorted(tuple(r) for r in models.score(p, ms).collect())
+    monkeypatch.setattr(models, "MAX_LITERAL_CENTERS", 2)
+    batched = sorted(tuple(r) for r in models.score(p, ms).collect())
+    assert batched == whole and len(whole) == 80
