@@ -37,13 +37,6 @@ def nearest_center(lat: Column, lon: Column, centers: Sequence[tuple[int, float,
     return options[0] if len(options) == 1 else F.least(*options)
 
 
-def centers_literal(centers: Sequence[tuple[float, float]]) -> Column:
-    """array<struct<lat, lon>> literal of centers, indexed from 0."""
-    return F.array(
-        *[F.struct(F.lit(float(a)).alias("lat"), F.lit(float(b)).alias("lon")) for a, b in centers]
-    )
-
-
 def nearest_in_array(lat: Column, lon: Column, centers: Column) -> Column:
     """struct(sq_dist, cluster) of the nearest center in an array<struct<lat, lon>> column."""
     return F.array_min(

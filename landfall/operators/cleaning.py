@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.fields import field_count, kept_field_count
+from landfall.functions.fields import kept_field_count
 from landfall.functions.keys import (
     is_int32,
     is_int64,
@@ -132,5 +132,4 @@ __all__ = [
     "cleaning_report_by_file",
     "dedup_kept_lines",
     "split_record_fields",
-    "field_count",
 ]
