@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 def approx_distinct(keys: DataFrame, col: str = "record_key", rsd: float = 0.01) -> DataFrame:
     """One row: exact non-null count and an HLL++ estimate of distinct values."""
-    return keys.agg(
+    counted = keys.agg(
         F.count(col).alias("valid_lines"),
-        F.approx_count_distinct(col, rsd).cast("double").alias("distinct_keys_estimate"),
+        F.approx_count_distinct(col, rsd).cast("double").alias("_estimate"),
     )
+    # there are never more distinct values than rows
+    return counted.select("valid_lines", F.least("_estimate", F.col("valid_lines").cast("double"))
+                          .alias("distinct_keys_estimate"))
 
 
 def heavy_hitters(keys: DataFrame, col: str = "record_key", share: float = 0.01,
