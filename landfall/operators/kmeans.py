@@ -47,8 +47,13 @@ def fit_centers(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_M
     from pyspark.ml.functions import array_to_vector
 
     feats = points.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
-                   initMode="k-means||", initSteps=2).fit(feats)
+    # a cached input keeps the library from caching a second, unmanaged copy
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
+                       initMode="k-means||", initSteps=2).fit(feats)
+    finally:
+        feats.unpersist()
     centers = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
     return model, centers
 
