@@ -142,3 +142,25 @@ def test_fit_by_key_groups(spark):
     assert s1 == [(0.0, 10), (10.0, 10)]
     assert sorted(round(r.lat, 6) for r in by[None]) == [50.0, 60.0]
     assert all(r.cluster in (0, 1) for r in out)
+
+
+def test_cluster_valid_locations_outputs(spark, sf001, workdir):
+    out = f"{workdir}/run"
+    summary = clustering.cluster_valid_locations(spark, sf001, out).collect()
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    lines = clustering.tables.location_lines(spark, sf001).count()
+    n_points = sum(r.n for r in summary)
+    assert quarantined.count() + n_points == lines
+    assert quarantined.where("status = 'point'").count() == 0
+    assert len({r.wssse for r in summary}) == 1 and [r.cluster for r in summary] == list(range(len(summary)))
+
+
+def test_saved_model_folder_is_never_replaced(spark, sf001, workdir):
+    import os
+
+    os.makedirs(f"{workdir}/model")
+    with pytest.raises(FileExistsError):
+        clustering.save_and_reload_kmeans_model(spark, sf001, f"{workdir}/model")
+    assert os.listdir(f"{workdir}/model") == []
+    rows = clustering.save_and_reload_kmeans_model(spark, sf001, f"{workdir}/fresh").collect()
+    assert 1 <= len(rows) <= 2
