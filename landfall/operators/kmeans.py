@@ -304,6 +304,22 @@ def _hash_uniform(cols: Sequence[str], seed: int, step: int) -> Column:
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
+# Group center tables up to this many groups are broadcast to the points.
+MAX_BROADCAST_GROUPS = 1_000_000
+
+
+def _small(centers: DataFrame) -> DataFrame:
+    """Broadcast a table of group centers after checking its row count.
+
+    A hot group (a third of the points, say) then never lands in one shuffle
+    partition; a larger table is joined by shuffling, and adaptive execution
+    splits skewed groups.
+    """
+    from landfall.sources.tables import broadcast_if_small
+
+    return broadcast_if_small(centers, MAX_BROADCAST_GROUPS)
+
+
 def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                tol: float = DEFAULT_TOL, seed: int = DEFAULT_SEED,
                id_cols: Sequence[str] = ("path", "line_no")) -> DataFrame:
@@ -327,7 +343,7 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
     for step in range(1, k):
         near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
         picks = (
-            pts.join(centers.select("_gk", "centers"), "_gk")
+            pts.join(_small(centers.select("_gk", "centers")), "_gk")
             .withColumn("_d2", near["sq_dist"])
             .where(F.col("_d2") > 0)
             .groupBy("_gk")
@@ -344,7 +360,7 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
         live = state.where("active").select("_gk", "centers")
         near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
         sums = (
-            pts.join(live, "_gk")
+            pts.join(_small(live), "_gk")
             .withColumn("_c", near["cluster"])
             .groupBy("_gk", "_c")
             .agg((F.sum("lat") / F.count(F.lit(1))).alias("mlat"), (F.sum("lon") / F.count(F.lit(1))).alias("mlon"))
@@ -381,7 +397,7 @@ def summarize_by_key(points: DataFrame, centers: DataFrame, key: str) -> DataFra
                                                                      c["lon"].alias("lon"))).alias("centers"))
     near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
     stats = (
-        points.select("lat", "lon", gk.alias("_gk")).join(table, "_gk")
+        points.select("lat", "lon", gk.alias("_gk")).join(_small(table), "_gk")
         .select("_gk", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
         .groupBy("_gk", "cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"))
     )
