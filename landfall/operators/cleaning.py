@@ -68,6 +68,38 @@ def key_rule_disagreements(lines: DataFrame) -> DataFrame:
     )
 
 
+def rule_changes_by_file(lines: DataFrame) -> DataFrame:
+    """Per path: lines whose outcome changes when moving between the key rules.
+
+    Every line the 32-bit rule keeps is kept by the 64-bit rule, and every
+    line that one keeps is kept by the unbounded rule, so moving to a wider
+    rule only gains lines: ``gained_by_int64`` are kept by the 64-bit rule and
+    dropped by the 32-bit one, ``gained_by_unbounded`` are kept only by the
+    unbounded rule. The example keys are the smallest such key texts. Sizes a
+    rule migration file by file, with one partial + final aggregation on path.
+    """
+    k = key_text("value")
+    flagged = lines.select(
+        "path",
+        k.alias("key"),
+        is_int32(k).alias("keep_int32"),
+        is_int64(k).alias("keep_int64"),
+        is_unbounded(k).alias("keep_unbounded"),
+    )
+    gained_int64 = F.col("keep_int64") & ~F.col("keep_int32")
+    gained_unbounded = F.col("keep_unbounded") & ~F.col("keep_int64")
+    return flagged.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count(F.when(F.col("keep_int32"), 1)).alias("kept_int32"),
+        F.count(F.when(F.col("keep_int64"), 1)).alias("kept_int64"),
+        F.count(F.when(F.col("keep_unbounded"), 1)).alias("kept_unbounded"),
+        F.count(F.when(gained_int64, 1)).alias("gained_by_int64"),
+        F.count(F.when(gained_unbounded, 1)).alias("gained_by_unbounded"),
+        F.min(F.when(gained_int64, F.col("key"))).alias("example_int64_key"),
+        F.min(F.when(gained_unbounded, F.col("key"))).alias("example_unbounded_key"),
+    )
+
+
 def with_quarantine_reason(lines: DataFrame) -> DataFrame:
     """Every line with ``kept`` and the ``reason`` it fails the 64-bit rule (null when kept)."""
     reason = reject_reason("value")

@@ -31,6 +31,11 @@ def cleaning_report_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.cleaning_report_by_file(tables.record_lines(spark, folder))
 
 
+def cleaning_rule_changes_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record file: lines each key rule keeps, and the lines a wider rule gains."""
+    return cleaning.rule_changes_by_file(tables.record_lines(spark, folder))
+
+
 def split_record_fields(spark: SparkSession, folder: str) -> DataFrame:
     """One row per comma-separated field of every record line."""
     return cleaning.split_record_fields(tables.record_lines(spark, folder))
@@ -234,6 +239,18 @@ FROM (SELECT {sql.KEY} AS key, {sql.KEEP_INT32} AS keep_int32, {sql.KEEP_INT64}
 GROUP BY ALL
 """
 
+CLEANING_RULE_CHANGES_BY_FILE_SQL = f"""
+SELECT path, count(*) AS lines_read, count(*) FILTER (WHERE i32) AS kept_int32,
+       count(*) FILTER (WHERE i64) AS kept_int64, count(*) FILTER (WHERE unb) AS kept_unbounded,
+       count(*) FILTER (WHERE i64 AND NOT i32) AS gained_by_int64,
+       count(*) FILTER (WHERE unb AND NOT i64) AS gained_by_unbounded,
+       min(key) FILTER (WHERE i64 AND NOT i32) AS example_int64_key,
+       min(key) FILTER (WHERE unb AND NOT i64) AS example_unbounded_key
+FROM (SELECT path, {sql.KEY} AS key, {sql.KEEP_INT32} AS i32, {sql.KEEP_INT64} AS i64,
+             {sql.KEEP_UNBOUNDED} AS unb FROM record_lines)
+GROUP BY path
+"""
+
 CLEANING_REPORT_BY_FILE_SQL = f"""
 SELECT path, count(*) AS lines_read, count(*) FILTER (WHERE {sql.KEEP_INT64}) AS lines_kept,
        count(*) FILTER (WHERE NOT {sql.KEEP_INT64}) AS lines_dropped,

@@ -91,3 +91,22 @@ def test_rule_nesting_and_idempotence(spark, tokens):
 def test_translation_only_touches_non_ascii(spark):
     df = spark.createDataFrame([("12",), ("١٢",), ("x\U0001d7d8",)], "k string")
     assert [r[0] for r in df.select(keys.ascii_digits(F.col("k"))).collect()] == ["12", "12", "x0"]
+
+
+def test_rule_changes_by_file_against_token_table(spark):
+    # two files: every token in a.txt, plus a null and a comma-only line in b.txt
+    rows = [("a.txt", t + ",rest") for t, *_ in TOKENS] + [("b.txt", None), ("b.txt", ",,,"), ("b.txt", "5,x")]
+    df = spark.createDataFrame(rows, "path string, value string").repartition(3)
+    got = {r.path: r for r in cleaning.rule_changes_by_file(df).collect()}
+    gained64 = sorted(t for t, a, b, _ in TOKENS if b and not a)
+    gained_unb = sorted(t for t, _, b, c in TOKENS if c and not b)
+    a = got["a.txt"]
+    assert a.lines_read == len(TOKENS)
+    assert (a.kept_int32, a.kept_int64, a.kept_unbounded) == (
+        sum(t[1] for t in TOKENS), sum(t[2] for t in TOKENS), sum(t[3] for t in TOKENS))
+    assert (a.gained_by_int64, a.gained_by_unbounded) == (len(gained64), len(gained_unb))
+    assert a.example_int64_key == min(gained64, key=lambda s: s.encode())
+    assert a.example_unbounded_key == min(gained_unb, key=lambda s: s.encode())
+    b = got["b.txt"]
+    assert (b.lines_read, b.kept_int32, b.kept_int64, b.kept_unbounded) == (3, 1, 1, 1)
+    assert (b.gained_by_int64, b.gained_by_unbounded, b.example_int64_key) == (0, 0, None)
