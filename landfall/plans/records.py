@@ -192,9 +192,9 @@ def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
     listing = tables.landing_files(spark, folder).where(
         tables.is_readable_name("path") & (F.col("size_bytes") > 0))
     ranked = merge.positions(listing, ["area", "path"], "position")
-    # one row per area
+    # one row per area, broadcast only while the areas are few
     firsts = ranked.groupBy("area").agg(F.min("position").alias("_first"))
-    return ranked.join(F.broadcast(firsts), "area").select(
+    return ranked.join(tables.broadcast_if_small(firsts), "area").select(
         "area", "path", "size_bytes", "modified_at", "codec",
         (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
 
