@@ -219,6 +219,26 @@ def cleaning_report_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rejected_line_examples(spark: SparkSession, folder: str, per_reason: int = 5) -> DataFrame:
+    """Per rejection reason of the 64-bit cleaner: its line count and its first lines.
+
+    Shows what the cleaner drops and where: ``lines`` is every line rejected
+    for ``reason``; ``rank`` 1..``per_reason`` are the first such lines in
+    (path, line_no) order.  The rank filter is applied per map task before
+    the shuffle, so a reason holding most lines never meets in one task.
+    """
+    from pyspark.sql import Window
+
+    rejected = cleaning.with_quarantine_reason(tables.record_lines(spark, folder)).where(
+        F.col("reason").isNotNull()).select("reason", "path", "line_no", "value")
+    w = Window.partitionBy("reason").orderBy("path", "line_no", "value")
+    firsts = rejected.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_reason)
+    # at most one row per rejection reason
+    totals = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    return firsts.join(F.broadcast(totals), "reason").select(
+        "reason", "lines", F.col("rank").cast("int").alias("rank"), "path", "line_no", "value")
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 PARSE_RECORD_KEYS_SQL = f"""
@@ -356,3 +376,12 @@ SELECT TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})
        count(*) FILTER (WHERE reason = 'not_integer') AS not_integer
 FROM ({CLEAN_RECORDS_WITH_QUARANTINE_SQL}) GROUP BY ALL
 """
+
+REJECTED_LINE_EXAMPLES_SQL = f"""
+SELECT reason, lines, rank, path, line_no, value FROM (
+  SELECT reason, count(*) OVER (PARTITION BY reason) AS lines,
+         CAST(row_number() OVER (PARTITION BY reason ORDER BY path, line_no, value) AS INT) AS rank,
+         path, line_no, value
+  FROM ({CLEAN_RECORDS_WITH_QUARANTINE_SQL}) WHERE reason IS NOT NULL
+) WHERE rank <= 5
+"""
