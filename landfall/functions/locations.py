@@ -80,3 +80,11 @@ def day_of_path(path: Column | str = "path") -> Column:
     """The date in a path's 'dt=YYYY-MM-DD' folder, else null."""
     d = F.regexp_extract(_col(path), r"(?:\A|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|\z)", 1)
     return F.when(d != "", d.try_cast("date"))
+
+
+def source_of_path(path: Column | str = "path") -> Column:
+    """The landing folder a file came from: the path before its first 'dt=' folder,
+    or the file's parent folder when it has no such folder."""
+    p = _col(path)
+    dated = F.regexp_extract(p, r"\A(.*?)/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}(?:/|\z)", 1)
+    return F.when(dated != "", dated).otherwise(F.regexp_extract(p, r"\A(.*)/[^/]*\z", 1))

@@ -239,6 +239,34 @@ def rejected_line_examples(spark: SparkSession, folder: str, per_reason: int = 5
         "reason", "lines", F.col("rank").cast("int").alias("rank"), "path", "line_no", "value")
 
 
+def rejected_lines_by_source_and_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of the 64-bit cleaner per landing folder, day and reason.
+
+    ``source`` is the path before its dt= folder (else the file's folder) and
+    ``day`` the dt= date; each row gives one rejection reason seen there, its
+    line count, the lines read from that folder and day, and the rejected
+    share of them, so a source that starts sending bad keys stands out.
+    Counts are combined map-side before the single shuffle on (source, day).
+    """
+    from landfall.functions.locations import day_of_path, source_of_path
+
+    tagged = cleaning.with_quarantine_reason(tables.record_lines(spark, folder)).select(
+        source_of_path("path").alias("source"), day_of_path("path").alias("day"), "reason")
+    per_day = tagged.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],
+    )
+    by_reason = F.explode(F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.col(r).alias("lines")) for r in REJECT_REASONS
+    ])).alias("_r")
+    return (
+        per_day.select("source", "day", "lines_read", by_reason)
+        .where(F.col("_r.lines") > 0)
+        .select("source", "day", F.col("_r.reason").alias("reason"), F.col("_r.lines").alias("lines"),
+                "lines_read", F.round(F.col("_r.lines") / F.col("lines_read"), 6).alias("share"))
+    )
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 PARSE_RECORD_KEYS_SQL = f"""
@@ -385,3 +413,15 @@ SELECT reason, lines, rank, path, line_no, value FROM (
   FROM ({CLEAN_RECORDS_WITH_QUARANTINE_SQL}) WHERE reason IS NOT NULL
 ) WHERE rank <= 5
 """
+
+REJECTED_LINES_BY_SOURCE_AND_DAY_SQL = f"""
+WITH t AS (
+  SELECT coalesce(nullif(regexp_extract(path, '^(.*?)/dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(/|$)', 1), ''),
+                  regexp_extract(path, '^(.*)/[^/]*$', 1)) AS source,
+         TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE) AS day, reason
+  FROM ({CLEAN_RECORDS_WITH_QUARANTINE_SQL})
+), r AS (SELECT source, day, count(*) AS lines_read FROM t GROUP BY ALL)
+SELECT t.source, t.day, t.reason, count(*) AS lines, r.lines_read, round(count(*) / r.lines_read, 6) AS share
+FROM t JOIN r ON t.source IS NOT DISTINCT FROM r.source AND t.day IS NOT DISTINCT FROM r.day
+WHERE t.reason IS NOT NULL GROUP BY t.source, t.day, t.reason, r.lines_read
+"""

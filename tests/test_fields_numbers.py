@@ -77,3 +77,22 @@ def test_point_records(spark):
     assert rows[0].report_id == 12 and str(rows[0].reported_at) == "2026-10-01 05:06:07.500000"
     assert rows[1].report_id is None and rows[1].reported_at is None
     assert rows[2].segment is None
+
+
+def test_landing_source_and_day_of_path(spark):
+    from landfall.functions.locations import day_of_path, source_of_path
+
+    paths = [
+        ("s3a://zone/records/dt=2026-09-13/part-0.csv", "s3a://zone/records", "2026-09-13"),
+        ("s3a://zone/records/dt=2026-09-13", "s3a://zone/records", "2026-09-13"),
+        ("s3a://zone/a/dt=2026-01-02/dt=2026-01-03/f.csv", "s3a://zone/a", "2026-01-02"),
+        ("s3a://zone/records/day=2026-09-13/f.csv", "s3a://zone/records/day=2026-09-13", None),
+        ("s3a://zone/records/dt=2026-9-13/f.csv", "s3a://zone/records/dt=2026-9-13", None),
+        ("s3a://zone/records/xdt=2026-09-13/f.csv", "s3a://zone/records/xdt=2026-09-13", None),
+        ("file.csv", "", None),
+        (None, None, None),
+    ]
+    df = spark.createDataFrame([(p,) for p, _, _ in paths], "path string")
+    got = df.select("path", source_of_path("path").alias("source"),
+                    day_of_path("path").cast("string").alias("day")).collect()
+    assert {(r.path, r.source, r.day) for r in got} == set(paths)
