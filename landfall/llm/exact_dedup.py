@@ -21,8 +21,12 @@ from pyspark.sql.utils import AnalysisException
 from landfall.llm.tables import read_corpus, written
 from landfall.sources.scratch import new_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this every store reserves megabytes of disk ahead, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalise_spaces(text: Column) -> Column:
@@ -64,16 +68,18 @@ def remember_digests(arrivals: DataFrame, groups_path: str, checkpoint: str) ->
     """
     spark = arrivals.sparkSession
     known = arrivals.groupBy("digest").agg(_first(), F.count("*").alias("copies"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (known.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
          .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(groups_path)).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
