@@ -16,9 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from landfall.llm.tables import read_corpus, written
+from landfall.llm.tables import first_row, placed, read_corpus, stored, without, written
 from landfall.sources.scratch import new_folder
 
 STATE_SETTINGS = {
@@ -38,26 +37,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def stored(docs: DataFrame) -> DataFrame:
-    """``docs`` itself if it reads Parquet files, which give every row a fixed place, else a written copy."""
-    try:
-        docs.select(docs.metadataColumn("_metadata").getField("row_index"))
-        return docs
-    except AnalysisException:
-        return written(docs, "documents")
-
-
-def placed(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``columns`` with the content locator: the ``file`` and the ``row`` in it that hold the document."""
-    meta = docs.metadataColumn("_metadata")
-    return docs.select(meta.getField("file_path").alias("file"), meta.getField("row_index").alias("row"), *columns)
-
-
-def _first() -> Column:
-    """The row that stays: smallest id, nulls last; repeated ids by where the row is stored."""
-    return F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "file", "row")).alias("first")
-
-
 def remember_digests(arrivals: DataFrame, groups_path: str, checkpoint: str) -> None:
     """Run the stream ``arrivals`` (digest, id, file, row) over all that has arrived, then stop.
 
@@ -67,7 +46,7 @@ def remember_digests(arrivals: DataFrame, groups_path: str, checkpoint: str) ->
     the job goes on from ``checkpoint`` when it is started again.
     """
     spark = arrivals.sparkSession
-    known = arrivals.groupBy("digest").agg(_first(), F.count("*").alias("copies"))
+    known = arrivals.groupBy("digest").agg(first_row(), F.count("*").alias("copies"))
     before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
     for name, value in STATE_SETTINGS.items():
         spark.conf.set(name, value)
@@ -100,7 +79,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     digests.write.parquet(f"{folder}/digests")
     seen = spark.read.schema(digests.schema).parquet(f"{folder}/digests")
 
-    kind = seen.groupBy("digest").agg(_first(), F.count("*").alias("copies")).schema
+    kind = seen.groupBy("digest").agg(first_row(), F.count("*").alias("copies")).schema
     spark.createDataFrame([], kind).write.parquet(f"{folder}/groups")
     remember_digests(spark.readStream.schema(seen.schema).parquet(f"{folder}/digests"),
                      f"{folder}/groups", f"{folder}/progress")
@@ -115,7 +94,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        .where("texts > 1").select("digest"), "digest-clashes")
     if not clashing.isEmpty():  # different texts behind one digest: group those by the texts themselves
         apart = texts.join(clashing, "digest", "left_semi")
-        by_text = apart.groupBy("digest", "text").agg(_first(), F.count("*").alias("copies"))
+        by_text = apart.groupBy("digest", "text").agg(first_row(), F.count("*").alias("copies"))
         found = found.join(clashing, "digest", "left_anti").unionByName(
             apart.join(by_text, ["digest", "text"]).select(*found.columns))
     return found.select("file", "row", "id", "digest", F.col("first.id").alias("keep_id"),
@@ -126,10 +105,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that :func:`find_copies` does not keep; all columns stay as they are."""
     docs = stored(docs)
-    dropped = find_copies(docs, id_col, text_col).where("not kept").select("file", "row")
-    meta = docs.metadataColumn("_metadata")
-    same = (meta.getField("file_path") == dropped["file"]) & (meta.getField("row_index") == dropped["row"])
-    return docs.join(dropped, same, "left_anti")
+    return without(docs, find_copies(docs, id_col, text_col).where("not kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
