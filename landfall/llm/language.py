@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.tables import read_corpus
+from landfall.llm.training import held_out, sample_per_class
 
 BUCKETS = 2**16
 NGRAMS = 3
@@ -66,19 +67,6 @@ def blocks(texts: list[str]) -> Iterator[list[str]]:
         yield block
 
 
-def sample_per_class(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
-    """About ``size`` rows of each value of ``label``, chosen by a hash of ``key``; no shuffle of the rows.
-
-    Classes that have no more rows than that are taken whole.
-    """
-    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
-    part = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(2**31)) / F.lit(2**31)
-    chosen = F.lit(False)
-    for value, total in counts.items():
-        chosen |= (F.col(label) == F.lit(value)) & (part < F.lit(size / total))
-    return rows.where(chosen)
-
-
 def train_language_model(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Fit on the columns ``id``, ``text`` and ``lang``; null texts and languages are left out.
 
@@ -144,11 +132,6 @@ def identify_language(text: Column, model: LanguageModel | None, spark: SparkSes
     return identify(text)
 
 
-def held_out(key: Column) -> Column:
-    """One document in four, by a checksum of its id; a null id is never held out."""
-    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, from a model fitted on the documents that are not held out."""
     docs = read_corpus(spark, folder, "documents")
