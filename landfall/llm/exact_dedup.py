@@ -27,6 +27,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+DOCUMENT_COPIES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+WINDOW same AS (PARTITION BY text)
+"""
+
 
 def normalise_spaces(text: Column) -> Column:
     """Null as the empty text; each run of ASCII white space as one space."""

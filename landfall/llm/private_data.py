@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from landfall.llm.bit_filter import filter_for, may_hold
 from landfall.llm.tables import read_corpus, written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,7 +32,6 @@ MIN_SEEDS = 3
 TRUST = 0.5
 MIN_LENGTH = 5
 """Least characters of a word with a digit that can be an identifier."""
-FILTER_BITS = 22
 
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -154,18 +154,14 @@ def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _count_pairs(docs: DataFrame, pairs: DataFrame, text_col: str) -> DataFrame:
     """How often each of the word ``pairs`` occurs in all texts: pair, places."""
-    bits = np.zeros(2**FILTER_BITS, bool)
-    slots = pairs.select(F.shiftrightunsigned("pair", 64 - FILTER_BITS).alias("slot")).distinct().toPandas()["slot"]
-    bits[slots.to_numpy(np.int64)] = True
-    passes = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    wanted = filter_for(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(passes.value).view(bool)
         for batch in batches:
             found = [np.zeros(0, np.int64)]
             for text in batch.column(0):
                 own = pair_hashes((text.as_py() or "").lower().split())
-                found.append(own[wanted[own.view(np.uint64) >> np.uint64(64 - FILTER_BITS)]])
+                found.append(own[may_hold(wanted.value, own)])
             seen, places = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(places)], ["pair", "places"])
 

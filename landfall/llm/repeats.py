@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
 
+from landfall.llm.bit_filter import filter_for, may_hold
 from landfall.llm.tables import placed, read_corpus, stored, written
 
 MIN_WORDS = 25
@@ -113,7 +115,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The documents that lose a passage: id, remaining ``text``, and ``removed`` as :func:`find_repeats` gives it."""
     docs = stored(docs)
     found = written(find_repeats(docs, id_col, text_col, min_words), "repeats")
-    texts = placed(docs, F.col(text_col).alias("text")).join(found, ["file", "row"])
+    place = F.xxhash64("file", "row")
+    changed = filter_for(found.select(place.alias("place")), bits=26)
+
+    @F.pandas_udf("boolean")
+    def may_change(places: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(changed.value, places.to_numpy(np.int64)))
+
+    texts = placed(docs, F.col(text_col).alias("text")).where(may_change(place)).join(found, ["file", "row"])
     spans = F.transform("removed", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     return texts.select("id", cut_out("text", spans).alias("text"), "removed")
 
