@@ -95,6 +95,8 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, bucket_size: int
     Fingerprints that can be reached from each other within a bucket are
     linked to one of them, so a bucket never gives more links than it has members.
     """
+    if bucket_size < 2 ** (radius + 1):
+        raise ValueError("no masks can divide buckets that far: fingerprints within the radius must stay together")
 
     @F.pandas_udf("array<long>")
     def roots(buckets: Iterator[pd.Series]) -> Iterator[pd.Series]:

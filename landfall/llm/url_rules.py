@@ -67,6 +67,33 @@ SITES = (site_rule("allow", "org/"), site_rule("block", "example.org/es/"), site
          site_rule("allow", "com/fr/"), site_rule("block", "com/de/"))
 """Sites decided by hand; they overrule the word rules."""
 
+JUDGE_PAGES_SQL = r"""
+WITH rest AS (
+  SELECT page_id, CASE WHEN strpos(url, '://') > 0 THEN substr(url, strpos(url, '://') + 3) ELSE '' END AS rest
+  FROM pages),
+parts AS (
+  SELECT page_id, translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                            'abcdefghijklmnopqrstuvwxyz') AS host,
+         regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path
+  FROM rest),
+sites (verdict, host, path) AS (
+  VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+         ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+decided AS (
+  SELECT page_id, arg_max(s.host || s.path, length(s.host || s.path)) AS rule,
+         arg_max(s.verdict, length(s.host || s.path)) AS verdict
+  FROM parts p JOIN sites s
+    ON ('.' || p.host) LIKE ('%.' || s.host) AND starts_with(p.path, s.path)
+  GROUP BY page_id)
+SELECT page_id, host, path, rule,
+       coalesce(verdict, CASE WHEN regexp_matches(lower(host || path),
+         '(^|[^a-z0-9])(ads[^a-z0-9/]+track|adserver|affiliate|betting|casino|cheap[^a-z0-9/]+meds|cheap[^a-z0-9/]+pills'
+         || '|clickbait|escort|free[^a-z0-9/]+bets|jackpot|keygen|lottery|online[^a-z0-9/]+poker'
+         || '|payday[^a-z0-9/]+loans|popunder|porn|replica[^a-z0-9/]+watches|sports[^a-z0-9/]+bet|torrent|viagra'
+         || '|warez|xxx)([^a-z0-9]|$)') THEN 'block' ELSE 'allow' END) AS verdict
+FROM parts LEFT JOIN decided USING (page_id)
+"""
+
 
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
