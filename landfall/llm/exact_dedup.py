@@ -90,8 +90,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     spark.createDataFrame([], kind).write.parquet(f"{folder}/groups")
     remember_digests(spark.readStream.schema(seen.schema).parquet(f"{folder}/digests"),
                      f"{folder}/groups", f"{folder}/progress")
-    groups = (spark.read.schema(kind).parquet(f"{folder}/groups")
-              .groupBy("digest").agg(F.min("first").alias("first"), F.max("copies").alias("copies")))
+    groups = written(spark.read.schema(kind).parquet(f"{folder}/groups").groupBy("digest")
+                     .agg(F.min("first").alias("first"), F.max("copies").alias("copies")), "digest-groups")
     found = seen.join(groups, "digest")
 
     hits = found.where("copies > 1").select("file", "row", "id", "digest")
