@@ -50,7 +50,7 @@ WHITE_SPACE_CLASS = (
 
 ASCII_INTEGER = r"\A[+-]?[0-9]+\z"
 ASCII_DIGITS = r"\A[0-9]+\z"
-UNBOUNDED_INTEGER = r"\A" + WHITE_SPACE_CLASS + r"*[+-]?\p{Nd}+" + WHITE_SPACE_CLASS + r"*\z"
+UNBOUNDED_INTEGER = r"\A" + WHITE_SPACE_CLASS + r"*[+-]?[0-9]+" + WHITE_SPACE_CLASS + r"*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -94,7 +94,7 @@ def is_int32(text: Column | str) -> Column:
 
 
 def is_unbounded(text: Column | str) -> Column:
-    return F.coalesce(_col(text).rlike(UNBOUNDED_INTEGER), F.lit(False))
+    return F.coalesce(ascii_digits(text).rlike(UNBOUNDED_INTEGER), F.lit(False))
 
 
 def key_rule(kind: str, value: Column | str = "value") -> Column:

@@ -5,12 +5,13 @@ Two engines:
 * :func:`fit_centers` wraps ``pyspark.ml.clustering.KMeans`` (k-means||
   initialisation, Lloyd iterations), the library fit the cleaning-and-
   clustering jobs use.
-* :func:`fit_grouped` runs many independent fits at once -- one per group
-  (a segment, a value of k, a seed, a saved model).  Each Lloyd iteration is
-  one pass over the points: a projection assigns every point to the nearest
-  center of its group (centers are literals, so no join), and a partial +
-  final aggregation returns per-(group, cluster) sums.  Only the centers --
-  at most the sum of k over the groups -- reach the driver.
+* :func:`seed_centers` and :func:`fit_together` run many independent fits over
+  the same points at once -- one per value of k, seed or saved model.  Each
+  iteration is one pass in which every task adds up its points per fit and
+  cluster with NumPy; only those sums are shuffled and reach the driver, and
+  no point is copied.
+* :func:`fit_by_key` fits one model per group of points, for any number of
+  groups, with the centers kept in a table.
 
 Centers are numbered by ascending (lat, lon) after a fit, so output does not
 depend on the library's internal numbering.  WSSSE is always recomputed from
@@ -19,8 +20,10 @@ the final centers, never taken from the training summary.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +35,11 @@ DEFAULT_MAX_ITER = 20
 DEFAULT_TOL = 1e-4
 DEFAULT_SEED = 42
 
-# Centers travel inside the query plan as literals; beyond this many centers
-# in one plan the groups are fitted in several passes instead.
-MAX_LITERAL_CENTERS = 20_000
+# Centers carried by one pass over the points; more are spread over several passes.
+CENTERS_PER_PASS = 20_000
+
+# Points drawn to choose starting centers from, give or take their random number.
+SEED_SAMPLE = 50_000
 
 
 def fit_centers(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
@@ -89,176 +94,107 @@ def summarize(spark: SparkSession, assigned: DataFrame, centers: Sequence[Sequen
 
 
 def persist_points(points: DataFrame) -> DataFrame:
-    """Keep points across the passes of a fit (memory first, spilling to disk).
-
-    Points from a small input are first spread over the cores, since every
-    pass of a fit re-reads them.
-    """
-    from landfall.sources.tables import spread
-
-    return spread(points).persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep points across the passes of a fit (memory first, spilling to disk)."""
+    return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ---------------------------------------------------------------------------
-# Grouped fits
+# Many fits over the same points
 # ---------------------------------------------------------------------------
 
-
-def _nearest_for_group(centers: Mapping[int, Sequence[Sequence[float]]], n_groups: int) -> Column:
-    """struct(sq_dist, cluster) of the nearest center of the row's group (column ``gid``).
-
-    The centers of every group form one constant array indexed by group id;
-    a constant is passed to generated code by reference, so the step's code
-    does not change between iterations.  Measured against a CASE of
-    per-group ``least`` expressions, this is about three times faster per
-    pass.
-    """
-    check_literal_budget(sum(len(cs) for cs in centers.values()))
-    per_group = []
-    for g in range(n_groups):
-        cs = centers.get(g, [])
-        per_group.append(
-            F.array(*[F.struct(F.lit(float(a)).alias("lat"), F.lit(float(b)).alias("lon")) for a, b in cs])
-            if cs else F.array().cast("array<struct<lat:double,lon:double>>")
-        )
-    return nearest_in_array(F.col("lat"), F.col("lon"), F.get(F.array(*per_group), F.col("gid")))
+Centers = list[tuple[float, float]]
 
 
-def kmeanspp_init(points: DataFrame, ks: Mapping[int, int], n_groups: int, id_cols: Sequence[str],
-                  seed: int | Mapping[int, int] = DEFAULT_SEED, shared: bool = False
-                  ) -> dict[int, list[tuple[float, float]]]:
-    """k-means++ seeding for every group at once: one pass per added center.
+def seed_centers(points: DataFrame, ks: Mapping[int, int], seeds: Mapping[int, int] | None = None,
+                 id_col: str = "pid", sample: int = SEED_SAMPLE) -> dict[int, Centers]:
+    """k-means++ starting centers for every fit: ``ks[fit]`` centers, fewer if there are fewer distinct points.
 
-    The first center is a uniformly drawn point of the group; each next one is
-    drawn with probability proportional to its squared distance to the chosen
-    centers (weighted sampling by the smallest -ln(u)/d^2).  Groups with fewer
-    distinct points than k get fewer centers.  Draws hash the point identity,
-    so they do not depend on partitioning.
+    They are chosen from a random sample of about ``sample`` points, drawn by
+    a hash of ``id_col``, so they do not depend on partitioning.  Fits
+    with the same seed share one sequence of centers.
     """
-    ids = [F.col(c) for c in id_cols] + [F.col("gid")]
-    seed_col = _seed_column(seed, n_groups)
-    centers: dict[int, list[tuple[float, float]]] = {g: [] for g in ks}
-    first = _active_rows(points, set(ks), shared).groupBy("gid").agg(
-        F.min_by(F.struct("lat", "lon"), _uniform_seeded(ids, seed_col, 0)).alias("c")
-    ).collect()
-    for r in first:
-        if r.gid in centers:
-            centers[r.gid].append((r.c.lat, r.c.lon))
-    open_groups = {g for g in ks if ks[g] > 1 and centers[g]}
-    step = 1
-    while open_groups:
-        near = _nearest_for_group(centers, n_groups)
-        u = _uniform_seeded(ids, seed_col, step)
-        draws = (
-            _active_rows(points, open_groups, shared)
-            .withColumn("_d2", near["sq_dist"])
-            .where(F.col("_d2") > 0)
-            .groupBy("gid")
-            .agg(F.min_by(F.struct("lat", "lon"), -F.log(u) / F.col("_d2")).alias("c"))
-            .collect()
-        )
-        drawn = {r.gid: (r.c.lat, r.c.lon) for r in draws}
-        for g in list(open_groups):
-            if g in drawn:
-                centers[g].append(drawn[g])
-            if g not in drawn or len(centers[g]) >= ks[g]:
-                open_groups.discard(g)
-        step += 1
-    return centers
-
-
-def _seed_column(seed: int | Mapping[int, int], n_groups: int) -> Column:
-    if isinstance(seed, Mapping):
-        return F.get(F.array(*[F.lit(int(seed.get(g, DEFAULT_SEED))) for g in range(n_groups)]), F.col("gid"))
-    return F.lit(int(seed))
-
-
-def _uniform_seeded(ids: Sequence[Column], seed_col: Column, step: int) -> Column:
-    h = F.xxhash64(*ids, seed_col, F.lit(step)).bitwiseAND(F.lit((1 << 53) - 1))
-    return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
-
-
-def _active_rows(points: DataFrame, active, shared: bool) -> DataFrame:
-    """Rows of the still active groups: filtered by ``gid``, or, for points shared by
-    every group, replicated once per active group."""
-    ids = sorted(active)
-    if shared:
-        return points.select("*", F.explode(F.lit(ids)).alias("gid"))
-    return points.where(F.col("gid").isin(ids))
-
-
-def lloyd(points: DataFrame, init: Mapping[int, Sequence[Sequence[float]]], n_groups: int,
-          max_iter: int | Mapping[int, int] = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL,
-          drop_empty: bool = False, shared: bool = False
-          ) -> tuple[dict[int, list[tuple[float, float]]], dict[int, int]]:
-    """Lloyd iterations for every group at once.
-
-    An iteration gives each point to its group's nearest center (ties to the
-    lower index) and moves every center with points to their mean; centers
-    without points stay.  A group stops after its ``max_iter`` iterations or
-    after the first iteration in which no center moved more than ``tol``.
-    With ``shared``, ``points`` has no ``gid``: every group fits all of
-    them, and each pass replicates the points only for the groups still
-    iterating.  Returns (centers by group, iterations by group).
+    total = points.count()
+    drawn = F.pmod(F.xxhash64(id_col, F.lit("seed")), F.lit(2**31)) < F.lit(int(2**31 * min(1.0, sample / max(total, 1))))
+    rows = points.where(drawn).select("lat", "lon", id_col).orderBy(id_col, "lat", "lon").toPandas()
+    xy = rows[["lat", "lon"]].to_numpy(float)
+    sequences: dict[int, Centers] = {}
+    for fit, k in sorted(ks.items(), key=lambda item: -item[1]):
+        seed = (seeds or {}).get(fit, DEFAULT_SEED)
+        if seed not in sequences:
+            sequences[seed] = _plus_plus(xy, k, seed)
+    return {fit: sequences[(seeds or {}).get(fit, DEFAULT_SEED)][:k] for fit, k in ks.items()}
+
+
+def _plus_plus(xy: np.ndarray, k: int, seed: int) -> Centers:
+    """Points drawn one after another, each by its squared distance to the ones before."""
+    pick, chosen = np.random.default_rng(seed), []
+    nearest = np.ones(len(xy))
+    while len(chosen) < k and nearest.sum() > 0:
+        at = pick.choice(len(xy), p=nearest / nearest.sum())
+        chosen.append((float(xy[at, 0]), float(xy[at, 1])))
+        away = ((xy - xy[at]) ** 2).sum(axis=1)
+        nearest = away if len(chosen) == 1 else np.minimum(nearest, away)
+    return chosen
+
+
+def cluster_sums(points: DataFrame, fits: Mapping[int, Sequence[Sequence[float]]]) -> dict[int, np.ndarray]:
+    """For every fit, a row per center: points nearest it, their summed lat and lon, and squared distances.
+
+    Ties go to the earlier center.  Fits are taken together while their centers
+    number at most ``CENTERS_PER_PASS``; each such batch is one pass.
     """
-    centers = {g: [tuple(map(float, c)) for c in cs] for g, cs in init.items()}
-    limits = {g: (max_iter[g] if isinstance(max_iter, Mapping) else max_iter) for g in centers}
-    iterations = {g: 0 for g in centers}
-    active = {g for g in centers if limits[g] > 0 and centers[g]}
+    found = {fit: np.zeros((len(centers), 4)) for fit, centers in fits.items()}
+    for batch in batches(list(fits), CENTERS_PER_PASS, lambda fit: len(fits[fit])):
+        carried = {fit: np.asarray(fits[fit], float) for fit in batch if len(fits[fit])}
+
+        def add_up(rows: Iterator[pa.RecordBatch], carried=carried) -> Iterator[pa.RecordBatch]:
+            sums = {fit: np.zeros((len(centers), 4)) for fit, centers in carried.items()}
+            for part in rows:
+                lat, lon = (part.column(i).to_numpy() for i in range(2))
+                for fit, centers in carried.items():
+                    step = max(1, 4_000_000 // len(centers))
+                    for at in range(0, len(lat), step):
+                        x, y = lat[at:at + step], lon[at:at + step]
+                        away = (x[:, None] - centers[:, 0]) ** 2 + (y[:, None] - centers[:, 1]) ** 2
+                        own = away.argmin(axis=1)
+                        for i, weights in enumerate((None, x, y, away[np.arange(len(x)), own])):
+                            sums[fit][:, i] += np.bincount(own, weights, len(centers))
+            for fit, table in sums.items():
+                used = np.flatnonzero(table[:, 0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), fit), pa.int32()), pa.array(used, pa.int32()),
+                     *(pa.array(table[used, i]) for i in range(4))], ["fit", "cluster", "n", "lat", "lon", "cost"])
+
+        kind = "fit int, cluster int, n double, lat double, lon double, cost double"
+        totals = (points.select("lat", "lon").mapInArrow(add_up, kind).groupBy("fit", "cluster")
+                  .agg(*[F.sum(c).alias(c) for c in ("n", "lat", "lon", "cost")]).collect())
+        for r in totals:
+            found[r.fit][r.cluster] = r.n, r.lat, r.lon, r.cost
+    return found
+
+
+def fit_together(points: DataFrame, start: Mapping[int, Sequence[Sequence[float]]],
+                 max_iter: int | Mapping[int, int] = DEFAULT_MAX_ITER, tol: float = DEFAULT_TOL
+                 ) -> tuple[dict[int, Centers], dict[int, int], dict[int, np.ndarray]]:
+    """Lloyd iterations for every fit at once: centers, iterations run, and the final :func:`cluster_sums`.
+
+    An iteration moves every center with points to their mean; others stay.
+    A fit stops after its ``max_iter`` iterations, or after the first in which
+    no center moved more than ``tol``.
+    """
+    centers = {fit: [(float(a), float(b)) for a, b in own] for fit, own in start.items()}
+    limits = {fit: max_iter[fit] if isinstance(max_iter, Mapping) else max_iter for fit in centers}
+    iterations = dict.fromkeys(centers, 0)
+    active = {fit for fit in centers if limits[fit] > 0 and centers[fit]}
     while active:
-        near = _nearest_for_group(centers, n_groups)
-        sums = (
-            _active_rows(points, active, shared)
-            .withColumn("_c", near["cluster"])
-            .groupBy("gid", "_c")
-            .agg(F.sum("lat").alias("slat"), F.sum("lon").alias("slon"), F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        by_group: dict[int, dict[int, tuple[float, float, int]]] = {}
-        for r in sums:
-            by_group.setdefault(r.gid, {})[r["_c"]] = (r.slat, r.slon, r.n)
-        for g in list(active):
-            moved = 0.0
-            new = []
-            for i, (a, b) in enumerate(centers[g]):
-                s = by_group.get(g, {}).get(i)
-                if s is None or s[2] == 0:
-                    new.append((a, b))
-                    continue
-                na, nb = s[0] / s[2], s[1] / s[2]
-                moved = max(moved, (na - a) ** 2 + (nb - b) ** 2)
-                new.append((na, nb))
-            centers[g] = new
-            iterations[g] += 1
-            if moved <= tol * tol or iterations[g] >= limits[g]:
-                active.discard(g)
-    if drop_empty:
-        centers = {g: _dedupe(cs) for g, cs in centers.items()}
-    return centers, iterations
-
-
-def _dedupe(cs: Sequence[tuple[float, float]]) -> list[tuple[float, float]]:
-    out: list[tuple[float, float]] = []
-    for c in cs:
-        if c not in out:
-            out.append(c)
-    return out
-
-
-def assign_grouped(points: DataFrame, centers: Mapping[int, Sequence[Sequence[float]]], n_groups: int) -> DataFrame:
-    """Add ``cluster`` and ``sq_dist`` of the nearest center of each point's group."""
-    near = _nearest_for_group(centers, n_groups)
-    return points.withColumn("_near", near).select(
-        "*", F.col("_near.cluster").alias("cluster"), F.col("_near.sq_dist").alias("sq_dist")
-    ).drop("_near")
-
-
-def check_literal_budget(n_centers: int) -> None:
-    if n_centers > MAX_LITERAL_CENTERS:
-        raise ValueError(
-            f"{n_centers} centers exceed the {MAX_LITERAL_CENTERS} that one pass carries; "
-            "fit the groups in several batches"
-        )
+        for fit, sums in cluster_sums(points, {fit: centers[fit] for fit in sorted(active)}).items():
+            old = np.asarray(centers[fit])
+            new = np.where(sums[:, :1] > 0, sums[:, 1:3] / np.maximum(sums[:, :1], 1), old)
+            centers[fit] = [(float(a), float(b)) for a, b in new]
+            iterations[fit] += 1
+            if ((new - old) ** 2).sum(axis=1).max() <= tol * tol or iterations[fit] >= limits[fit]:
+                active.discard(fit)
+    return centers, iterations, cluster_sums(points, centers)
 
 
 def sorted_centers(cs: Sequence[Sequence[float]]) -> list[tuple[float, float]]:
@@ -279,19 +215,6 @@ def batches(items: Sequence, budget: int, weight) -> list[list]:
     return [b for b in out if b]
 
 
-__all__ = [
-    "fit_centers",
-    "assign",
-    "summarize",
-    "persist_points",
-    "kmeanspp_init",
-    "lloyd",
-    "assign_grouped",
-    "sorted_centers",
-    "batches",
-]
-
-
 # ---------------------------------------------------------------------------
 # Grouped fits with many groups: centers kept in a table, not in the plan
 # ---------------------------------------------------------------------------

@@ -2,10 +2,10 @@
 
 * distinct keys: HyperLogLog++ (``approx_count_distinct``), one pass, a few
   KB of state per task.
-* heavy keys: the frequent-items sketch (``DataFrame.stat.freqItems``)
-  proposes at most 1/support candidates in one pass; a second pass counts
-  only those candidates exactly, so the answer has no false positives.
-* quantiles: Greenwald-Khanna summaries (``percentile_approx``).
+* heavy keys: a frequent-items sketch (``approx_top_k``), one pass, with a
+  table of fixed size per task.
+* quantiles: Greenwald-Khanna summaries (``percentile_approx``) of a few
+  thousand values per task.
 """
 
 from __future__ import annotations
@@ -25,33 +25,22 @@ def approx_distinct(keys: DataFrame, col: str = "record_key", rsd: float = 0.01)
                           .alias("distinct_keys_estimate"))
 
 
-def heavy_hitters(keys: DataFrame, col: str = "record_key", share: float = 0.01,
-                  slack: float = 0.9) -> DataFrame:
-    """Values holding at least ``share`` of the non-null rows, with their exact share.
+def heavy_hitters(keys: DataFrame, col: str = "record_key", share: float = 0.01, tracked: int = 16_384) -> DataFrame:
+    """Values that hold at least ``share`` of the non-null rows, with their approximate share.
 
-    The sketch runs at ``share * slack`` support so that no value at or above
-    ``share`` can be missed; the exact second pass then filters to ``share``.
+    A value's count is off by at most about ``rows / tracked``, far below the
+    ``share``, so values are missed or added only right at that limit.
     """
-    present = keys.where(F.col(col).isNotNull()).select(col)
-    found = present.stat.freqItems([col], support=share * slack).collect()[0][0]
-    candidates = sorted({v for v in found if v is not None})
-    if not candidates:
-        return present.limit(0).select(F.col(col), F.lit(0.0).alias("est_share"))
-    # one pass, no shuffle: the total and one conditional count per candidate
-    counted = present.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.struct(F.lit(v).alias(col), F.count_if(F.col(col) == F.lit(v)).alias("c"))
-                  for v in candidates]).alias("cs"),
-    )
-    return (
-        counted.select("n", F.explode("cs").alias("x"))
-        .select(F.col(f"x.{col}").alias(col), (F.col("x.c") / F.col("n")).alias("est_share"))
-        .where(F.col("est_share") >= share)
-    )
+    most = int(1 / share)  # no more values can reach the share
+    found = keys.where(F.col(col).isNotNull()).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k({col}, {most}, {tracked})").alias("top"))
+    return (found.select("rows", F.inline("top").alias("item", "seen"))
+            .select(F.col("item").alias(col), (F.col("seen") / F.col("rows")).alias("est_share"))
+            .where(F.col("est_share") >= share))
 
 
 def quantiles(values: DataFrame, cols: dict[str, str], probs=(0.01, 0.25, 0.5, 0.75, 0.99),
-              accuracy: int = 100_000) -> DataFrame:
+              accuracy: int = 5_000) -> DataFrame:
     """One row per (name, p): a value whose rank is within N/accuracy of p*N."""
     aggs = [F.percentile_approx(c, list(probs), accuracy).alias(name) for name, c in cols.items()]
     wide = values.agg(*aggs)

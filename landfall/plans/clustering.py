@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_in_vectors
@@ -99,62 +99,34 @@ def clean_and_cluster_locations(spark: SparkSession, folder: str, out: str | Non
     return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)
 
 
-def _fit_groups(base: DataFrame, ks: dict[int, int], n_groups: int, seeds=SEED,
-                max_iter=MAX_ITER, init=None):
-    """k-means++ seeding (unless ``init`` is given) and Lloyd iterations for every group.
-
-    ``base`` holds the points once; every group fits all of them.
-    """
-    if init is None:
-        init = kmeans.kmeanspp_init(base, ks, n_groups, ("pid",), seed=seeds, shared=True)
-    return kmeans.lloyd(base, init, n_groups, max_iter=max_iter, tol=TOL, shared=True)
-
-
-def _group_costs(grouped: DataFrame, centers, n_groups: int) -> DataFrame:
-    return kmeans.assign_grouped(grouped, centers, n_groups).groupBy("gid", "cluster").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"))
-
-
 def kmeans_elbow(spark: SparkSession, folder: str, k_values=range(2, 13)) -> DataFrame:
     """WSSSE of a k-means fit for every k in ``k_values``; all fits share each pass over the points."""
-    ks = {g: k for g, k in enumerate(k_values)}
     pts = _compact_points(spark, folder)
-    grouped = pts.select("pid", "lat", "lon", F.explode(F.lit(list(ks))).alias("gid"))
-    # The first k centers of a k-means++ sequence are a k-means++ seeding for
-    # k, so one sequence for the largest k seeds every fit, drawn over the
-    # points once instead of once per fit.
-    sequence = kmeans.kmeanspp_init(pts.withColumn("gid", F.lit(0)), {0: max(ks.values())}, 1, ("pid",))[0]
-    init = {g: sequence[:k] for g, k in ks.items()}
-    centers, _ = _fit_groups(pts, ks, len(ks), init=init)
-    costs = _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(F.sum("cost").alias("wssse"))
-    table = spark.createDataFrame([(g, k, len(centers[g])) for g, k in ks.items()], "gid int, k int, n_centers int")
-    # one row per fit
-    return _finish(table.join(F.broadcast(costs), "gid").select("k", "n_centers", "wssse"), pts)
+    ks = {k: k for k in k_values}
+    centers, _, sums = kmeans.fit_together(pts, kmeans.seed_centers(pts, ks), MAX_ITER, TOL)
+    pts.unpersist()
+    return spark.createDataFrame([(k, len(centers[k]), float(sums[k][:, 3].sum())) for k in ks],
+                                 "k int, n_centers int, wssse double")
 
 
 def kmeans_best_of_restarts(spark: SparkSession, folder: str, seeds=range(1, 11), model_path: str | None = None
                             ) -> DataFrame:
     """Two-cluster fits from several seeded starts; the lowest WSSSE is chosen and saved."""
-    seed_of = {g: s for g, s in enumerate(seeds)}
     pts = _compact_points(spark, folder)
-    grouped = pts.select("pid", "lat", "lon", F.explode(F.lit(list(seed_of))).alias("gid"))
-    ks = {g: K for g in seed_of}
-    centers, _ = _fit_groups(pts, ks, len(ks), seeds=seed_of)
-    centers = {g: kmeans.sorted_centers(cs) for g, cs in centers.items()}
-    costs = {r.gid: r.wssse for r in _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(
-        F.sum("cost").alias("wssse")).collect()}
-    best = min(seed_of, key=lambda g: (costs[g], seed_of[g]))
+    start = kmeans.seed_centers(pts, dict.fromkeys(seeds, K), {s: s for s in seeds})
+    centers, _, sums = kmeans.fit_together(pts, start, MAX_ITER, TOL)
+    pts.unpersist()
+    costs = {s: float(sums[s][:, 3].sum()) for s in seeds}
+    best = min(seeds, key=lambda s: (costs[s], s))
     model_path = model_path or scratch.new_folder(spark, "best-of-restarts")
-    model_store.save_models(spark, {f"restart-seed-{seed_of[best]}": centers[best]}, model_path, K, MAX_ITER)
+    model_store.save_models(spark, {f"restart-seed-{best}": kmeans.sorted_centers(centers[best])}, model_path, K,
+                            MAX_ITER)
     rows = []
-    for g, s in seed_of.items():
-        cs = centers[g] + [(None, None)] * (2 - len(centers[g]))
-        rows.append((s, cs[0][0], cs[0][1], cs[1][0], cs[1][1], g))
-    fits = spark.createDataFrame(rows, "seed int, lat0 double, lon0 double, lat1 double, lon1 double, gid int")
-    cost_df = _group_costs(grouped, centers, len(ks)).groupBy("gid").agg(F.sum("cost").alias("wssse"))
-    # one row per seed
-    return _finish(fits.join(F.broadcast(cost_df), "gid").select(
-        "seed", "lat0", "lon0", "lat1", "lon1", "wssse", (F.col("gid") == F.lit(best)).alias("chosen")), pts)
+    for s in seeds:
+        first, second = [*kmeans.sorted_centers(centers[s]), (None, None), (None, None)][:2]
+        rows.append((s, *first, *second, costs[s], s == best))
+    return spark.createDataFrame(
+        rows, "seed int, lat0 double, lon0 double, lat1 double, lon1 double, wssse double, chosen boolean")
 
 
 def cluster_locations_per_segment(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -178,33 +150,19 @@ def cluster_locations_per_segment(spark: SparkSession, folder: str, model_path:
 
 def refit_from_saved_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Continue k-means from every saved model's centers (deterministic warm start)."""
-    saved = tables.saved_centers(spark, folder)
-    loaded = models.load_models(saved)
+    loaded = models.load_models(tables.saved_centers(spark, folder))
     pts = _compact_points(spark, folder)
-    gids = {m.model_id: g for g, m in enumerate(loaded)}
-    grouped = pts.select("pid", "lat", "lon", F.explode(F.lit(list(range(len(loaded))))).alias("gid"))
-    init = {gids[m.model_id]: [(a, b) for _, a, b in m.centers] for m in loaded}
-    limits = {gids[m.model_id]: m.max_iter for m in loaded}
-    centers, iterations = kmeans.lloyd(pts, init, len(loaded), max_iter=limits, tol=TOL, shared=True)
+    start = {g: [(a, b) for _, a, b in m.centers] for g, m in enumerate(loaded)}
+    centers, iterations, sums = kmeans.fit_together(pts, start, {g: m.max_iter for g, m in enumerate(loaded)}, TOL)
+    pts.unpersist()
     model_path = model_path or scratch.new_folder(spark, "refitted-models")
-    model_store.save_models(spark, {f"{m.model_id}-refit": centers[gids[m.model_id]] for m in loaded}, model_path,
+    model_store.save_models(spark, {f"{m.model_id}-refit": centers[g] for g, m in enumerate(loaded)}, model_path,
                             {f"{m.model_id}-refit": m.k for m in loaded},
                             {f"{m.model_id}-refit": m.max_iter for m in loaded})
-    costs = _group_costs(grouped, centers, len(loaded))
-    table = spark.createDataFrame(
-        [(gids[m.model_id], m.model_id, pos, idx, centers[gids[m.model_id]][pos][0],
-          centers[gids[m.model_id]][pos][1], iterations[gids[m.model_id]])
-         for m in loaded for pos, (idx, _, _) in enumerate(m.centers)],
-        "gid int, model_id string, cluster int, cluster_idx int, lat double, lon double, iterations int")
-    w = Window.partitionBy("gid")
-    return _finish(
-        # one row per saved center: bounded by the checked saved_centers size
-        table.join(F.broadcast(costs), ["gid", "cluster"], "left")
-        .select("gid", "model_id", "cluster_idx", "lat", "lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                "iterations", F.coalesce("cost", F.lit(0.0)).alias("cost"))
-        .select("model_id", "cluster_idx", "lat", "lon", "n", "iterations", F.sum("cost").over(w).alias("wssse")),
-        pts,
-    )
+    rows = [(m.model_id, idx, *centers[g][i], int(sums[g][i, 0]), iterations[g], float(sums[g][:, 3].sum()))
+            for g, m in enumerate(loaded) for i, (idx, _, _) in enumerate(m.centers)]
+    return spark.createDataFrame(
+        rows, "model_id string, cluster_idx int, lat double, lon double, n bigint, iterations int, wssse double")
 
 
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,8 @@ def score_locations_with_saved_model(spark: SparkSession, folder: str, table_pat
     scored = models.score(pts, loaded).select("path", "line_no", "model_id", "cluster_idx", "sq_dist")
     table_path = table_path or scratch.new_folder(spark, "saved-model-scores")
     scored.write.mode("errorifexists").partitionBy("model_id").parquet(table_path)
-    return spark.read.parquet(table_path).select("path", "line_no", "model_id", "cluster_idx", "sq_dist")
+    # The folder names hold the model ids; the schema keeps ids like '007' text.
+    return spark.read.schema(scored.schema).parquet(table_path).select(scored.columns)
 
 
 def cluster_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +76,8 @@ def cluster_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return (
         models.score(dated, [latest])
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("points"), models.exact_sum("sq_dist", 4).alias("wssse"),
-             models.exact_mean("sq_dist", 6).alias("mean_sq_dist"))
+        .agg(F.count(F.lit(1)).alias("points"), F.sum("sq_dist").alias("wssse"),
+             F.avg("sq_dist").alias("mean_sq_dist"))
         .select(F.lit(latest.model_id).alias("model_id"), "day", "points", "wssse", "mean_sq_dist")
     )
 
@@ -88,17 +89,17 @@ _SCORED = sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SE
 WSSSE_FOR_SAVED_MODELS_SQL = f"""
 WITH s AS ({_SCORED}), m AS (SELECT model_id, CAST(count(*) AS INTEGER) AS n_centers FROM saved_centers GROUP BY 1)
 SELECT m.model_id, m.n_centers, coalesce(count(s.sq_dist), 0) AS n_points,
-       CAST(round(coalesce(sum(CAST(s.sq_dist AS DECIMAL(38,16))), 0), 4) AS DOUBLE) AS wssse
+       coalesce(sum(s.sq_dist), 0) AS wssse
 FROM m LEFT JOIN s USING (model_id) GROUP BY m.model_id, m.n_centers
 """
 
 CLUSTER_PROFILES_SQL = f"""
 WITH s AS ({_SCORED})
 SELECT c.model_id, c.cluster_idx, count(s.sq_dist) AS n,
-       CAST(round(avg(CAST(s.lat AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_lat,
-       CAST(round(avg(CAST(s.lon AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_lon, min(s.lat) AS min_lat,
+       avg(lat) AS mean_lat,
+       avg(lon) AS mean_lon, min(s.lat) AS min_lat,
        max(s.lat) AS max_lat, min(s.lon) AS min_lon, max(s.lon) AS max_lon,
-       CAST(round(avg(CAST(s.sq_dist AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_sq_dist
+       avg(sq_dist) AS mean_sq_dist
 FROM saved_centers c LEFT JOIN s USING (model_id, cluster_idx) GROUP BY c.model_id, c.cluster_idx
 """
 
@@ -136,7 +137,7 @@ WITH latest AS (SELECT * FROM saved_centers
                 WHERE model_id = (SELECT arg_max(model_id, (saved_at, model_id)) FROM saved_centers)),
 s AS ({sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SELECT * FROM latest")})
 SELECT model_id, TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2) AS DATE) AS day,
-       count(*) AS points, CAST(round(sum(CAST(sq_dist AS DECIMAL(38,16))), 4) AS DOUBLE) AS wssse,
-       CAST(round(avg(CAST(sq_dist AS DECIMAL(38,16))), 6) AS DOUBLE) AS mean_sq_dist
+       count(*) AS points, sum(sq_dist) AS wssse,
+       avg(sq_dist) AS mean_sq_dist
 FROM s GROUP BY ALL
 """

@@ -49,26 +49,27 @@ def numpy_lloyd(x, init, max_iter, tol):
     return c, it
 
 
-def test_grouped_lloyd_matches_numpy(spark):
+@pytest.mark.parametrize("per_pass", [2, 20_000])
+def test_fits_together_match_numpy(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(kmeans, "CENTERS_PER_PASS", per_pass)
     rng = np.random.default_rng(7)
-    a = rng.normal([10, 20], 1.0, size=(200, 2))
-    b = rng.normal([14, 25], 2.0, size=(150, 2))
-    x = np.vstack([a, b])
-    df = pts(spark, [tuple(r) for r in x]).select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("gid"))
-    init = {0: [(10.0, 20.0), (11.0, 21.0)], 1: [(0.0, 0.0), (20.0, 30.0), (12.0, 22.0)]}
-    got, iters = kmeans.lloyd(df, init, 2, max_iter={0: 20, 1: 3}, tol=1e-4)
-    for g, mi in ((0, 20), (1, 3)):
-        want, n = numpy_lloyd(x, init[g], mi, 1e-4)
-        assert np.allclose(np.array(got[g]), want, atol=1e-9)
-        assert iters[g] == n
-
-
-def test_kmeanspp_is_deterministic_and_distinct(spark):
-    df = pts(spark, SQUARES + [(1, 1)] * 3).withColumn("gid", F.lit(0))
-    a = kmeans.kmeanspp_init(df, {0: 3}, 1, ("path", "line_no"), seed=3)
-    b = kmeans.kmeanspp_init(df.repartition(5), {0: 3}, 1, ("path", "line_no"), seed=3)
-    assert a == b and len(set(a[0])) == 3
-    few = kmeans.kmeanspp_init(pts(spark, [(1, 1)] * 4).withColumn("gid", F.lit(0)), {0: 3}, 1, ("path", "line_no"))
+    x = np.vstack([rng.normal([10, 20], 1.0, size=(200, 2)), rng.normal([14, 25], 2.0, size=(150, 2))])
+    start = {0: [(10.0, 20.0), (11.0, 21.0)], 1: [(0.0, 0.0), (20.0, 30.0), (12.0, 22.0)], 2: [(99.0, 99.0)]}
+    limits = {0: 20, 1: 3, 2: 0}
+    centers, iterations, sums = kmeans.fit_together(pts(spark, x), start, limits, 1e-4)
+    for fit, limit in limits.items():
+        want, ran = numpy_lloyd(x, start[fit], limit, 1e-4) if limit else (np.array(start[fit]), 0)
+        assert np.allclose(centers[fit], want, atol=1e-9) and iterations[fit] == ran
+        away = ((x[:, None, :] - want[None]) ** 2).sum(-1)
+        assert sums[fit][:, 3].sum() == pytest.approx(away.min(1).sum())
+        assert sums[fit][:, 0].tolist() == np.bincount(away.argmin(1), minlength=len(want)).tolist()
+
+
+def test_seeding_does_not_depend_on_partitions(spark):
+    df = pts(spark, SQUARES + [(1, 1)] * 3).withColumnRenamed("line_no", "pid")
+    a = kmeans.seed_centers(df, {0: 3, 1: 2}, {0: 3, 1: 4})
+    assert a == kmeans.seed_centers(df.repartition(5), {0: 3, 1: 2}, {0: 3, 1: 4}) and len(set(a[0])) == 3
+    few = kmeans.seed_centers(pts(spark, [(1, 1)] * 4).withColumnRenamed("line_no", "pid"), {0: 3})
     assert few[0] == [(1.0, 1.0)]
 
 
@@ -91,6 +92,7 @@ def test_elbow_laws(spark, sf001):
     assert [r.k for r in rows] == [2, 3, 4, 5]
     for r in rows:
         assert r.n_centers <= r.k and r.wssse <= total + 1e-6
+    assert rows[-1].wssse < rows[0].wssse
 
 
 def test_best_of_restarts_chooses_one(spark, sf001):
@@ -98,6 +100,27 @@ def test_best_of_restarts_chooses_one(spark, sf001):
     assert sum(r.chosen for r in rows) == 1
     best = min(rows, key=lambda r: (r.wssse, r.seed))
     assert best.chosen
+    x = clustering.points.points(clustering.tables.location_lines(spark, sf001)).toPandas()[["lat", "lon"]].to_numpy()
+    for r in rows:
+        centers = np.array([[r.lat0, r.lon0], [r.lat1, r.lon1]])
+        assert r.wssse == pytest.approx(((x[:, None, :] - centers[None]) ** 2).sum(-1).min(1).sum())
+
+
+def test_a_model_for_every_segment(spark, sf001):
+    rows = clustering.cluster_locations_per_segment(spark, sf001).toPandas()
+    found = clustering.points.point_records(clustering.tables.location_lines(spark, sf001)).toPandas()
+    x = found.groupby(found["segment"].fillna("<null>"))
+    for segment, own in rows.groupby(rows["segment"].fillna("<null>")):
+        points = x.get_group(segment)[["latitude", "longitude"]].to_numpy()
+        away = ((points[:, None, :] - own[["lat", "lon"]].to_numpy()[None]) ** 2).sum(-1)
+        assert own["n"].sum() == len(points) and own["wssse"].iloc[0] == pytest.approx(away.min(1).sum(), abs=1e-6)
+    assert len(x) == rows["segment"].fillna("<null>").nunique()
+
+
+def test_cleaned_lines_are_clustered(spark, sf001, workdir):
+    rows = clustering.clean_and_cluster_locations(spark, sf001, f"{workdir}/run").collect()
+    clean = spark.read.text(f"{workdir}/run/clean").count()
+    assert sum(r.n for r in rows) + spark.read.parquet(f"{workdir}/run/quarantine").count() == clean
 
 
 def test_refit_matches_numpy(spark, sf001):

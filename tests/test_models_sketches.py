@@ -102,6 +102,6 @@ def test_scoring_in_batches_equals_one_pass(spark, monkeypatch):
     p = spark.createDataFrame([("a", i, float(i), float(i % 7)) for i in range(40)],
                               "path string, line_no bigint, lat double, lon double")
     whole = sorted(tuple(r) for r in models.score(p, ms).collect())
-    monkeypatch.setattr(models, "MAX_LITERAL_CENTERS", 2)
+    monkeypatch.setattr(models, "CENTERS_PER_PASS", 2)
     batched = sorted(tuple(r) for r in models.score(p, ms).collect())
     assert batched == whole and len(whole) == 80
