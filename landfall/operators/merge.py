@@ -5,7 +5,8 @@ greatest ordering value wins, so merging batches in any order, or one batch
 twice, gives the same table.  Keys absent from a batch are never removed.
 Each merge writes a new version folder and then points ``_CURRENT`` at it;
 readers follow the pointer, so a stopped merge leaves the previous version
-in place.
+in place.  Earlier versions stay, for readers that still use them, until the
+owner of the table removes them.
 
 ``positions`` numbers rows 1..n in a sort order without gathering them in
 one task: a range-partitioned sort, per-partition counts (a handful of rows)

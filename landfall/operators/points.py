@@ -47,10 +47,13 @@ def points(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return kept.select("path", "line_no", "lat", "lon", *extra)
 
 
-def point_records(lines: DataFrame) -> DataFrame:
-    """Point lines with the report fields parsed: report id, report time, status and segment."""
+def point_records(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Point lines with the report fields parsed: report id, report time, status and segment.
+
+    ``extra`` names further columns of ``lines`` to carry along.
+    """
     f = F.col("_f")
-    df = lines.select("path", "line_no", "value", location_fields("value").alias("_f"))
+    df = lines.select("path", "line_no", "value", *extra, location_fields("value").alias("_f"))
     parsed = {
         "report_id": parse_ascii_id(F.get(f, 0)),
         "reported_at": parse_reported_at(F.get(f, 1)),
@@ -59,7 +62,7 @@ def point_records(lines: DataFrame) -> DataFrame:
         "longitude": parse_decimal(F.get(f, LONGITUDE_FIELD)),
         "segment": segment_of(f),
     }
-    return _keep_points(df, ["path", "line_no", "value"], parsed, "latitude", "longitude")
+    return _keep_points(df, ["path", "line_no", "value", *extra], parsed, "latitude", "longitude")
 
 
 def validate(lines: DataFrame, header_test) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.keys import WHITE_SPACE_CLASS, key_text, parse_int64
 from landfall.operators import cleaning, merge, sketches
 from landfall.plans import sql_parts as sql
-from landfall.sources import scratch, tables
+from landfall.sources import scratch, tables, text
 
 
 def parse_record_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,51 +108,48 @@ def _with_key(lines: DataFrame) -> DataFrame:
 def clean_records_with_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every record line with ``kept`` and a rejection ``reason``.
 
-    Kept lines are written unchanged as text to ``<out>/clean`` and rejected
+    Kept lines are written unchanged as text to ``<out>/clean``, and rejected
     lines, with path, line_no and reason, as Parquet to ``<out>/quarantine``.
-    The returned DataFrame reads both back, so kept plus rejected equals lines read.
     """
     out = out or scratch.new_folder(spark, "quarantine-run")
     tagged = cleaning.with_quarantine_reason(tables.record_lines(spark, folder))
-    outcome = F.when(F.col("kept"), F.lit("kept")).otherwise(F.lit("rejected"))
-    tagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(
-        f"{out}/_tagged")
-    staged = spark.read.parquet(f"{out}/_tagged")
-    staged.where(F.col("outcome") == "kept").select("value").write.mode("errorifexists").text(f"{out}/clean")
-    staged.where(F.col("outcome") == "rejected").select("path", "line_no", "value", "reason").write.mode(
-        "errorifexists").parquet(f"{out}/quarantine")
-    return staged.select("path", "line_no", "value", "kept", "reason")
+    text.write_lines(tagged.where("kept"), f"{out}/clean")
+    tagged.where("not kept").select("path", "line_no", "value", "reason").write.parquet(f"{out}/quarantine")
+    return tagged.select("path", "line_no", "value", "kept", "reason")
 
 
 def clean_records_to_table(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Kept record lines with file, position and parsed key, written to a table.
 
-    The table is partitioned by a hash bucket of the source path and written
-    with dynamic partition overwrite, so a rerun over the same files replaces
-    their rows instead of adding copies.
+    A rerun over the same files replaces their rows instead of adding copies.
     """
     table_path = table_path or scratch.new_folder(spark, "clean-records-table")
-    kept = _with_key(tables.record_lines(spark, folder)).where(F.col("record_key").isNotNull())
-    write_clean_table(kept, table_path)
-    return spark.read.parquet(table_path).select("path", "line_no", "record_key", "value")
-
-
-def write_clean_table(kept: DataFrame, table_path: str, buckets: int = 64) -> None:
-    """Replace the rows of the files in ``kept`` in the table at ``table_path``."""
-    spark = kept.sparkSession
-    rows = kept.select("path", "line_no", "record_key", "value").withColumn(
-        "path_bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
-    if scratch.path_exists(spark, table_path):
-        # rows of other files in touched buckets must survive the overwrite
-        existing = spark.read.parquet(table_path)
-        touched = rows.select("path_bucket").distinct()
-        keep_old = existing.join(touched, "path_bucket", "left_semi").join(
-            rows.select("path").distinct(), "path", "left_anti")
-        staged = scratch.new_folder(spark, "clean-table-stage")
-        keep_old.unionByName(rows).write.parquet(staged)
-        rows = spark.read.parquet(staged)
-    (rows.repartition("path_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("path_bucket").parquet(table_path))
+    write_clean_table(tables.record_lines(spark, folder), table_path)
+    return read_clean_table(spark, table_path)
+
+
+CLEAN_TABLE_SCHEMA = "path string, line_no bigint, record_key bigint, value string, run string"
+
+
+def write_clean_table(lines: DataFrame, table_path: str) -> None:
+    """Clean ``lines`` into the table at ``table_path``, in place of what earlier runs kept of the same files.
+
+    A run appends its kept rows, without a shuffle, and then the list of files it
+    read.  That list makes the run count, so a stopped one leaves no trace in
+    the table, and a file that now keeps nothing loses its earlier rows.
+    """
+    run = F.lit(f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S.%fZ}-{uuid.uuid4().hex[:8]}").alias("run")
+    kept = _with_key(lines).where(F.col("record_key").isNotNull())
+    kept.select("path", "line_no", "record_key", "value", run).write.mode("append").parquet(f"{table_path}/rows")
+    lines.select("path").distinct().select("path", run).write.mode("append").parquet(f"{table_path}/files")
+
+
+def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows that the latest run over each file kept."""
+    latest = (spark.read.schema("path string, run string").parquet(f"{table_path}/files")
+              .groupBy("path").agg(F.max("run").alias("run")))
+    rows = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(f"{table_path}/rows")
+    return rows.join(latest, ["path", "run"]).select("path", "line_no", "record_key", "value")
 
 
 def merge_clean_records_by_key(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
@@ -157,33 +157,20 @@ def merge_clean_records_by_key(spark: SparkSession, folder: str, table_path: str
 
     Kept lines carry their file's modification time from the listing (a path
     listed twice counts once); ties go to the greater path, then line_no.
-    The lines are merged into a keyed table, landing day by landing day, the
-    way new folders arrive.
+    Lines of files that are not listed lose to those of listed ones.  The lines
+    are merged into a keyed table in two batches of files; how files are
+    spread over batches does not matter.
     """
     table_path = table_path or scratch.new_folder(spark, "records-by-key")
     listing = tables.broadcast_if_small(tables.landing_files(spark, folder).select("path", "modified_at"))
     kept = _with_key(tables.record_lines(spark, folder)).where(F.col("record_key").isNotNull())
     dated = kept.join(listing, "path", "left").select("record_key", "modified_at", "path", "line_no", "value")
-    merged = None
-    for batch in landing_batches(dated):
-        merged = merge.upsert(spark, batch, table_path, "record_key", ["modified_at", "path", "line_no"], ["value"])
-    if merged is None:
-        merged = dated.limit(0)
+    for batch in range(2):
+        part = dated.where(F.pmod(F.xxhash64("path"), F.lit(2)) == batch)
+        merged = merge.upsert(spark, part, table_path, "record_key", ["modified_at", "path", "line_no"], ["value"])
     return merged.select("record_key", "path", "line_no", "value")
 
 
-def landing_batches(dated: DataFrame, batches: int = 2) -> list[DataFrame]:
-    """Split lines into consecutive batches of landing time (earlier files first)."""
-    bounds = dated.agg(F.min("modified_at").alias("lo"), F.max("modified_at").alias("hi")).first()
-    if bounds.lo is None:
-        return []
-    if bounds.lo == bounds.hi or batches == 1:
-        return [dated]
-    cut = bounds.lo + (bounds.hi - bounds.lo) / batches
-    return [dated.where(F.col("modified_at") <= F.lit(cut)),
-            dated.where((F.col("modified_at") > F.lit(cut)) | F.col("modified_at").isNull())]
-
-
 def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files a text read of each landing area opens, numbered in path order within the area.
 

@@ -17,9 +17,7 @@ DIGITS = f"translate({KEY}, '{DIGITS_FROM}', '{DIGITS_TO}')"
 RECORD_KEY = f"(CASE WHEN regexp_full_match({DIGITS}, '[+-]?[0-9]+') THEN TRY_CAST({DIGITS} AS BIGINT) END)"
 KEEP_INT64 = f"coalesce({RECORD_KEY} IS NOT NULL, false)"
 KEEP_INT32 = f"coalesce(regexp_full_match({DIGITS}, '[+-]?[0-9]+') AND TRY_CAST({DIGITS} AS INTEGER) IS NOT NULL, false)"
-KEEP_UNBOUNDED = (
-    f"coalesce(regexp_full_match({KEY}, '{WHITE_SPACE_CLASS}*[+-]?\\p{{Nd}}+{WHITE_SPACE_CLASS}*'), false)"
-)
+KEEP_UNBOUNDED = f"coalesce(regexp_full_match({DIGITS}, '{WHITE_SPACE_CLASS}*[+-]?[0-9]+{WHITE_SPACE_CLASS}*'), false)"
 
 N_FIELDS = "(length(value) - length(replace(value, ',', '')) + 1)"
 NUMBER_RE = DECIMAL_NUMBER.replace(r"\A", "").replace(r"\z", "")

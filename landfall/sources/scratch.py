@@ -67,3 +67,19 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)]
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the files whose name starts with ``prefix`` from one folder to another; none is replaced."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for name in file_names(spark, source):
+        if name.startswith(prefix) and not files.rename(new_path(source, name), new_path(target, name)):
+            raise FileExistsError(f"{target}/{name} is in the way")

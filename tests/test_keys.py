@@ -110,3 +110,10 @@ def test_rule_changes_by_file_against_token_table(spark):
     b = got["b.txt"]
     assert (b.lines_read, b.kept_int32, b.kept_int64, b.kept_unbounded) == (3, 1, 1, 1)
     assert (b.gained_by_int64, b.gained_by_unbounded, b.example_int64_key) == (0, 0, None)
+
+
+def test_digits_of_newer_scripts_pass_the_wider_rules(spark):
+    """Kawi digits are younger than the character tables of some regular expression engines."""
+    row = spark.createDataFrame([("\U00011f51\U00011f52,a",)], "value string").select(
+        keys.key_rule("int64").alias("a"), keys.key_rule("unbounded").alias("b")).first()
+    assert row.a and row.b

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from landfall.plans import jobs, records
 from landfall.sources import tables
+from tests.conftest import lines_df
 
 
 def test_clean_table_rerun_replaces_rows(spark, sf001, workdir):
@@ -14,18 +17,40 @@ def test_clean_table_rerun_replaces_rows(spark, sf001, workdir):
     assert again.groupBy("path", "line_no").count().where("count > 1").count() == 0
 
 
-def test_incremental_runs_compose(spark, sf01, workdir):
-    listing = tables.landing_files(spark, sf01).where("area = 'records'").orderBy("modified_at").collect()
-    times = sorted({r.modified_at for r in listing})
-    early = times[0] - dt.timedelta(seconds=1)
-    middle = times[len(times) // 2]
-    one = jobs.incremental_clean(spark, sf01, f"{workdir}/one", cutoff=early)
-    # a later run picks up from the cutoff the earlier run recorded; here the
-    # first run is given the middle cutoff's complement by running twice
-    jobs.incremental_clean(spark, sf01, f"{workdir}/two", cutoff=middle)
-    later_only = spark.read.parquet(f"{workdir}/two/data").count()
-    both = jobs.incremental_clean(spark, sf01, f"{workdir}/three", cutoff=early)
-    rerun = jobs.incremental_clean(spark, sf01, f"{workdir}/three")
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, both.collect()))
-    assert rerun.count() == both.count()
-    assert 0 < later_only < both.count()
+def test_clean_table_forgets_files_that_keep_nothing_any_more(spark, workdir):
+    path = f"{workdir}/clean"
+    records.write_clean_table(lines_df(spark, ["1,a", "2,b"], "a").union(lines_df(spark, ["3,c"], "b")), path)
+    records.write_clean_table(lines_df(spark, ["x,a"], "a"), path)
+    assert [tuple(r) for r in records.read_clean_table(spark, path).collect()] == [("b", 0, 3, "3,c")]
+
+
+def test_merge_keeps_lines_of_unlisted_files(spark, sf001, workdir):
+    lines_df(spark, ["1,a", "2,b", "1,c", "x"], "s3a://zone/new.csv").write.parquet(f"{workdir}/record_lines.parquet")
+    spark.read.parquet(f"{sf001}/landing_files.parquet").write.parquet(f"{workdir}/landing_files.parquet")
+    found = records.merge_clean_records_by_key(spark, workdir).collect()
+    assert {r.record_key: r.value for r in found} == {1: "1,c", 2: "2,b"}
+
+
+def test_consecutive_cutoffs_equal_one_run(spark, sf01, workdir):
+    listing = tables.landing_files(spark, sf01).where("area = 'records'").selectExpr(
+        "unix_micros(CAST(modified_at AS TIMESTAMP)) AS at").orderBy("at").collect()
+    middle = dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(microseconds=listing[len(listing) // 2].at)
+    one = jobs.incremental_clean(spark, sf01, f"{workdir}/one")
+    first = jobs.incremental_clean(spark, sf01, f"{workdir}/two", until=middle).count()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")  # the next run may start elsewhere
+    try:
+        both = jobs.incremental_clean(spark, sf01, f"{workdir}/two")
+        assert 0 < first < both.count()
+        assert sorted(map(tuple, both.collect())) == sorted(map(tuple, one.collect()))
+        assert jobs.incremental_clean(spark, sf01, f"{workdir}/two").count() == both.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_stopped_incremental_run_is_repeated_without_duplicates(spark, sf001, workdir):
+    whole = jobs.incremental_clean(spark, sf001, f"{workdir}/whole").count()
+    (spark.read.parquet(f"{workdir}/whole/lines").selectExpr("path", "line_no", "value", "'stopped' AS run")
+     .write.parquet(f"{workdir}/stopped/lines"))
+    assert jobs.incremental_clean(spark, sf001, f"{workdir}/stopped").count() == whole
+    with pytest.raises(ValueError, match="time zone"):
+        jobs.incremental_clean(spark, sf001, f"{workdir}/stopped", cutoff=dt.datetime(2026, 1, 1))
