@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from landfall.functions.fields import LATITUDE_FIELD, LONGITUDE_FIELD, SEGMENT_FIELD, split_fields
-from landfall.functions.numbers import is_decimal_number, parse_decimal
+from landfall.functions.numbers import parse_decimal
 
 STATUSES = ("header", "blank", "short", "bad_number", "out_of_range", "point")
 
@@ -31,15 +31,13 @@ def in_range(lat: Column, lon: Column) -> Column:
 
 
 def with_coordinates(df, value: str = "value", fields: str = "_f"):
-    """Add ``_f`` (split fields), ``lat_text``/``lon_text`` and parsed ``lat``/``lon`` columns."""
+    """Add ``_f`` (split fields), their number ``_nf``, and parsed ``lat`` and ``lon``."""
     f = F.col(fields)
     return (
         df.withColumn(fields, location_fields(value))
         .withColumn("_nf", F.size(f))
-        .withColumn("lat_text", F.get(f, LATITUDE_FIELD))
-        .withColumn("lon_text", F.get(f, LONGITUDE_FIELD))
-        .withColumn("lat", parse_decimal(F.col("lat_text")))
-        .withColumn("lon", parse_decimal(F.col("lon_text")))
+        .withColumn("lat", parse_decimal(F.get(f, LATITUDE_FIELD)))
+        .withColumn("lon", parse_decimal(F.get(f, LONGITUDE_FIELD)))
     )
 
 
@@ -48,15 +46,16 @@ def is_point(lat: Column, lon: Column) -> Column:
     return F.coalesce(lat.isNotNull() & lon.isNotNull() & in_range(lat, lon), F.lit(False))
 
 
-def location_status(value: Column, is_header: Column, n_fields: Column, lat_text: Column,
-                    lon_text: Column, lat: Column, lon: Column) -> Column:
-    """The first status that applies: header, blank, short, bad_number, out_of_range, point."""
-    numbers_ok = is_decimal_number(lat_text) & is_decimal_number(lon_text)
+def location_status(value: Column, is_header: Column, n_fields: Column, lat: Column, lon: Column) -> Column:
+    """The first status that applies: header, blank, short, bad_number, out_of_range, point.
+
+    ``lat`` and ``lon`` are parsed coordinates, null where the field is no number.
+    """
     return (
         F.when(is_header, F.lit("header"))
         .when(value == "", F.lit("blank"))
         .when(n_fields < LONGITUDE_FIELD + 1, F.lit("short"))
-        .when(~numbers_ok, F.lit("bad_number"))
+        .when(lat.isNull() | lon.isNull(), F.lit("bad_number"))
         .when(~F.coalesce(in_range(lat, lon), F.lit(False)), F.lit("out_of_range"))
         .otherwise(F.lit("point"))
     )
@@ -88,3 +87,12 @@ def source_of_path(path: Column | str = "path") -> Column:
     p = _col(path)
     dated = F.regexp_extract(p, r"\A(.*?)/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}(?:/|\z)", 1)
     return F.when(dated != "", dated).otherwise(F.regexp_extract(p, r"\A(.*)/[^/]*\z", 1))
+
+
+QUOTED_FIELD = r'(?s),("[^"]*+(?:"(?!,|\z)[^"]*+)*+"|[^,]*)'
+"""A field and the comma before it; one that starts with a quote runs to the next quote at a field's end."""
+
+
+def quoted_fields(value: Column | str = "value") -> Column:
+    """The fields of a line in which commas inside quotes do not separate; quotes are kept."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(value)), F.lit(QUOTED_FIELD), 1)

@@ -18,6 +18,7 @@ from landfall.functions.locations import (
     location_fields,
     location_status,
     parse_reported_at,
+    quoted_fields,
     segment_of,
     with_coordinates,
 )
@@ -73,10 +74,9 @@ def validate(lines: DataFrame, header_test) -> DataFrame:
     """
     df = with_coordinates(lines)
     status = location_status(
-        F.col("value"), F.coalesce(header_test(F.col("value")), F.lit(False)), F.col("_nf"),
-        F.col("lat_text"), F.col("lon_text"), F.col("lat"), F.col("lon"),
+        F.col("value"), F.coalesce(header_test(F.col("value")), F.lit(False)), F.col("_nf"), F.col("lat"), F.col("lon"),
     )
-    return df.withColumn("status", status).drop("_f", "_nf", "lat_text", "lon_text")
+    return df.withColumn("status", status).drop("_f", "_nf")
 
 
 def exact_header(header: str | None):
@@ -129,6 +129,33 @@ def field_positions(lines: DataFrame, positions=(0, 16, 17)) -> DataFrame:
     return lines.select("path", "line_no", *[F.get(f, p).alias(f"f{p}") for p in positions])
 
 
+def repair(lines: DataFrame) -> DataFrame:
+    """Lines that are no points, with ``repair``, ``latitude`` and ``longitude`` where they can be mended.
+
+    A comma inside a quoted field shifts the fields after it: ``quoted_comma`` lines
+    are points once quotes are respected.  ``swapped`` ones are points with
+    latitude and longitude exchanged as well.  All three columns are null for
+    lines that neither mends.
+    """
+    plain, quoted = location_fields("value"), quoted_fields("value")
+
+    def pair(fields: Column) -> Column:
+        return F.struct(parse_decimal(F.get(fields, 16)).alias("lat"), parse_decimal(F.get(fields, 17)).alias("lon"))
+
+    def mended(read: Column) -> Column:
+        a, b = read["lat"], read["lon"]
+        kinds = ((is_point(a, b), "quoted_comma", a, b), (is_point(b, a), "swapped", b, a))
+        found = F.lit(None).cast("struct<repair:string,latitude:double,longitude:double>")
+        for fits, name, lat, lon in reversed(kinds):
+            found = F.when(fits, F.struct(F.lit(name).alias("repair"), lat.alias("latitude"), lon.alias("longitude"))
+                           ).otherwise(found)
+        return found
+
+    others = lines.select("path", "line_no", "value", F.inline(F.filter(
+        F.array(pair(plain)), lambda read: ~is_point(read["lat"], read["lon"])))).drop("lat", "lon")
+    return others.select("path", "line_no", "value", F.inline(F.transform(F.array(pair(quoted)), mended)))
+
+
 def duplicate_reports(records: DataFrame) -> DataFrame:
     """Report ids on two or more point lines, telling exact resends from revisions."""
     with_id = records.where(F.col("report_id").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_in_vectors
+from landfall.functions.locations import day_of_path
 from landfall.operators import cleaning, headers, kmeans, model_store, models, points
 from landfall.sources import scratch, tables, text
 
@@ -165,6 +166,33 @@ def refit_from_saved_model(spark: SparkSession, folder: str, model_path: str | N
         rows, "model_id string, cluster_idx int, lat double, lon double, n bigint, iterations int, wssse double")
 
 
+def refit_and_promote_model(spark: SparkSession, folder: str, model_path: str | None = None,
+                            test_days: int = 7) -> DataFrame:
+    """Refit the latest saved model on older points and keep the better one on the newest days.
+
+    The refitted model is saved to a new folder, under a new name, only if its
+    total squared distance over the test points is lower.
+    """
+    current = models.latest_model(models.load_models(tables.saved_centers(spark, folder)))
+    pts = kmeans.persist_points(points.points(tables.location_lines(spark, folder)).select(
+        "lat", "lon", day_of_path("path").alias("day")).where("day IS NOT NULL"))
+    newest = F.date_sub(F.lit(pts.agg(F.max("day")).first()[0]).cast("date"), test_days)
+    start = [(a, b) for _, a, b in current.centers]
+    refitted, _, _ = kmeans.fit_together(pts.where(F.col("day") <= newest), {0: start}, current.max_iter, TOL)
+    sums = kmeans.cluster_sums(pts.where(F.col("day") > newest), {0: start, 1: refitted[0]})
+    pts.unpersist()
+    costs = [float(sums[fit][:, 3].sum()) for fit in (0, 1)]
+    better = costs[1] < costs[0]
+    if better:
+        name = f"{current.model_id}-refit"
+        model_store.save_models(spark, {name: refitted[0]}, model_path or scratch.new_folder(spark, "promoted-model"),
+                                current.k, current.max_iter)
+    return spark.createDataFrame(
+        [(name, int(sums[fit][:, 0].sum()), costs[fit], better == bool(fit))
+         for fit, name in enumerate(("current", "refitted"))],
+        "candidate string, points bigint, wssse double, promoted boolean")
+
+
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Two-cluster fit on embedding vectors; every usable vector labelled with its cluster."""
     emb = tables.read_table(spark, folder, "embeddings").select(

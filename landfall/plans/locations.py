@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.keys import parse_ascii_id
+from landfall.functions.locations import location_fields, parse_reported_at
 from landfall.operators import headers, merge, points, sketches
 from landfall.plans import sql_parts as sql
 from landfall.sources import scratch, tables
@@ -111,6 +113,45 @@ def approx_coordinate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.quantiles(pts, {"latitude": "lat", "longitude": "lon"})
 
 
+def repair_location_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Points recovered from lines with a comma inside quotes or swapped coordinates.
+
+    Lines that cannot be mended are written to a quarantine folder.
+    """
+    read = points.repair(tables.location_lines(spark, folder))
+    read.where("repair IS NULL").select("path", "line_no", "value").write.parquet(
+        quarantine or scratch.new_folder(spark, "beyond-repair"))
+    return read.where("repair IS NOT NULL").drop("value")
+
+
+def report_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reports stood in each status at the end of every day, following revisions.
+
+    A report's last version of a day counts from then until the day of its next
+    one.  Adding these changes up per status gives the counts, so no report is
+    repeated for the days between.
+    """
+    f = location_fields("value")
+    versions = tables.location_lines(spark, folder).select(
+        parse_ascii_id(F.get(f, 0)).alias("report_id"), parse_reported_at(F.get(f, 1)).alias("reported_at"),
+        F.substring(F.get(f, 1), 1, 10).try_cast("date").alias("day"), "path", "line_no",
+        F.lower(F.trim(F.get(f, 4))).alias("status")).where(
+        "report_id IS NOT NULL AND reported_at IS NOT NULL AND status IS NOT NULL")
+    last = versions.groupBy("report_id", "day").agg(
+        F.max(F.struct("reported_at", "path", "line_no", "status")).getField("status").alias("status"))
+    until = F.lead("day").over(Window.partitionBy("report_id").orderBy("day"))
+    changes = last.withColumn("until", until).select("status", F.inline(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("change")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("change")))))
+    # From here on there are at most as many rows as days and statuses.
+    daily = changes.where("day IS NOT NULL").groupBy("status", "day").agg(F.sum("change").alias("change"))
+    by_status = Window.partitionBy("status").orderBy("day")
+    end = versions.agg(F.max("day").alias("end"))
+    steps = (daily.withColumn("reports", F.sum("change").over(by_status)).withColumn("next", F.lead("day").over(by_status))
+             .join(F.broadcast(end)).where("reports > 0"))
+    days = F.sequence("day", F.coalesce(F.date_sub("next", 1), "end"))
+    return steps.select(F.explode(days).alias("day"), "status", "reports")
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 FIRST_LINE_OF_INPUT_SQL = """
@@ -188,3 +229,17 @@ SELECT path, line_no, report_id, reported_at, lat AS latitude, lon AS longitude,
 STREAM_VALIDATE_LOCATIONS_SQL = f"""
 SELECT path, line_no, {sql.status("starts_with(lower(value), 'report_id,')")} AS status FROM location_lines
 """
+
+REPORT_STATUS_BY_DAY_SQL = f"""
+WITH v AS (
+  SELECT {sql.ASCII_ID_0} AS report_id, {sql.REPORTED_AT} AS reported_at, path, line_no,
+         lower(trim({sql.field(4)})) AS status
+  FROM location_lines WHERE {sql.N_FIELDS} >= 5),
+u AS (SELECT * FROM v WHERE report_id IS NOT NULL AND reported_at IS NOT NULL),
+days AS (SELECT CAST(unnest(range(min(CAST(reported_at AS DATE)), max(CAST(reported_at AS DATE)) + INTERVAL 1 DAY,
+                                  INTERVAL 1 DAY)) AS DATE) AS day FROM u),
+held AS (
+  SELECT day, report_id, arg_max(status, (reported_at, path, line_no)) AS status
+  FROM days JOIN u ON CAST(reported_at AS DATE) <= day GROUP BY ALL)
+SELECT day, status, count(*) AS reports FROM held GROUP BY ALL
+"""

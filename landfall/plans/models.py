@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.geometry import nearest_center
 from landfall.functions.locations import day_of_path
 from landfall.operators import models, points
 from landfall.plans import sql_parts as sql
@@ -82,6 +83,31 @@ def cluster_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CHANGES = "old_model string, old_cluster int, new_model string, new_cluster int, points bigint"
+
+
+def cluster_changes_between_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid points that change cluster between the two latest saved models, per old and new cluster.
+
+    Clusters of two models are matched by their centers: an old one goes on in the
+    new one whose center is nearest to it.  Only points that end up elsewhere count.
+    """
+    _, loaded, pts = _scored(spark, folder)
+    latest = sorted(loaded, key=lambda m: (m.saved_at, m.model_id.encode()))[-2:]
+    if len(latest) < 2:
+        return spark.createDataFrame([], CHANGES)
+    old, new = latest
+    successor = {idx: min((((a - c) ** 2 + (b - d) ** 2), other) for other, c, d in new.centers)[1]
+                 for idx, a, b in old.centers}
+    moves = pts.select(*[nearest_center(F.col("lat"), F.col("lon"), m.centers)["cluster"].alias(name)
+                         for m, name in ((old, "old_cluster"), (new, "new_cluster"))])
+    counted = moves.groupBy("old_cluster", "new_cluster").agg(F.count("*").alias("points"))
+    stays = F.struct("old_cluster", "new_cluster").isin(
+        [F.struct(F.lit(a).alias("old_cluster"), F.lit(b).alias("new_cluster")) for a, b in successor.items()])
+    return counted.where(~stays).select(F.lit(old.model_id).alias("old_model"), "old_cluster",
+                                        F.lit(new.model_id).alias("new_model"), "new_cluster", "points")
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 _SCORED = sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SELECT * FROM saved_centers")
@@ -141,3 +167,21 @@ SELECT model_id, TRY_CAST(regexp_extract(path, '(^|/)dt=([0-9]{{4}}-[0-9]{{2}}-[
        avg(sq_dist) AS mean_sq_dist
 FROM s GROUP BY ALL
 """
+
+CLUSTER_CHANGES_BETWEEN_MODELS_SQL = f"""
+WITH m AS (SELECT model_id, row_number() OVER (ORDER BY max(saved_at) DESC, model_id DESC) AS age
+           FROM saved_centers GROUP BY model_id),
+o AS (SELECT * FROM saved_centers WHERE model_id = (SELECT model_id FROM m WHERE age = 2)),
+n AS (SELECT * FROM saved_centers WHERE model_id = (SELECT model_id FROM m WHERE age = 1)),
+follows AS (
+  SELECT o.cluster_idx, arg_min(n.cluster_idx, [(o.center[1] - n.center[1]) * (o.center[1] - n.center[1])
+         + (o.center[2] - n.center[2]) * (o.center[2] - n.center[2]), n.cluster_idx]) AS successor
+  FROM o CROSS JOIN n GROUP BY o.cluster_idx),
+p AS (SELECT path, line_no, lat, lon FROM ({sql.POINTS})),
+a AS ({sql.nearest("SELECT * FROM p", "SELECT * FROM o")}),
+b AS ({sql.nearest("SELECT * FROM p", "SELECT * FROM n")})
+SELECT a.model_id AS old_model, a.cluster_idx AS old_cluster, b.model_id AS new_model, b.cluster_idx AS new_cluster,
+       count(*) AS points
+FROM a JOIN b USING (path, line_no) JOIN follows f ON f.cluster_idx = a.cluster_idx
+WHERE b.cluster_idx <> f.successor GROUP BY ALL
+"""

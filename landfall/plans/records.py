@@ -254,6 +254,32 @@ def rejected_lines_by_source_and_day(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def daily_record_amounts(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Records and their amounts per day, currency and status; a line that was sent again counts once.
+
+    Lines with a valid key whose time or amount cannot be read are written to a
+    quarantine folder.
+    """
+    f = F.split("value", ",", -1)
+    time = F.get(f, 1)
+    iso = F.when(time.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"), F.substring(time, 1, 19))
+    slashed = F.when(time.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"), F.concat(
+        F.substring(time, 7, 4), F.lit("-"), F.substring(time, 4, 2), F.lit("-"), F.substring(time, 1, 2),
+        F.lit("T"), F.substring(time, 12, 5), F.lit(":00")))
+    written = F.coalesce(iso, slashed)
+    amount = F.when(F.get(f, 4).rlike(r"\A-?[0-9]{1,15}\.[0-9]{2}\z"), F.get(f, 4).try_cast("decimal(17,2)"))
+    read = _with_key(tables.record_lines(spark, folder)).where("record_key IS NOT NULL").select(
+        "path", "line_no", "value", F.when(written.try_cast("timestamp").isNotNull(), F.substring(written, 1, 10))
+        .try_cast("date").alias("day"), F.upper(F.trim(F.get(f, 5))).alias("currency"),
+        F.lower(F.trim(F.get(f, 3))).alias("status"), amount.alias("amount"))
+    usable = F.col("day").isNotNull() & F.col("amount").isNotNull() & F.col("currency").isNotNull()
+    read.where(~usable).select("path", "line_no", "value").write.parquet(
+        quarantine or scratch.new_folder(spark, "unusable-records"))
+    once = read.where(usable).select("value", "day", "currency", "status", "amount").distinct()
+    return once.groupBy("day", "currency", "status").agg(
+        F.count("*").alias("records"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 PARSE_RECORD_KEYS_SQL = f"""
@@ -412,3 +438,18 @@ SELECT t.source, t.day, t.reason, count(*) AS lines, r.lines_read, round(count(*
 FROM t JOIN r ON t.source IS NOT DISTINCT FROM r.source AND t.day IS NOT DISTINCT FROM r.day
 WHERE t.reason IS NOT NULL GROUP BY t.source, t.day, t.reason, r.lines_read
 """
+
+DAILY_RECORD_AMOUNTS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT value, string_split(value, ',') AS f FROM record_lines
+  WHERE {sql.KEEP_INT64} AND len(string_split(value, ',')) >= 6),
+t AS (
+  SELECT f, CASE WHEN regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?Z')
+                 THEN TRY_CAST(f[2][:19] AS TIMESTAMP)
+                 WHEN regexp_full_match(f[2], '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+                 THEN try_strptime(f[2], '%d/%m/%Y %H:%M') END AS recorded
+  FROM f WHERE regexp_full_match(f[5], '-?[0-9]{{1,15}}[.][0-9]{{2}}'))
+SELECT CAST(recorded AS DATE) AS day, upper(trim(f[6])) AS currency, lower(trim(f[4])) AS status, count(*) AS records,
+       CAST(sum(CAST(f[5] AS DECIMAL(17,2))) AS DECIMAL(38,2)) AS amount
+FROM t WHERE recorded IS NOT NULL GROUP BY ALL
+"""

@@ -187,3 +187,22 @@ def test_saved_model_folder_is_never_replaced(spark, sf001, workdir):
     assert os.listdir(f"{workdir}/model") == []
     rows = clustering.save_and_reload_kmeans_model(spark, sf001, f"{workdir}/fresh").collect()
     assert 1 <= len(rows) <= 2
+
+
+def test_better_model_is_promoted(spark, sf01, workdir):
+    from landfall.operators import models
+
+    rows = {r.candidate: r for r in clustering.refit_and_promote_model(spark, sf01, f"{workdir}/model").collect()}
+    current = models.latest_model(models.load_models(clustering.tables.saved_centers(spark, sf01)))
+    found = clustering.points.points(clustering.tables.location_lines(spark, sf01)).toPandas()
+    day = found["path"].str.extract(r"/dt=([0-9-]{10})/")[0].astype("datetime64[ns]")
+    test = day > day.max() - np.timedelta64(7, "D")
+    x = found[["lat", "lon"]].to_numpy()
+    start = np.array([(a, b) for _, a, b in current.centers])
+    refitted, _ = numpy_lloyd(x[~test & day.notna()], start, current.max_iter, 1e-4)
+    costs = {name: ((x[test][:, None, :] - c[None]) ** 2).sum(-1).min(1).sum()
+             for name, c in (("current", start), ("refitted", refitted))}
+    assert {n: r.wssse for n, r in rows.items()} == pytest.approx(costs)
+    assert all(r.points == test.sum() for r in rows.values())
+    assert rows[min(costs, key=costs.get)].promoted and sum(r.promoted for r in rows.values()) == 1
+    assert spark.read.parquet(f"{workdir}/model").count() == len(start)
