@@ -260,18 +260,20 @@ def daily_record_amounts(spark: SparkSession, folder: str, quarantine: str | Non
     Lines with a valid key whose time or amount cannot be read are written to a
     quarantine folder.
     """
-    f = F.split("value", ",", -1)
+    f = F.col("fields")
     time = F.get(f, 1)
     iso = F.when(time.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"), F.substring(time, 1, 19))
     slashed = F.when(time.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"), F.concat(
         F.substring(time, 7, 4), F.lit("-"), F.substring(time, 4, 2), F.lit("-"), F.substring(time, 1, 2),
         F.lit("T"), F.substring(time, 12, 5), F.lit(":00")))
-    written = F.coalesce(iso, slashed)
     amount = F.when(F.get(f, 4).rlike(r"\A-?[0-9]{1,15}\.[0-9]{2}\z"), F.get(f, 4).try_cast("decimal(17,2)"))
-    read = _with_key(tables.record_lines(spark, folder)).where("record_key IS NOT NULL").select(
-        "path", "line_no", "value", F.when(written.try_cast("timestamp").isNotNull(), F.substring(written, 1, 10))
-        .try_cast("date").alias("day"), F.upper(F.trim(F.get(f, 5))).alias("currency"),
-        F.lower(F.trim(F.get(f, 3))).alias("status"), amount.alias("amount"))
+    parsed = F.struct(F.coalesce(iso, slashed).alias("time"), F.upper(F.trim(F.get(f, 5))).alias("currency"),
+                      F.lower(F.trim(F.get(f, 3))).alias("status"), amount.alias("amount"))
+    lines = cleaning.keep_lines(tables.record_lines(spark, folder), "int64")
+    # Inlined, so that filters on the parsed values do not parse every line again.
+    read = lines.select("path", "line_no", "value", F.split("value", ",", -1).alias("fields")).select(
+        "path", "line_no", "value", F.inline(F.array(parsed))).select(
+        "*", F.when(F.col("time").try_cast("timestamp").isNotNull(), F.substring("time", 1, 10)).try_cast("date").alias("day"))
     usable = F.col("day").isNotNull() & F.col("amount").isNotNull() & F.col("currency").isNotNull()
     read.where(~usable).select("path", "line_no", "value").write.parquet(
         quarantine or scratch.new_folder(spark, "unusable-records"))
