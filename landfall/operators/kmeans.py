@@ -227,20 +227,17 @@ def _hash_uniform(cols: Sequence[str], seed: int, step: int) -> Column:
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
 
-# Group center tables up to this many groups are broadcast to the points.
-MAX_BROADCAST_GROUPS = 1_000_000
+# Parts that the points of a group are dealt over when they meet its centers.
+PARTS = 32
 
 
-def _small(centers: DataFrame) -> DataFrame:
-    """Broadcast a table of group centers after checking its row count.
+def _with_centers(points: DataFrame, centers: DataFrame) -> DataFrame:
+    """``points`` (with ``_gk`` and ``_part``) joined to their group's row of ``centers``.
 
-    A hot group (a third of the points, say) then never lands in one shuffle
-    partition; a larger table is joined by shuffling, and adaptive execution
-    splits skewed groups.
+    The centers are repeated for every part, so a group with a large share of
+    the points is spread over tasks if the tables are too large for a broadcast.
     """
-    from landfall.sources.tables import broadcast_if_small
-
-    return broadcast_if_small(centers, MAX_BROADCAST_GROUPS)
+    return points.join(centers.withColumn("_part", F.explode(F.lit(list(range(PARTS))))), ["_gk", "_part"])
 
 
 def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
@@ -248,9 +245,8 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
                id_cols: Sequence[str] = ("path", "line_no")) -> DataFrame:
     """One k-means fit per value of ``key`` (null is its own group), for any number of groups.
 
-    The centers of all groups form a small table (groups x k rows) joined to
-    the points on the group key; Spark broadcasts it when it is small and
-    splits skewed groups adaptively otherwise.  Seeding is k-means++ (one
+    The centers of all groups form a table (groups x k rows) joined to the
+    points on the group key.  Seeding is k-means++ (one
     pass per center), then Lloyd iterations until every group has moved less
     than ``tol`` or ``max_iter`` is reached; lineage is cut with
     ``checkpoint()`` after every pass.  Returns (key, cluster, lat, lon)
@@ -258,7 +254,8 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
     """
     gk = F.struct(F.col(key).isNull().alias("is_null"), F.coalesce(F.col(key), F.lit("")).alias("v"))
     # ``points`` should be cached by the caller; every pass reads it
-    pts = points.select(*id_cols, key, "lat", "lon", gk.alias("_gk"))
+    part = F.pmod(F.xxhash64(*id_cols), F.lit(PARTS)).cast("int").alias("_part")
+    pts = points.select(*id_cols, key, "lat", "lon", gk.alias("_gk"), part)
     first = pts.groupBy("_gk").agg(
         F.first(key, ignorenulls=False).alias(key),
         F.min_by(F.struct("lat", "lon"), _hash_uniform(id_cols, seed, 0)).alias("c"))
@@ -266,7 +263,7 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
     for step in range(1, k):
         near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
         picks = (
-            pts.join(_small(centers.select("_gk", "centers")), "_gk")
+            _with_centers(pts, centers.select("_gk", "centers"))
             .withColumn("_d2", near["sq_dist"])
             .where(F.col("_d2") > 0)
             .groupBy("_gk")
@@ -283,7 +280,7 @@ def fit_by_key(points: DataFrame, key: str, k: int = DEFAULT_K, max_iter: int =
         live = state.where("active").select("_gk", "centers")
         near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
         sums = (
-            pts.join(_small(live), "_gk")
+            _with_centers(pts, live)
             .withColumn("_c", near["cluster"])
             .groupBy("_gk", "_c")
             .agg((F.sum("lat") / F.count(F.lit(1))).alias("mlat"), (F.sum("lon") / F.count(F.lit(1))).alias("mlon"))
@@ -319,8 +316,9 @@ def summarize_by_key(points: DataFrame, centers: DataFrame, key: str) -> DataFra
     table = arrays.select("_gk", F.transform("cs", lambda c: F.struct(c["lat"].alias("lat"),
                                                                      c["lon"].alias("lon"))).alias("centers"))
     near = nearest_in_array(F.col("lat"), F.col("lon"), F.col("centers"))
+    part = F.pmod(F.xxhash64("lat", "lon", F.monotonically_increasing_id()), F.lit(PARTS)).cast("int").alias("_part")
     stats = (
-        points.select("lat", "lon", gk.alias("_gk")).join(_small(table), "_gk")
+        _with_centers(points.select("lat", "lon", gk.alias("_gk"), part), table)
         .select("_gk", near["cluster"].alias("cluster"), near["sq_dist"].alias("sq_dist"))
         .groupBy("_gk", "cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"))
     )

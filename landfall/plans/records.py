@@ -96,7 +96,7 @@ def count_lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
              F.max("n").cast("int").alias("max_line_chars"))
     )
     listing = tables.landing_files(spark, folder).select("path", F.col("size_bytes").alias("listed_size"))
-    return per_file.join(tables.broadcast_if_small(listing), "path", "left").select(
+    return per_file.join(listing, "path", "left").select(
         "area", "path", "lines", "chars", "max_line_chars", "listed_size"
     )
 
@@ -162,7 +162,7 @@ def merge_clean_records_by_key(spark: SparkSession, folder: str, table_path: str
     spread over batches does not matter.
     """
     table_path = table_path or scratch.new_folder(spark, "records-by-key")
-    listing = tables.broadcast_if_small(tables.landing_files(spark, folder).select("path", "modified_at"))
+    listing = tables.landing_files(spark, folder).select("path", "modified_at")
     kept = _with_key(tables.record_lines(spark, folder)).where(F.col("record_key").isNotNull())
     dated = kept.join(listing, "path", "left").select("record_key", "modified_at", "path", "line_no", "value")
     for batch in range(2):
@@ -179,9 +179,8 @@ def list_input_files(spark: SparkSession, folder: str) -> DataFrame:
     listing = tables.landing_files(spark, folder).where(
         tables.is_readable_name("path") & (F.col("size_bytes") > 0))
     ranked = merge.positions(listing, ["area", "path"], "position")
-    # one row per area, broadcast only while the areas are few
     firsts = ranked.groupBy("area").agg(F.min("position").alias("_first"))
-    return ranked.join(tables.broadcast_if_small(firsts), "area").select(
+    return ranked.join(firsts, "area").select(
         "area", "path", "size_bytes", "modified_at", "codec",
         (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
 

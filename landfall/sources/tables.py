@@ -57,19 +57,3 @@ def is_readable_name(path_col: str = "path"):
     """Text readers skip objects whose name starts with '_' or '.'."""
     name = file_name(path_col)
     return ~(name.startswith("_") | name.startswith("."))
-
-
-# Listings up to this many rows are broadcast to the tasks that join lines to them.
-MAX_BROADCAST_LISTING_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_LISTING_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The row count is checked first, so only a side of known size is
-    broadcast; a larger one is joined by shuffling both sides on the key,
-    where adaptive execution splits skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
