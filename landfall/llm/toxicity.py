@@ -25,6 +25,8 @@ from landfall.llm.training import held_out, sample_per_class
 
 TRAINING_TEXTS = 5_000
 """Texts of each class that training reads, give or take their random number."""
+SAMPLE_FILES = 64
+"""Files that the training texts are dealt over, so that many tasks can share them."""
 THRESHOLD = 0.3
 WINDOW_WORDS, WINDOW_STEP = 6, 5
 TOXIC_WORDS, COMMON_WORDS = 2_000, 8_000
@@ -153,7 +155,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
              .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
     chosen = sample_per_class(marks, "toxic", "id", texts_per_class)  # bounded, so it can be broadcast
     sample = written(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-                     .join(F.broadcast(chosen), "id"), "toxicity-sample")
+                     .join(F.broadcast(chosen), "id").repartition(SAMPLE_FILES), "toxicity-sample")
     if sample.select("toxic").distinct().count() < 2:
         return None
     toxic, ordinary = build_dictionaries(sample)
