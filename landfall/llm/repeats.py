@@ -26,23 +26,19 @@ from landfall.llm.tables import placed, read_corpus, stored, written
 MIN_WORDS = 25
 """Least words of neighbouring repeated units that are removed."""
 UNIT_WORDS = 5
-"""Least words of a unit.  Shorter ones recur by chance and are joined with what follows."""
+"""Least words of a unit.  Shorter ones recur by chance; they go only where they stand between repeated units."""
 
-UNIT_END = re.compile(r"(?:(?<=[.!?])\s|\n)\s*")
+UNIT_END = re.compile(r"(?:(?<=[.!?])[^\w\s]{0,8}\s|\n)\s*")
+"""A line break, or white space after the end of a sentence and closing quotes or brackets."""
 
 
 def text_units(text: str) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each unit of ``text``; offsets count characters.
-
-    A unit is a line or sentence, together with the next ones while it has
-    fewer than ``UNIT_WORDS`` words.  White space alone gives none.
-    """
-    units, words, start = [], [], 0
-    for cut, end in pairwise([0, *(m.end() for m in UNIT_END.finditer(text)), len(text)]):
-        words += text[cut:end].lower().split()
-        if len(words) >= UNIT_WORDS or words and end == len(text):
+    """(start, end, words, digest) of each line or sentence of at least ``UNIT_WORDS`` words; offsets count characters."""
+    units = []
+    for start, end in pairwise([0, *(m.end() for m in UNIT_END.finditer(text)), len(text)]):
+        words = text[start:end].lower().split()
+        if len(words) >= UNIT_WORDS:
             units.append((start, end, len(words), xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))))
-            words, start = [], end
     return units
 
 

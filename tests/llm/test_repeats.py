@@ -47,9 +47,15 @@ def test_empty_table(documents):
     assert repeats.remove_repeats(documents([])).count() == 0
 
 
-def test_units_cover_the_text():
-    text = "One. Two three! " + "word " * 60_000 + "\n\nEnd of 3.14 it?\n"
+def test_short_sentences_before_a_passage_do_not_hide_its_start(documents):
+    rows = [(1, PASSAGE), (2, f"{own_text()} No. Yes. {PASSAGE} So. {own_text()}")]
+    (row,) = repeats.find_repeats(stored(documents(rows))).collect()
+    (span,) = row.removed
+    assert rows[1][1][span.start:span.end].strip() == PASSAGE
+
+
+def test_units_are_sentences_and_lines():
+    text = "(One.) Two three four five six! " + "word " * 60_000 + "\n\nThe end of 3.14 it is?\n"
     units = repeats.text_units(text)
-    assert units[0][0] == 0 and units[-1][1] == len(text)
-    assert all(a[1] == b[0] for a, b in zip(units, units[1:]))
-    assert sum(u[2] for u in units) == len(text.split())
+    assert [u[2] for u in units] == [5, 60_000, 6]
+    assert text[units[0][0]:units[0][1]] == "Two three four five six! " and units[-1][1] == len(text)
