@@ -46,23 +46,30 @@ def fit_centers(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_M
                 tol: float = DEFAULT_TOL, seed: int = DEFAULT_SEED, cols: Sequence[str] = ("lat", "lon")):
     """Fit ``pyspark.ml`` k-means; returns (model, centers sorted ascending).
 
-    Raises on empty input, like the library.
+    Points that :func:`with_features` prepared and the caller persisted are used
+    as they are, so they are cached once.  Raises on empty input, like the library.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
-    feats = points.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])).alias("features"))
-    # a cached input keeps the library from caching a second, unmanaged copy
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = "features" in points.columns
+    feats = points if cached else persist_points(with_features(points, cols).select("features"))
     try:
         model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features",
                        initMode="k-means||", initSteps=2).fit(feats)
     finally:
-        feats.unpersist()
+        if not cached:
+            feats.unpersist()
     centers = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
     return model, centers
 
 
+def with_features(points: DataFrame, cols: Sequence[str] = ("lat", "lon")) -> DataFrame:
+    """``points`` with the vector column that the library fits on."""
+    from pyspark.ml.functions import array_to_vector
+
+    return points.withColumn("features", array_to_vector(F.array(*[F.col(c).cast("double") for c in cols])))
+
+
 def assign(points: DataFrame, centers: Sequence[Sequence[float]], lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``cluster`` (index into ``centers``) and ``sq_dist`` of the nearest center."""
     nearest = nearest_center(F.col(lat), F.col(lon), [(i, c[0], c[1]) for i, c in enumerate(centers)])

@@ -33,6 +33,11 @@ def _compact_points(spark: SparkSession, folder: str) -> DataFrame:
     return _compact(points.points(tables.location_lines(spark, folder)))
 
 
+def _fit_points(lines: DataFrame) -> DataFrame:
+    """(lat, lon, features) of the point lines, cached for a single fit and its report."""
+    return kmeans.persist_points(kmeans.with_features(points.points(lines).select("lat", "lon")))
+
+
 def _finish(result: DataFrame, *cached: DataFrame) -> DataFrame:
     """Write a small result to the checkpoint folder and release the cached points."""
     done = result.checkpoint()
@@ -59,7 +64,7 @@ def cluster_valid_locations(spark: SparkSession, folder: str, out: str | None =
     checked = points.validate(lines, points.exact_header(headers.chosen_header(lines)))
     checked.where(F.col("status") != "point").select("path", "line_no", "value", "status").write.mode(
         "errorifexists").parquet(f"{out}/quarantine")
-    pts = _compact_points(spark, folder)
+    pts = _fit_points(tables.location_lines(spark, folder))
     model, centers = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
     model.write().save(f"{out}/model")
     return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)
@@ -69,7 +74,7 @@ def save_and_reload_kmeans_model(spark: SparkSession, folder: str, path: str | N
     """Fit, save to a new folder, load back and return the loaded centers."""
     from pyspark.ml.clustering import KMeansModel
 
-    pts = _compact_points(spark, folder)
+    pts = _fit_points(tables.location_lines(spark, folder))
     model, fitted = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
     pts.unpersist()
     path = path or scratch.new_folder(spark, "kmeans-model")
@@ -94,7 +99,7 @@ def clean_and_cluster_locations(spark: SparkSession, folder: str, out: str | Non
     tagged = points.validate(kept, points.exact_header(None))
     tagged.where(F.col("status") != "point").select("path", "line_no", "value", "status").write.mode(
         "errorifexists").parquet(f"{out}/quarantine")
-    pts = _compact(points.points(kept))
+    pts = _fit_points(kept)
     model, centers = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
     model.write().save(f"{out}/model")
     return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)
