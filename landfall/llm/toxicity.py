@@ -33,7 +33,9 @@ TOXIC_WORDS, COMMON_WORDS = 2_000, 8_000
 """Most words in the dictionaries."""
 MIN_CONTEXTS = 5
 MIN_RATIO = 20
-"""A word is toxic if it has this many contexts in toxic texts, and this many times its share in ordinary ones."""
+"""Words are toxic from this many contexts in toxic texts on, at this many times their share in ordinary ones."""
+STEM = 5
+"""First letters that words are judged by."""
 LEVEL = 12
 TOP = 3
 
@@ -112,19 +114,27 @@ def word_contexts(sample: DataFrame) -> DataFrame:
 
 
 def build_dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """Dictionary contents for toxic and ordinary text, the most useful words last."""
-    words = written(word_contexts(sample), "word-contexts")
+    """Dictionary contents for toxic and ordinary text, the most useful words last.
+
+    Words are judged together with others that begin alike, since most forms
+    of a word are rare.
+    """
+    words = written(word_contexts(sample).withColumn("stem", F.substring("word", 1, STEM)), "word-contexts")
     all_toxic, all_ordinary = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
     telling = (F.col("toxic") >= MIN_CONTEXTS) & (
         F.col("toxic") / all_toxic > MIN_RATIO * (F.col("ordinary") + 0.5) / all_ordinary)
-    toxic = [r.word for r in words.where(telling).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).collect()]
-    usual = [r.word for r in words.where(~telling).orderBy(F.desc("ordinary"), "word")
-             .limit(COMMON_WORDS + TOXIC_WORDS).collect()]
+    stems = written(words.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+                    .where(telling).select("stem"), "toxic-stems")
+
+    def most(kind: str, join: str, count: int) -> list[str]:
+        chosen = words.join(stems, "stem", join).where(F.col(kind) > 0)
+        return [r.word for r in chosen.orderBy(F.desc(kind), "word").limit(count).collect()]
 
     def text(words: list[str]) -> bytes:
         return "".join(f" {w}" for w in reversed(words)).encode()
 
-    common, own = text(usual[:COMMON_WORDS]) + b" ", text(toxic)
+    usual = most("ordinary", "left_anti", COMMON_WORDS + TOXIC_WORDS)
+    common, own = text(usual[:COMMON_WORDS]) + b" ", text(most("toxic", "left_semi", TOXIC_WORDS))
     return own + common, text(usual[COMMON_WORDS:])[:len(own)] + common
 
 
