@@ -47,8 +47,9 @@ def test_plan_places_every_piece_without_gaps(size, data):
             assert offset == end
             end += length
         assert end <= size
-    total = sum(n * c for n, c in counts.items())
-    assert len(sequences) <= 1.5 * total / size + 1
+    # No two sequences could be one.
+    fills = sorted(sum(length for _, length in places) for places in sequences.values())
+    assert len(fills) < 2 or fills[0] + fills[1] > size
 
 
 def test_many_small_pieces_fill_the_sequences():
