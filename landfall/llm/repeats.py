@@ -4,11 +4,16 @@ Texts are divided into lines and sentences.  Each unit is normalised (case and
 white space) and hashed, and the digests are grouped over the whole corpus.
 The earliest occurrence of a unit stays.  Later ones go where together they
 make a passage of some length, so single stock phrases are left alone.
+
+Short units, such as the lines of a list, recur by chance.  They are hashed
+together with their neighbours and go only where that whole stretch occurred
+before.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -26,33 +31,51 @@ from landfall.llm.tables import placed, read_corpus, stored, written
 MIN_WORDS = 25
 """Least words of neighbouring repeated units that are removed."""
 UNIT_WORDS = 5
-"""Least words of a unit.  Shorter ones recur by chance; they go only where they stand between repeated units."""
+"""Least words of a unit that is compared on its own."""
 
 UNIT_END = re.compile(r"(?:(?<=[.!?])[^\w\s]{0,8}\s|\n)\s*")
 """A line break, or white space after the end of a sentence and closing quotes or brackets."""
 
 
-def text_units(text: str) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each line or sentence of at least ``UNIT_WORDS`` words; offsets count characters."""
-    units = []
-    for start, end in pairwise([0, *(m.end() for m in UNIT_END.finditer(text)), len(text)]):
-        words = text[start:end].lower().split()
-        if len(words) >= UNIT_WORDS:
-            units.append((start, end, len(words), xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))))
-    return units
-
+def text_units(text: str, min_words: int | None = None) -> list[tuple[int, int, int, int, bytes]]:
+    """(start, end, words, at, digest) of each line or sentence of at least ``UNIT_WORDS`` words.
 
-def _units_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    Offsets count characters, and ``at`` the words before the unit.  With
+    ``min_words``, two stretches for every shorter unit follow: the shortest
+    that begin and end with it and have half as many words.  Any passage of
+    ``min_words`` around a short unit holds one of the two.
+    """
+    units, at = [], 0
+    for start, end in pairwise([0, *(m.end() for m in UNIT_END.finditer(text)), len(text)]):
+        if words := text[start:end].lower().split():
+            plain = " ".join(words)
+            count = len(words)
+            units.append((start, end, count, at, xxh3_128_digest(plain.encode("utf-8", "replace"))))
+            at += count
+    long = [unit for unit in units if unit[2] >= UNIT_WORDS]
+    if min_words is None or len(long) == len(units):
+        return long
+    begins, ends = [u[3] for u in units], [u[3] + u[2] for u in units]
+    half = (min_words + 1) // 2
+    short = [i for i, unit in enumerate(units) if unit[2] < UNIT_WORDS]
+    stretches = {(i, bisect_left(ends, begins[i] + half)) for i in short}
+    stretches |= {(bisect_right(begins, ends[i] - half) - 1, i) for i in short}
+    return long + [(units[i][0], units[j][1], ends[j] - begins[i], begins[i],
+                    xxh3_128_digest(b"".join(u[4] for u in units[i:j + 1])))
+                   for i, j in sorted(stretches) if 0 <= i and j < len(units)]
+
+
+def _units_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()),
-                                   ("digest", pa.binary())]))
+                                   ("at", pa.int32()), ("digest", pa.binary())]))
         for batch in batches:
             for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                found = [text_units(t.as_py() or "") for t in rows.column(3)]
+                found = [text_units(t.as_py() or "", min_words) for t in rows.column(3)]
                 offsets = [0]
                 for units in found:
                     offsets.append(offsets[-1] + len(units))
-                columns = list(zip(*(u for units in found for u in units), strict=True)) or [()] * 4
+                columns = list(zip(*(u for units in found for u in units), strict=True)) or [()] * 5
                 structs = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in
                                                       zip(columns, kind.value_type, strict=True)], fields=list(kind.value_type))
                 yield pa.RecordBatch.from_arrays(
@@ -62,7 +85,7 @@ def _units_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = placed(docs, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     cut = texts.mapInArrow(divide, f"file string, row long, id {id_type}, "
-                                   "units array<struct<start:int,end:int,words:int,digest:binary>>")
+                                   "units array<struct<start:int,end:int,words:int,at:int,digest:binary>>")
     return written(cut.withColumn("doc", F.monotonically_increasing_id()), "text-units")
 
 
@@ -77,19 +100,23 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     they are stored; a passage that a document repeats itself counts too.
     Null and empty texts have no passages.
     """
-    table = _units_table(docs, id_col, text_col)
-    units = table.select("doc", "id", F.posexplode("units").alias("at", "unit")).select("doc", "id", "at", "unit.*")
+    table = _units_table(docs, id_col, text_col, min_words)
+    units = table.select("doc", "id", F.inline("units"))
     rank = F.struct(F.col("id").isNull().alias("no_id"), "id", "doc", "at")
     firsts = (units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))
+    # A stretch that overlaps its own first occurrence, as in a line said over and over, is not yet a copy.
     again = (units.join(written(firsts, "repeated-units"), "digest")
-             .where("doc != first.doc or at != first.at")
+             .where("doc != first.doc or at >= first.at + words")
              .select("doc", "at", "start", "end", "words", F.col("first.id").alias("kept_in")))
-    by_place = Window.partitionBy("doc").orderBy("at")
-    passages = (again.withColumn("passage", F.col("at") - F.row_number().over(by_place))
+    by_place = Window.partitionBy("doc").orderBy("at", "words")
+    reached = F.max(F.col("at") + F.col("words")).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (again.withColumn("begins", F.coalesce(F.col("at") > reached, F.lit(True)).cast("int"))
+                .withColumn("passage", F.sum("begins").over(by_place))
                 .groupBy("doc", "passage")
-                .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                     F.min_by("kept_in", "at").alias("kept_in"))
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                     (F.max(F.col("at") + F.col("words")) - F.min("at")).alias("words"),
+                     F.min_by("kept_in", F.struct("at", "words")).alias("kept_in"))
                 .where(F.col("words") >= min_words))
     removed = passages.groupBy("doc").agg(F.sort_array(F.collect_list(
         F.struct("start", "end", "words", "kept_in"))).alias("removed"))

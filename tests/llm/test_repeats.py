@@ -59,3 +59,23 @@ def test_units_are_sentences_and_lines():
     units = repeats.text_units(text)
     assert [u[2] for u in units] == [5, 60_000, 6]
     assert text[units[0][0]:units[0][1]] == "Two three four five six! " and units[-1][1] == len(text)
+
+
+def test_short_lines_between_repeated_ones_stay_unless_they_are_repeated_too(documents):
+    header, footer = (" ".join(sentence() for _ in range(3)) for _ in range(2))
+    lists = ["\n".join(f"{name} {PICK.random()}" for name in ("Ada", "Ben", "Cleo")) for _ in range(2)]
+    page = f"{header}\n{{}}\n{footer}"
+    rows = [(1, page.format(lists[0])), (2, page.format(lists[1])), (3, page.format(lists[0]))]
+    left = {r.id: r.text.strip() for r in repeats.remove_repeats(documents(rows)).collect()}
+    assert left == {2: lists[1], 3: ""}
+
+
+def test_lists_of_known_lines_in_a_new_order_stay(documents):
+    lines = [f"item {i}" for i in range(40)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(PICK.sample(lines, 40)))]
+    assert repeats.find_repeats(stored(documents(rows))).count() == 0
+
+
+def test_a_line_said_over_and_over_keeps_its_first_stretch(documents):
+    (row,) = repeats.remove_repeats(documents([(1, "la\n" * 100)])).collect()
+    assert row.text == "la\n" * 13
