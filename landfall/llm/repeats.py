@@ -33,8 +33,10 @@ MIN_WORDS = 25
 UNIT_WORDS = 5
 """Least words of a unit that is compared on its own."""
 
-UNIT_END = re.compile(r"(?:(?<=[.!?])[^\w\s]{0,8}\s|\n)\s*")
-"""A line break, or white space after the end of a sentence and closing quotes or brackets."""
+UNIT_END = re.compile(r"(?:(?<=[.!?।؟۔])[^\w\s]{0,8}\s|(?<=[。！？])[^\w\s]{0,8}|\n)\s*")
+"""A line break, or the end of a sentence with closing quotes or brackets and, where the script has it, white space."""
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}")
+"""Two letters of a script without spaces between words; they count as a word."""
 
 
 def text_units(text: str, min_words: int | None = None) -> list[tuple[int, int, int, int, bytes]]:
@@ -49,7 +51,7 @@ def text_units(text: str, min_words: int | None = None) -> list[tuple[int, int,
     for start, end in pairwise([0, *(m.end() for m in UNIT_END.finditer(text)), len(text)]):
         if words := text[start:end].lower().split():
             plain = " ".join(words)
-            count = len(words)
+            count = len(words) + (0 if plain.isascii() else len(UNSPACED.findall(plain)))
             units.append((start, end, count, at, xxh3_128_digest(plain.encode("utf-8", "replace"))))
             at += count
     long = [unit for unit in units if unit[2] >= UNIT_WORDS]

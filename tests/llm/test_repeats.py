@@ -76,6 +76,18 @@ def test_lists_of_known_lines_in_a_new_order_stay(documents):
     assert repeats.find_repeats(stored(documents(rows))).count() == 0
 
 
+def test_passages_of_short_lines_are_found(documents):
+    verse = "\n".join(sentence(PICK.randint(1, 4)) for _ in range(20))
+    column = "\n".join(sentence(40).split())
+    unspaced = "".join(chr(PICK.randint(0x4E00, 0x9FFF)) + "。" * (i % 12 == 11) for i in range(120))
+    for passage in (verse, column, unspaced):
+        rows = [(1, f"{own_text()}\n{passage}\n{own_text()}"), (2, f"Mine.\n{passage}\n{own_text()}"), (3, passage)]
+        found = {r.id: r.removed for r in repeats.find_repeats(stored(documents(rows))).collect()}
+        assert set(found) == {2, 3}
+        for doc_id, (span,) in found.items():
+            assert rows[doc_id - 1][1][span.start:span.end].strip() == passage
+
+
 def test_a_line_said_over_and_over_keeps_its_first_stretch(documents):
     (row,) = repeats.remove_repeats(documents([(1, "la\n" * 100)])).collect()
     assert row.text == "la\n" * 13
