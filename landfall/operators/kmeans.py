@@ -38,9 +38,6 @@ DEFAULT_SEED = 42
 # Centers carried by one pass over the points; more are spread over several passes.
 CENTERS_PER_PASS = 20_000
 
-# Points drawn to choose starting centers from, give or take their random number.
-SEED_SAMPLE = 50_000
-
 
 def fit_centers(points: DataFrame, k: int = DEFAULT_K, max_iter: int = DEFAULT_MAX_ITER,
                 tol: float = DEFAULT_TOL, seed: int = DEFAULT_SEED, cols: Sequence[str] = ("lat", "lon")):
@@ -113,35 +110,61 @@ Centers = list[tuple[float, float]]
 
 
 def seed_centers(points: DataFrame, ks: Mapping[int, int], seeds: Mapping[int, int] | None = None,
-                 id_col: str = "pid", sample: int = SEED_SAMPLE) -> dict[int, Centers]:
+                 id_col: str = "pid") -> dict[int, Centers]:
     """k-means++ starting centers for every fit: ``ks[fit]`` centers, fewer if there are fewer distinct points.
 
-    They are chosen from a random sample of about ``sample`` points, drawn by
-    a hash of ``id_col``, so they do not depend on partitioning.  Fits
-    with the same seed share one sequence of centers.
+    Each pass over all points adds a center to every fit, drawn by the squared
+    distance to those before.  Draws hash the 64-bit ``id_col``, so they do not
+    depend on partitioning.  Fits with the same seed share one sequence of centers.
+    """
+    seed_of = {fit: (seeds or {}).get(fit, DEFAULT_SEED) for fit in ks}
+    wanted = {seed: max(k for fit, k in ks.items() if seed_of[fit] == seed) for seed in seed_of.values()}
+    sequences: dict[int, Centers] = {seed: [] for seed in wanted}
+    growing = {seed for seed, k in wanted.items() if k > 0}
+    while growing:
+        drawn = _draw(points, {seed: sequences[seed] for seed in sorted(growing)}, id_col)
+        for seed, center in drawn.items():
+            sequences[seed].append(center)
+        growing = {seed for seed in drawn if len(sequences[seed]) < wanted[seed]}
+    return {fit: sequences[seed_of[fit]][:k] for fit, k in ks.items()}
+
+
+def _draw(points: DataFrame, chosen: Mapping[int, Centers], id_col: str) -> dict[int, tuple[float, float]]:
+    """A point for every seed, by its squared distance to the centers ``chosen`` so far; none if all points are centers.
+
+    Every point waits for a random time that is shorter the farther it is away,
+    and the first one is drawn.  Waits are compared by their logarithm.
     """
-    total = points.count()
-    drawn = F.pmod(F.xxhash64(id_col, F.lit("seed")), F.lit(2**31)) < F.lit(int(2**31 * min(1.0, sample / max(total, 1))))
-    rows = points.where(drawn).select("lat", "lon", id_col).orderBy(id_col, "lat", "lon").toPandas()
-    xy = rows[["lat", "lon"]].to_numpy(float)
-    sequences: dict[int, Centers] = {}
-    for fit, k in sorted(ks.items(), key=lambda item: -item[1]):
-        seed = (seeds or {}).get(fit, DEFAULT_SEED)
-        if seed not in sequences:
-            sequences[seed] = _plus_plus(xy, k, seed)
-    return {fit: sequences[(seeds or {}).get(fit, DEFAULT_SEED)][:k] for fit, k in ks.items()}
-
-
-def _plus_plus(xy: np.ndarray, k: int, seed: int) -> Centers:
-    """Points drawn one after another, each by its squared distance to the ones before."""
-    pick, chosen = np.random.default_rng(seed), []
-    nearest = np.ones(len(xy))
-    while len(chosen) < k and nearest.sum() > 0:
-        at = pick.choice(len(xy), p=nearest / nearest.sum())
-        chosen.append((float(xy[at, 0]), float(xy[at, 1])))
-        away = ((xy - xy[at]) ** 2).sum(axis=1)
-        nearest = away if len(chosen) == 1 else np.minimum(nearest, away)
-    return chosen
+
+    def first(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in rows:
+            ids, lat, lon = (part.column(i).to_numpy() for i in range(3))
+            found = []
+            for seed, centers in chosen.items():
+                away = np.full(len(lat), np.inf if centers else 1.0)
+                for x, y in centers:
+                    np.minimum(away, (lat - x) ** 2 + (lon - y) ** 2, out=away)
+                at = np.flatnonzero(away)
+                if len(at):
+                    wait = np.log(-np.log(_uniform(ids[at], seed, len(centers)))) - np.log(away[at])
+                    best = np.lexsort((lon[at], lat[at], wait))[0]
+                    found.append((seed, wait[best], lat[at[best]], lon[at[best]]))
+            columns = list(zip(*found, strict=True)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()),
+                                              *(pa.array(c, pa.float64()) for c in columns[1:])],
+                                             ["seed", "wait", "lat", "lon"])
+
+    rows = (points.select(id_col, "lat", "lon").mapInArrow(first, "seed long, wait double, lat double, lon double")
+            .groupBy("seed").agg(F.min(F.struct("wait", "lat", "lon")).alias("first")).collect())
+    return {r.seed: (r["first"].lat, r["first"].lon) for r in rows}
+
+
+def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """A number between 0 and 1 (both exclusive) for each 64-bit id, other ones for every seed and step."""
+    mixed = ids.astype(np.int64).view(np.uint64) + np.random.SeedSequence([seed, step]).generate_state(1, np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(12)).astype(float) / 2.0**52 + 2.0**-53
 
 
 def cluster_sums(points: DataFrame, fits: Mapping[int, Sequence[Sequence[float]]]) -> dict[int, np.ndarray]:

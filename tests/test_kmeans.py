@@ -73,6 +73,19 @@ def test_seeding_does_not_depend_on_partitions(spark):
     assert few[0] == [(1.0, 1.0)]
 
 
+def test_rare_points_of_a_large_table_become_centers(spark):
+    rare = "CASE WHEN id % 100000 = 7 THEN 10.0D + id / 100000 ELSE 1.0D END"
+    df = spark.range(600_000).selectExpr("id AS pid", f"{rare} AS lat", "1.0D AS lon")
+    found = kmeans.seed_centers(df, {0: 7, 1: 9, 2: 7}, {2: 5})
+    assert [len(set(found[fit])) for fit in (0, 1, 2)] == [7, 7, 7]
+
+
+def test_centers_are_drawn_by_squared_distance():
+    ids = np.arange(200_000)
+    wait = -np.log(kmeans._uniform(ids, 3, 1)).reshape(-1, 2) / [1, 9]
+    assert (wait[:, 1] < wait[:, 0]).mean() == pytest.approx(0.9, abs=0.005)
+
+
 def test_assign_fitted_clusters_laws(spark, sf001):
     out = clustering.assign_fitted_clusters(spark, sf001).toPandas()
     pts_ = clustering.points.points(clustering.tables.location_lines(spark, sf001)).toPandas()
