@@ -4,8 +4,8 @@ E-mail and IP addresses, card and phone numbers are recognised by their form.
 Identifiers without such a form are found by bootstrapping.  The words just
 before and after the known ones make patterns.  Patterns and the things they
 surround form a graph, which is scored in rounds: a pattern is trusted by the
-share of its places that hold trusted identifiers, and an identifier by the
-patterns around it.  What trusted patterns surround is reported as well.
+share of its places that hold trusted identifiers, and any other word by the
+patterns around it.  Trusted words in trusted patterns are reported as well.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from landfall.llm.bit_filter import filter_for, may_hold
-from landfall.llm.tables import read_corpus, written
+from landfall.llm.tables import placed, read_corpus, stored, written
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND_BY_CONTEXT = "identifier"
@@ -31,7 +31,7 @@ MIN_SEEDS = 3
 """Different known identifiers that a pattern must surround."""
 TRUST = 0.5
 MIN_LENGTH = 5
-"""Least characters of a word with a digit that can be an identifier."""
+"""A word with a digit and so many characters needs only a trusted pattern around it."""
 
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -74,42 +74,19 @@ def spans_by_form(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def words_with_digits(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of words that hold a digit, without the punctuation around them."""
-    end = 0
-    while digit := DIGITS.search(text, end):
-        start, last = digit.start(), end
-        while start > last and not text[start - 1].isspace():
-            start -= 1
-        end = digit.end()
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        word = text[start:end]
-        first = next(i for i, c in enumerate(word) if c.isalnum())
-        stop = next(i for i, c in enumerate(reversed(word)) if c.isalnum())
-        if len(word) - first - stop >= MIN_LENGTH:
-            yield start + first, end - stop
-
-
 def pair_hashes(words: list[str]) -> np.ndarray:
     """A signed hash of each pair of neighbouring words, in lower case."""
     each = np.fromiter((xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
     return ((each[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ each[1:]).view(np.int64)
 
 
+def _name(text: str) -> int:
+    return xxh3_64_intdigest(text.lower().encode("utf-8", "replace")) - 2**63
+
+
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Every span, and every other word with a digit, with hashes of itself and of the word pairs around it."""
-    known = sorted((start, end) for _, start, end in spans)
-    reach, furthest = [], 0  # the furthest end of the spans up to each one
-    for _, end in known:
-        furthest = max(furthest, end)
-        reach.append(furthest)
-    places = [(start, end, True) for start, end in known]
-    for start, end in words_with_digits(text):
-        before = bisect_right(known, (end,)) - 1
-        if before < 0 or reach[before] <= start:
-            places.append((start, end, False))
-    if not places:
+    """Every span as hashes of itself and of the word pairs around it."""
+    if not spans:
         return []
     words = [m.span() for m in WORD.finditer(text)]
     starts = [s for s, _ in words]
@@ -120,99 +97,129 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         return int(pair_hashes([text[a:b].lower() for a, b in words[first:first + 2]])[0])
 
     found = []
-    for start, end, seed in places:
+    for _, start, end in spans:
         first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
-        name = xxh3_64_intdigest(text[start:end].lower().encode("utf-8", "replace"))
-        found.append({"start": start, "end": end, "seed": seed, "name": name - 2**63,
-                      "before": pair(first - 2), "after": pair(last + 1)})
+        found.append({"name": _name(text[start:end]), "before": pair(first - 2), "after": pair(last + 1)})
     return found
 
 
+def slots(text: str, wanted: np.ndarray) -> Iterator[tuple[str, int, int, int, int, bool]]:
+    """(side, pair, name, start, end, code) of the words beside ``wanted`` word pairs that no span by form touches.
+
+    Punctuation around a word is left out; nothing may remain.  ``code`` is
+    whether it has a digit and ``MIN_LENGTH`` characters.
+    """
+    pairs = pair_hashes(text.lower().split()) if text else np.zeros(0, np.int64)
+    hits = np.flatnonzero(may_hold(wanted, pairs))
+    if not len(hits):
+        return
+    words = [m.span() for m in WORD.finditer(text)]
+    taken = np.zeros(len(text) + 1, bool)
+    for _, start, end in spans_by_form(text):
+        taken[start:end] = True
+    for hit in hits.tolist():
+        for side, at in (("before", hit + 2), ("after", hit - 1)):
+            if 0 <= at < len(words) and not taken[slice(*words[at])].any():
+                start, end = words[at]
+                while start < end and not text[start].isalnum():
+                    start += 1
+                while start < end and not text[end - 1].isalnum():
+                    end -= 1
+                word = text[start:end]
+                yield side, int(pairs[hit]), _name(word), start, end, len(word) >= MIN_LENGTH and bool(DIGITS.search(word))
+
+
 def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: doc (a number), id, spans by form, and mentions."""
+    """Per document: file, row, id, spans by form, and mentions."""
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    mention_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_()),
-                                       ("name", pa.int64()), ("before", pa.int64()), ("after", pa.int64())]))
+    mention_type = pa.list_(pa.struct([("name", pa.int64()), ("before", pa.int64()), ("after", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, around = [], []
-            for value in batch.column(1):
+            for value in batch.column(3):
                 text = value.as_py() or ""
                 own = spans_by_form(text)
                 spans.append([{"kind": k, "start": s, "end": e} for k, s, e in own])
                 around.append(mentions(text, own))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, span_type),
-                                              pa.array(around, mention_type)], ["id", "spans", "mentions"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, span_type),
+                                              pa.array(around, mention_type)], ["file", "row", "id", "spans", "mentions"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return written(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        scan, f"id {kind}, spans array<struct<kind:string,start:int,end:int>>, mentions array<struct<start:int,end:int,"
-              "seed:boolean,name:long,before:long,after:long>>").withColumn("doc", F.monotonically_increasing_id()),
-        "personal-data")
+    return written(placed(docs, F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        scan, f"file string, row long, id {kind}, spans array<struct<kind:string,start:int,end:int>>, "
+              "mentions array<struct<name:long,before:long,after:long>>"), "personal-data")
 
 
-def _count_pairs(docs: DataFrame, pairs: DataFrame, text_col: str) -> DataFrame:
-    """How often each of the word ``pairs`` occurs in all texts: pair, places."""
-    wanted = filter_for(pairs)
+def _fill(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+    """The :func:`slots` of all ``patterns`` (side, pair): file, row, side, pair, name, start, end, code."""
+    wanted = filter_for(patterns.select("pair").distinct())
+    kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_()]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for text in batch.column(0):
-                own = pair_hashes((text.as_py() or "").lower().split())
-                found.append(own[may_hold(wanted.value, own)])
-            seen, places = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(places)], ["pair", "places"])
+            found = [(row, *slot) for row, text in enumerate(batch.column(2)) for slot in slots(text.as_py() or "", wanted.value)]
+            owner, *columns = list(zip(*found, strict=True)) or [()] * 7
+            owner = pa.array(owner, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(owner), batch.column(1).take(owner),
+                 *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
+                ["file", "row", "side", "pair", "name", "start", "end", "code"])
 
-    return (docs.select(text_col).mapInArrow(count, "pair long, places long")
-            .groupBy("pair").agg(F.sum("places").alias("places")).join(pairs, "pair", "left_semi"))
+    return written(placed(docs, F.col(text_col).alias("text")).mapInArrow(
+        fill, "file string, row long, side string, pair long, name long, start int, end int, code boolean")
+        .join(patterns, ["side", "pair"], "left_semi"), "pattern-slots")
 
 
-def _trusted_patterns(around: DataFrame, places: DataFrame) -> DataFrame:
-    """The patterns (side, pair) that mostly surround identifiers.
+def _trusted(around: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The patterns (side, pair) that mostly surround identifiers, and the names that mostly stand in such.
 
-    ``around`` has a row for each side of a mention: side, pair, name, seed.
+    ``around`` has a row for each side of a mention or slot: side, pair, name, seed.
     Names known by form are fully trusted throughout.  Each round gives a
-    pattern the trust in what it surrounds, spread over all its places, and
-    other names that of their best pattern.
+    pattern the mean trust in what it surrounds, and other names that of the
+    patterns around them, so words that stand anywhere gain little.
     """
-    links = written(around.join(places, "pair").groupBy("side", "pair", "name", "places")
-                    .agg(F.max("seed").alias("seed"), F.count("*").alias("times")), "pattern-graph")
+    links = written(around.groupBy("side", "pair", "name").agg(F.max("seed").alias("seed"), F.count("*").alias("times")),
+                    "pattern-graph")
     known = written(links.where("seed").select("name").distinct().withColumn("trust", F.lit(1.0)), "known-names")
     unknown = links.join(known, "name", "left_anti")
+    mean = (F.sum(F.col("times") * F.coalesce("trust", F.lit(0.0))) / F.sum("times")).alias("trust")
     trusted = known
-    for last in (False,) * (ROUNDS - 1) + (True,):
-        patterns = written(links.join(trusted, "name").groupBy("side", "pair")
-                           .agg((F.sum(F.col("times") * F.col("trust")) / F.first("places")).alias("trust")),
-                           "pattern-trust")
-        if not last:
-            trusted = known.unionByName(unknown.join(patterns, ["side", "pair"]).groupBy("name")
-                                        .agg(F.max("trust").alias("trust")))
-    return patterns.where(F.col("trust") >= TRUST).select("side", "pair")
+    for _ in range(ROUNDS):
+        patterns = written(links.join(trusted, "name", "left").groupBy("side", "pair").agg(mean), "pattern-trust")
+        names = unknown.join(patterns, ["side", "pair"]).groupBy("name").agg(mean)
+        trusted = known.unionByName(names)
+    return (patterns.where(F.col("trust") >= TRUST).select("side", "pair"),
+            names.where(F.col("trust") >= TRUST).select("name", F.lit(True).alias("trusted")))
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, and ``spans`` of kind, start and end (exclusive) in characters.
 
     Spans by form come first, by kind as in ``KINDS`` and then by start; those
-    found by context follow as ``identifier``.  A null text counts as empty,
-    an empty table gives an empty result, and repeated rows are repeated.
+    found by context follow as ``identifier``, each a single word of any form.
+    A null text counts as empty, an empty table gives an empty result, and
+    repeated rows are repeated.
     """
+    docs = stored(docs)
     table = _scan(docs, id_col, text_col)
-    flat = table.select("doc", F.inline("mentions"))
-    around = flat.select("doc", "start", "end", "seed", "name", F.inline(F.array(
+    seeds = table.select(F.inline("mentions")).select("name", F.inline(F.array(
         F.struct(F.lit("before").alias("side"), F.col("before").alias("pair")),
         F.struct(F.lit("after").alias("side"), F.col("after").alias("pair"))))).where("pair is not null")
-    seeded = written(around.where("seed").select("side", "pair", "name").distinct().groupBy("side", "pair").count()
+    seeded = written(seeds.distinct().groupBy("side", "pair").count()
                      .where(F.col("count") >= MIN_SEEDS).select("side", "pair"), "patterns")
-    places = written(_count_pairs(docs, seeded.select("pair").distinct(), text_col), "pattern-places")
-    patterns = _trusted_patterns(around.join(seeded, ["side", "pair"], "left_semi"), places)
-    discovered = (around.where("not seed").join(patterns, ["side", "pair"], "left_semi")
-                  .groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(
+    filled = _fill(docs, seeded, text_col)
+    columns = ["side", "pair", "name"]
+    patterns, names = _trusted(
+        seeds.join(seeded, ["side", "pair"], "left_semi").select(*columns, F.lit(True).alias("seed"))
+        .unionByName(filled.select(*columns, F.lit(False).alias("seed"))))
+    discovered = (filled.where("start < end").join(patterns, ["side", "pair"], "left_semi")
+                  .join(names, "name", "left").where("code or trusted")
+                  .groupBy("file", "row").agg(F.sort_array(F.collect_set(F.struct(
                       F.lit(FOUND_BY_CONTEXT).alias("kind"), "start", "end"))).alias("more")))
     none = F.array().cast(table.schema["spans"].dataType)
-    return table.join(discovered, "doc", "left").select("id", F.concat("spans", F.coalesce("more", none)).alias("spans"))
+    return table.join(discovered, ["file", "row"], "left").select(
+        "id", F.concat("spans", F.coalesce("more", none)).alias("spans"))
 
 
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,16 @@ def test_context_reveals_identifiers_of_unknown_form(documents):
     assert spans[104] == [("ip", "10.0.0.1"), ("phone", "+1 202 555 0143")]
 
 
+def test_context_reveals_names_without_digits(documents):
+    rows = [(i, f"some text. Reach me under user{i}@mail.example any time") for i in range(30)]
+    rows += [(100, "hello. Reach me under (marlowe_k), any time"), (101, "we met under the old bridge any day")]
+    rows += [(200 + i, f"sent to u{i}@mail.example today") for i in range(3)]
+    rows += [(300 + i, "it was sent to the office") for i in range(30)] + [(400, "Reach me under the bridge")]
+    found = {r.id: [rows_text[s.start:s.end] for s in r.spans if s.kind == "identifier"]
+             for r in private_data.find_private_data(documents(rows)).collect() for rows_text in [dict(rows)[r.id]]}
+    assert {i: words for i, words in found.items() if words} == {100: ["marlowe_k"]}
+
+
 def test_empty_table(documents):
     assert private_data.find_private_data(documents([])).count() == 0
 
