@@ -17,7 +17,9 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,21 +67,22 @@ def word_occurrences(block: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array, np
     return at, code[at], known, np.bincount(code[at], minlength=len(known))
 
 
-def longer_occurrences(at: np.ndarray, code: np.ndarray, phrases: list[str]
-                       ) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray]:
+def longer_occurrences(at: np.ndarray, code: np.ndarray, phrases: pa.Array
+                       ) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
     """Join of sorted occurrences with themselves, one position on: phrases that are a word longer."""
     first = np.flatnonzero(at[1:] == at[:-1] + 1)
-    pairs, new, times = np.unique(code[first].astype(np.int64) * len(phrases) + code[first + 1], return_inverse=True,
-                                  return_counts=True)
-    starts, ends = np.divmod(pairs, max(1, len(phrases)))
-    longer = [f"{phrases[s]} {phrases[e].rpartition(' ')[2]}" for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
-    return at[first], new.astype(np.int32), longer, times
+    used, short = np.unique(code, return_inverse=True)
+    phrases = phrases.take(pa.array(used))
+    last = pa.array([p.rpartition(" ")[2] for p in phrases.to_pylist()], pa.string())
+    new, pairs = pd.factorize(short[first] * len(used) + short[first + 1])
+    starts, ends = np.divmod(pairs, max(1, len(used)))
+    longer = pc.binary_join_element_wise(phrases.take(pa.array(starts)), last.take(pa.array(ends)), " ")
+    return at[first], new, longer, np.bincount(new, minlength=len(pairs))
 
 
-def _row(lang: str | None, at: np.ndarray, code: np.ndarray, phrases: pa.Array | list[str], times: np.ndarray
-         ) -> pa.RecordBatch:
+def _row(lang: str | None, at: np.ndarray, code: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
     lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-             for values in (pa.array(phrases, pa.string()), pa.array(times, pa.int64()))]
+             for values in (phrases, pa.array(times, pa.int64()))]
     return pa.RecordBatch.from_arrays(
         [pa.array([lang], pa.string()), pa.array([at.astype("<i4").tobytes()], pa.binary()),
          pa.array([code.astype("<i4").tobytes()], pa.binary()), *lists], ["lang", "at", "code", "phrases", "times"])
@@ -114,7 +117,7 @@ def occurrences_of_longer(relation: DataFrame, frequent: DataFrame, words: int)
                 lang, at, code, phrases, hashes = (column[number] for column in batch.columns)
                 at, code = (np.frombuffer(part.as_py(), "<i4") for part in (at, code))
                 kept = may_hold(wanted.value, hashes.values.to_numpy())[code]
-                found = longer_occurrences(at[kept], code[kept], phrases.as_py())
+                found = longer_occurrences(at[kept], code[kept], phrases.values)
                 if len(found[0]):
                     yield _row(lang.as_py(), *found)
 
