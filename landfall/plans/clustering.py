@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_in_vectors
 from landfall.functions.locations import day_of_path
-from landfall.operators import cleaning, headers, kmeans, model_store, models, points
+from landfall.operators import cleaning, density, headers, kmeans, model_store, models, points
 from landfall.sources import scratch, tables, text
 
 K = kmeans.DEFAULT_K
@@ -105,6 +105,16 @@ def clean_and_cluster_locations(spark: SparkSession, folder: str, out: str | Non
     return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)
 
 
+def density_cluster_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid point with the dense area it belongs to, null for isolated points: path, line_no, cluster, core.
+
+    Areas are linked from points at most 0.05 degrees apart that have 10 such neighbours.
+    """
+    places = scratch.written(points.points(tables.location_lines(spark, folder)), "location-points")
+    found = density.density_clusters(places.select("lat", "lon"))
+    return places.join(found, ["lat", "lon"]).select("path", "line_no", "cluster", "core")
+
+
 def kmeans_elbow(spark: SparkSession, folder: str, k_values=range(2, 13)) -> DataFrame:
     """WSSSE of a k-means fit for every k in ``k_values``; all fits share each pass over the points."""
     pts = _compact_points(spark, folder)
