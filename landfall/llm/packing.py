@@ -15,6 +15,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from landfall.llm.tables import read_corpus, written
 
@@ -49,6 +51,23 @@ def load_tokenizer(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of texts; those the fast encoder gives up on, with runs of a million spaces, go to the library."""
+
+    def __init__(self, spec: str) -> None:
+        self.spec, self.fast = spec, load_tokenizer(spec)
+
+    @cached_property
+    def thorough(self) -> Tokenizer:
+        return Tokenizer.from_str(self.spec)
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def piece_starts(tokens: int, size: int) -> list[int]:
     """Where to cut a document: every piece is full but the first, which takes the rest."""
     return [0, *range((tokens - 1) % size + 1, tokens, size)]
@@ -68,12 +87,12 @@ def tokenise(docs: DataFrame, vocabulary: str | None = None, size: int = SEQUENC
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = load_tokenizer(spec.value), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
+        encoder, task, seen = Encoder(spec.value), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 owner, piece, start, length, nth, ids = [], [], [], [], [], []
                 for row, text in enumerate(rows.column(1)):
-                    tokens = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), SEPARATOR)
+                    tokens = np.append(encoder.ids(text.as_py() or ""), SEPARATOR)
                     tokens = tokens.astype("<u4")
                     cuts = piece_starts(len(tokens), size)
                     for number, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(tokens)], strict=True)):

@@ -2,17 +2,18 @@
 
 E-mail and IP addresses, card and phone numbers are recognised by their form.
 Identifiers without such a form are found by bootstrapping.  The words just
-before and after the known ones make patterns.  Patterns and the things they
-surround form a graph, which is scored in rounds: a pattern is trusted by the
-share of its places that hold trusted identifiers, and any other word by the
-patterns around it.  Trusted words in trusted patterns are reported as well.
+before and after the known ones make patterns.  A pattern is trusted if most of its
+places in the corpus hold known identifiers, which takes one count per pattern.  Only trusted
+patterns then bring in the other words they surround, and such a word is trusted in turn if it
+mostly stands in them.  The places of newly trusted words suggest further patterns.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ ROUNDS = 3
 MIN_SEEDS = 3
 """Different known identifiers that a pattern must surround."""
 TRUST = 0.5
+"""Share of a pattern's places that hold known identifiers, and of a word's places in trusted patterns."""
 MIN_LENGTH = 5
 """A word with a digit and so many characters needs only a trusted pattern around it."""
 
@@ -40,6 +42,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 WORD = re.compile(r"\S+")
+CORE = re.compile(r"[^\W_](?:\S*[^\W_])?")
+"""A word without the punctuation around it."""
 
 
 def passes_luhn(digits: str) -> bool:
@@ -84,6 +88,11 @@ def _name(text: str) -> int:
     return xxh3_64_intdigest(text.lower().encode("utf-8", "replace")) - 2**63
 
 
+def word_names(words: list[str]) -> np.ndarray:
+    """:func:`_name` of each word without the punctuation around it."""
+    return np.fromiter((_name(core[0]) if (core := CORE.search(w)) else 0 for w in words), np.int64, len(words))
+
+
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Every span as hashes of itself and of the word pairs around it."""
     if not spans:
@@ -168,29 +177,92 @@ def _fill(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
 
     return written(placed(docs, F.col(text_col).alias("text")).mapInArrow(
         fill, "file string, row long, side string, pair long, name long, start int, end int, code boolean")
-        .join(patterns, ["side", "pair"], "left_semi"), "pattern-slots")
+        .join(patterns, ["side", "pair"], "left_semi").where("start < end"), "pattern-slots")
+
+
+def _count(docs: DataFrame, text_col: str, wanted: DataFrame, columns: list[str],
+           keys: Callable[[str, np.ndarray], Iterable[tuple]]) -> DataFrame:
+    """How often each row of ``keys`` (one tuple of ``columns``) comes up in all texts: ``columns`` and ``times``.
+
+    ``keys`` gets a text and a filter for the hashes ``wanted``.  Each task adds up its own texts first.
+    """
+    table = filter_for(wanted)
+    kinds = {"side": "string", "pair": "long", "name": "long", "times": "long"}
+    schema = pa.schema([(c, pa.string() if kinds[c] == "string" else pa.int64()) for c in [*columns, "times"]])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(keys(text.as_py() or "", table.value))
+        yield pa.RecordBatch.from_pylist([dict(zip([*columns, "times"], (*key, n), strict=True)) for key, n in seen.items()],
+                                         schema)
 
+    return (docs.select(F.col(text_col).alias("text")).mapInArrow(count, ", ".join(f"{c} {kinds[c]}" for c in schema.names))
+            .groupBy(*columns).agg(F.sum("times").alias("times")))
 
-def _trusted(around: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The patterns (side, pair) that mostly surround identifiers, and the names that mostly stand in such.
 
-    ``around`` has a row for each side of a mention or slot: side, pair, name, seed.
-    Names known by form are fully trusted throughout.  Each round gives a
-    pattern the mean trust in what it surrounds, and other names that of the
-    patterns around them, so words that stand anywhere gain little.
+def pattern_places(text: str, wanted: np.ndarray) -> Iterator[tuple[str, int]]:
+    """(side, pair) of every place of a pattern that holds something without a known form."""
+    return ((side, pair) for side, pair, *_ in slots(text, wanted))
+
+
+def name_places(text: str, wanted: np.ndarray) -> Iterator[tuple[int]]:
+    """(name) of every occurrence of the words ``wanted``."""
+    names = word_names(text.split())
+    return ((name,) for name in names[may_hold(wanted, names)].tolist())
+
+
+def name_contexts(text: str, wanted: np.ndarray) -> Iterator[tuple[str, int, int]]:
+    """(side, pair, name) of the word pairs around every occurrence of the words ``wanted``."""
+    names = word_names(text.split())
+    at = np.flatnonzero(may_hold(wanted, names))
+    if len(at):
+        pairs = pair_hashes(text.lower().split())
+        for side, step in (("before", -2), ("after", 1)):
+            inside = at[(at + step >= 0) & (at + step < len(pairs))]
+            yield from zip([side] * len(inside), pairs[inside + step].tolist(), names[inside].tolist(), strict=True)
+
+
+def discover(docs: DataFrame, contexts: DataFrame, text_col: str) -> DataFrame | None:
+    """Words that stand where identifiers stand: file, row, start, end; None if no pattern is trusted.
+
+    ``contexts`` (side, pair, name) has a row for each side of a known identifier.
     """
-    links = written(around.groupBy("side", "pair", "name").agg(F.max("seed").alias("seed"), F.count("*").alias("times")),
-                    "pattern-graph")
-    known = written(links.where("seed").select("name").distinct().withColumn("trust", F.lit(1.0)), "known-names")
-    unknown = links.join(known, "name", "left_anti")
-    mean = (F.sum(F.col("times") * F.coalesce("trust", F.lit(0.0))) / F.sum("times")).alias("trust")
-    trusted = known
+    pattern = ["side", "pair"]
+    contexts = written(contexts.groupBy(*pattern, "name").agg(F.count("*").alias("times")).withColumn("by_form", F.lit(True)),
+                       "contexts")
+    filled = tried = found = None
     for _ in range(ROUNDS):
-        patterns = written(links.join(trusted, "name", "left").groupBy("side", "pair").agg(mean), "pattern-trust")
-        names = unknown.join(patterns, ["side", "pair"]).groupBy("name").agg(mean)
-        trusted = known.unionByName(names)
-    return (patterns.where(F.col("trust") >= TRUST).select("side", "pair"),
-            names.where(F.col("trust") >= TRUST).select("name", F.lit(True).alias("trusted")))
+        known = contexts.groupBy(*pattern).agg(
+            F.count_distinct("name").alias("names"), F.sum("times").alias("known"),
+            F.coalesce(F.sum(F.when(F.col("by_form"), F.col("times"))), F.lit(0)).alias("by_form")).where(F.col("names") >= MIN_SEEDS)
+        fresh = written(known if tried is None else known.join(tried, pattern, "left_anti"), "patterns")
+        if fresh.isEmpty():
+            break
+        others = _count(docs, text_col, fresh.select("pair").distinct(), pattern, pattern_places)
+        places = F.col("by_form") + F.coalesce("times", F.lit(0))
+        trusted = written(fresh.join(others, pattern, "left").where(F.col("known") >= TRUST * places).select(*pattern),
+                          "trusted-patterns")
+        if trusted.isEmpty():
+            break
+        tried = trusted if tried is None else tried.unionByName(trusted)
+        slot = _fill(docs, trusted, text_col)
+        filled = slot if filled is None else filled.unionByName(slot)
+
+        # A code needs no more than the pattern; any other word must mostly stand in such patterns.
+        words = written(filled.groupBy("name").agg(
+            F.count_distinct("file", "row", "start").alias("inside"), F.max("code").alias("code")), "pattern-words")
+        total = _count(docs, text_col, words.where("not code").select("name"), ["name"], name_places)
+        names = written(words.join(total, "name", "left").where(F.col("code") | (F.col("inside") >= TRUST * F.col("times")))
+                        .select("name"), "trusted-words")
+        found = filled.join(names, "name", "left_semi").select("file", "row", "start", "end")
+        new = written(names.join(contexts.select("name").distinct(), "name", "left_anti"), "new-words")
+        if new.isEmpty():
+            break
+        around = _count(docs, text_col, new, [*pattern, "name"], name_contexts).join(new, "name", "left_semi")
+        contexts = written(contexts.unionByName(around.withColumn("by_form", F.lit(False))), "contexts")
+    return found
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,23 +275,16 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = stored(docs)
     table = _scan(docs, id_col, text_col)
-    seeds = table.select(F.inline("mentions")).select("name", F.inline(F.array(
+    contexts = table.select(F.inline("mentions")).select("name", F.inline(F.array(
         F.struct(F.lit("before").alias("side"), F.col("before").alias("pair")),
         F.struct(F.lit("after").alias("side"), F.col("after").alias("pair"))))).where("pair is not null")
-    seeded = written(seeds.distinct().groupBy("side", "pair").count()
-                     .where(F.col("count") >= MIN_SEEDS).select("side", "pair"), "patterns")
-    filled = _fill(docs, seeded, text_col)
-    columns = ["side", "pair", "name"]
-    patterns, names = _trusted(
-        seeds.join(seeded, ["side", "pair"], "left_semi").select(*columns, F.lit(True).alias("seed"))
-        .unionByName(filled.select(*columns, F.lit(False).alias("seed"))))
-    discovered = (filled.where("start < end").join(patterns, ["side", "pair"], "left_semi")
-                  .join(names, "name", "left").where("code or trusted")
-                  .groupBy("file", "row").agg(F.sort_array(F.collect_set(F.struct(
-                      F.lit(FOUND_BY_CONTEXT).alias("kind"), "start", "end"))).alias("more")))
+    found = discover(docs, contexts, text_col)
+    if found is None:
+        return table.select("id", "spans")
+    more = found.groupBy("file", "row").agg(F.sort_array(F.collect_set(F.struct(
+        F.lit(FOUND_BY_CONTEXT).alias("kind"), "start", "end"))).alias("more"))
     none = F.array().cast(table.schema["spans"].dataType)
-    return table.join(discovered, ["file", "row"], "left").select(
-        "id", F.concat("spans", F.coalesce("more", none)).alias("spans"))
+    return table.join(more, ["file", "row"], "left").select("id", F.concat("spans", F.coalesce("more", none)).alias("spans"))
 
 
 def document_private_data(spark: SparkSession, folder: str) -> DataFrame:

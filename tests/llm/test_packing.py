@@ -30,6 +30,13 @@ def test_ids_equal_those_of_the_tokenizers_library(encoders, text):
         assert fast.encode(variant, allowed_special="all") == reference.encode(variant, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("run", [" " * 1_000_000, "\n" * 1_000_000, " " * 5_000_000, "\n" * 5_000_000])
+def test_very_long_white_space_is_packed(spark, documents, encoders, run):
+    pieces = packing.tokenise(documents([(1, f"some{run}text")])).orderBy("piece").collect()
+    wanted = np.array([*encoders[1].encode(f"some{run}text", add_special_tokens=False).ids, packing.SEPARATOR], "<u4")
+    assert b"".join(p.ids for p in pieces) == wanted.tobytes()
+
+
 @settings(max_examples=200, deadline=None)
 @given(size=st.integers(1, 40), data=st.data())
 def test_plan_places_every_piece_without_gaps(size, data):

@@ -63,6 +63,18 @@ def test_context_reveals_names_without_digits(documents):
     assert {i: words for i, words in found.items() if words} == {100: ["marlowe_k"]}
 
 
+def test_words_found_by_one_pattern_reveal_another(documents):
+    rows = [(i, f"Reach me under user{i}@mail.example any time") for i in range(30)]
+    rows += [(100 + i, f"Reach me under {name} any time") for i, name in enumerate(("marlowe", "quince", "tansy"))]
+    rows += [(200 + i, f"the handle is {name} over there") for i, name in enumerate(("marlowe", "quince", "tansy", "sorrel"))]
+    rows += [(300 + i, "the house over there is old") for i in range(9)]
+    found = {r.id: [dict(rows)[r.id][s.start:s.end] for s in r.spans if s.kind == "identifier"]
+             for r in private_data.find_private_data(documents(rows)).collect()}
+    names = ["marlowe", "quince", "tansy"]
+    wanted = {100 + i: [n] for i, n in enumerate(names)} | {200 + i: [n] for i, n in enumerate([*names, "sorrel"])}
+    assert {i: words for i, words in found.items() if words} == wanted
+
+
 def test_empty_table(documents):
     assert private_data.find_private_data(documents([])).count() == 0
 
