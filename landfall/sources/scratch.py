@@ -68,6 +68,16 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all; fails if it exists."""
+    hidden = f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+    write_marker(spark, hidden, text)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(new_path(path)) or not files.rename(new_path(hidden), new_path(path)):
+        raise FileExistsError(f"{path} exists already")
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """Text of a small file written by :func:`write_marker`."""
     jvm = spark.sparkContext._jvm
