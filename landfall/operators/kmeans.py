@@ -25,7 +25,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_center, nearest_in_array
@@ -35,6 +35,9 @@ DEFAULT_MAX_ITER = 20
 DEFAULT_TOL = 1e-4
 DEFAULT_SEED = 42
 
+SEEDING_PASSES = 5
+LOCAL_TRIES = 8
+
 # Centers carried by one pass over the points; more are spread over several passes.
 CENTERS_PER_PASS = 20_000
 
@@ -111,52 +114,78 @@ Centers = list[tuple[float, float]]
 
 def seed_centers(points: DataFrame, ks: Mapping[int, int], seeds: Mapping[int, int] | None = None,
                  id_col: str = "pid") -> dict[int, Centers]:
-    """k-means++ starting centers for every fit: ``ks[fit]`` centers, fewer if there are fewer distinct points.
+    """Starting centers for every fit (k-means||): ``ks[fit]`` of them, fewer if there are fewer distinct points.
 
-    Each pass over all points adds a center to every fit, drawn by the squared
-    distance to those before.  Draws hash the 64-bit ``id_col``, so they do not
-    depend on partitioning.  Fits with the same seed share one sequence of centers.
+    A few passes over all points each draw many candidates, by the squared distance to those
+    before.  One more pass counts the points nearest each candidate, and the centers are
+    chosen among the candidates by those weights.  The passes therefore do not grow with k.  Draws hash the
+    64-bit ``id_col``, so they do not depend on partitioning.  Fits with the same seed share their candidates.
     """
     seed_of = {fit: (seeds or {}).get(fit, DEFAULT_SEED) for fit in ks}
     wanted = {seed: max(k for fit, k in ks.items() if seed_of[fit] == seed) for seed in seed_of.values()}
-    sequences: dict[int, Centers] = {seed: [] for seed in wanted}
+    candidates: dict[int, Centers] = {seed: [] for seed in wanted}
     growing = {seed for seed, k in wanted.items() if k > 0}
-    while growing:
-        drawn = _draw(points, {seed: sequences[seed] for seed in sorted(growing)}, id_col)
-        for seed, center in drawn.items():
-            sequences[seed].append(center)
-        growing = {seed for seed in drawn if len(sequences[seed]) < wanted[seed]}
-    return {fit: sequences[seed_of[fit]][:k] for fit, k in ks.items()}
+    for _ in range(SEEDING_PASSES):
+        drawn = _draw(points, {seed: candidates[seed] for seed in sorted(growing)}, wanted, id_col) if growing else {}
+        for seed, centers in drawn.items():
+            candidates[seed] += centers
+        growing = set(drawn)
+    weights = cluster_sums(points, candidates)
+    return {fit: _choose(np.array(candidates[seed_of[fit]]).reshape(-1, 2), weights[seed_of[fit]][:, 0], k, seed_of[fit])
+            for fit, k in ks.items()}
 
 
-def _draw(points: DataFrame, chosen: Mapping[int, Centers], id_col: str) -> dict[int, tuple[float, float]]:
-    """A point for every seed, by its squared distance to the centers ``chosen`` so far; none if all points are centers.
+def _draw(points: DataFrame, chosen: Mapping[int, Centers], wanted: Mapping[int, int], id_col: str) -> dict[int, Centers]:
+    """Up to twice ``wanted`` distinct points for every seed, by their squared distance to those ``chosen`` before.
 
     Every point waits for a random time that is shorter the farther it is away,
-    and the first one is drawn.  Waits are compared by their logarithm.
+    and the first ones are drawn.  Waits are compared by their logarithm.
     """
 
     def first(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
             ids, lat, lon = (part.column(i).to_numpy() for i in range(3))
-            found = []
             for seed, centers in chosen.items():
                 away = np.full(len(lat), np.inf if centers else 1.0)
                 for x, y in centers:
                     np.minimum(away, (lat - x) ** 2 + (lon - y) ** 2, out=away)
                 at = np.flatnonzero(away)
-                if len(at):
-                    wait = np.log(-np.log(_uniform(ids[at], seed, len(centers)))) - np.log(away[at])
-                    best = np.lexsort((lon[at], lat[at], wait))[0]
-                    found.append((seed, wait[best], lat[at[best]], lon[at[best]]))
-            columns = list(zip(*found, strict=True)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()),
-                                              *(pa.array(c, pa.float64()) for c in columns[1:])],
-                                             ["seed", "wait", "lat", "lon"])
-
-    rows = (points.select(id_col, "lat", "lon").mapInArrow(first, "seed long, wait double, lat double, lon double")
-            .groupBy("seed").agg(F.min(F.struct("wait", "lat", "lon")).alias("first")).collect())
-    return {r.seed: (r["first"].lat, r["first"].lon) for r in rows}
+                wait = np.log(-np.log(_uniform(ids[at], seed, len(centers)))) - np.log(away[at])
+                at, wait = at[order := np.argsort(wait, kind="stable")], wait[order]
+                # Of equal points only the first counts.
+                own = np.sort(np.unique(lat[at] + 1j * lon[at], return_index=True)[1])[:2 * wanted[seed]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), seed), pa.int64()), pa.array(wait[own]),
+                                                  pa.array(lat[at[own]]), pa.array(lon[at[own]])], ["seed", "wait", "lat", "lon"])
+
+    waits = (points.select(id_col, "lat", "lon").mapInArrow(first, "seed long, wait double, lat double, lon double")
+             .groupBy("seed", "lat", "lon").agg(F.min("wait").alias("wait")))
+    place = F.row_number().over(Window.partitionBy("seed").orderBy("wait", "lat", "lon"))
+    found: dict[int, Centers] = {}
+    for r in waits.withColumn("place", place).where(F.col("place") <= 2 * max(wanted.values())).orderBy("seed", "place").collect():
+        if r.place <= 2 * wanted[r.seed]:
+            found.setdefault(r.seed, []).append((r.lat, r.lon))
+    return found
+
+
+def _choose(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Centers:
+    """``k`` of the candidates by k-means++ and a few weighted iterations, the best of several tries."""
+    best, least = candidates[:0], np.inf
+    random = np.random.default_rng(seed)
+    for _ in range(LOCAL_TRIES if 0 < k < len(candidates) else 0):
+        away, centers = weights.astype(float), np.zeros((0, 2))
+        while len(centers) < k and away.sum() > 0:
+            centers = np.vstack([centers, candidates[random.choice(len(candidates), p=away / away.sum())]])
+            apart = ((candidates[:, None] - centers[None]) ** 2).sum(axis=2)
+            away = weights * apart.min(axis=1)
+        for _ in range(DEFAULT_MAX_ITER):
+            own = ((candidates[:, None] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+            total = np.bincount(own, weights, len(centers))
+            moved = np.stack([np.bincount(own, weights * c, len(centers)) for c in candidates.T], axis=1)
+            centers = np.where(total[:, None] > 0, moved / np.maximum(total, 1e-300)[:, None], centers)
+        cost = (weights * ((candidates[:, None] - centers[None]) ** 2).sum(axis=2).min(axis=1)).sum()
+        if cost < least:
+            best, least = centers, cost
+    return [(float(a), float(b)) for a, b in (candidates[:k] if len(candidates) <= k else best)]
 
 
 def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:

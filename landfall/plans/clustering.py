@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_in_vectors
 from landfall.functions.locations import day_of_path
-from landfall.operators import cleaning, density, headers, kmeans, model_store, models, points
+from landfall.operators import cleaning, density, kmeans, model_store, models, points
+from landfall.plans.locations import checked_lines
 from landfall.sources import scratch, tables, text
 
 K = kmeans.DEFAULT_K
@@ -59,12 +60,11 @@ def cluster_valid_locations(spark: SparkSession, folder: str, out: str | None =
     Writes ``<out>/quarantine`` (path, line_no, value, status) and the
     ``pyspark.ml`` model to ``<out>/model``; returns centers, sizes and WSSSE.
     """
-    lines = tables.location_lines(spark, folder)
     out = out or scratch.new_folder(spark, "cluster-valid")
-    checked = points.validate(lines, points.exact_header(headers.chosen_header(lines)))
+    checked = checked_lines(spark, folder)
     checked.where(F.col("status") != "point").select("path", "line_no", "value", "status").write.mode(
         "errorifexists").parquet(f"{out}/quarantine")
-    pts = _fit_points(tables.location_lines(spark, folder))
+    pts = kmeans.persist_points(kmeans.with_features(checked.where(F.col("status") == "point").select("lat", "lon")))
     model, centers = kmeans.fit_centers(pts, K, MAX_ITER, TOL, SEED)
     model.write().save(f"{out}/model")
     return _finish(kmeans.summarize(spark, kmeans.assign(pts, centers), centers), pts)

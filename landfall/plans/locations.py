@@ -50,11 +50,17 @@ def validated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return points.validate(lines, points.exact_header(headers.chosen_header(lines)))
 
 
+def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line parsed once and stored: path, line_no, status, lat, lon, and the value of those that are no points."""
+    other = F.when(F.col("status") != "point", F.col("value")).alias("value")
+    return scratch.written(validated_lines(spark, folder).select("path", "line_no", other, "status", "lat", "lon"), "checked-lines")
+
+
 def validate_location_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """One status per location line; non-point lines are written to a quarantine folder."""
-    checked = validated_lines(spark, folder).select("path", "line_no", "value", "status")
+    checked = checked_lines(spark, folder)
     quarantine = quarantine or scratch.new_folder(spark, "location-quarantine")
-    checked.where(F.col("status") != "point").write.mode("errorifexists").partitionBy("status").parquet(quarantine)
+    checked.where(F.col("status") != "point").drop("lat", "lon").write.mode("errorifexists").partitionBy("status").parquet(quarantine)
     return checked.select("path", "line_no", "status")
 
 

@@ -57,9 +57,9 @@ def top_record_keys(spark: SparkSession, folder: str, top: int = 20) -> DataFram
     a per-partition top-k, never a global sort.
     """
     keys = cleaning.valid_keys(tables.record_lines(spark, folder))
-    counts = keys.groupBy("record_key").agg(F.count(F.lit(1)).alias("lines"))
+    counts = scratch.written(keys.groupBy("record_key").agg(F.count(F.lit(1)).alias("lines")), "key-counts")
     leaders = counts.orderBy(F.col("lines").desc(), F.col("record_key")).limit(top)
-    total = keys.count()
+    total = counts.agg(F.sum("lines")).first()[0] or 0
     from pyspark.sql import Window
 
     # at most ``top`` rows reach the window
@@ -112,7 +112,7 @@ def clean_records_with_quarantine(spark: SparkSession, folder: str, out: str | N
     lines, with path, line_no and reason, as Parquet to ``<out>/quarantine``.
     """
     out = out or scratch.new_folder(spark, "quarantine-run")
-    tagged = cleaning.with_quarantine_reason(tables.record_lines(spark, folder))
+    tagged = scratch.written(cleaning.with_quarantine_reason(tables.record_lines(spark, folder)), "tagged-records")
     text.write_lines(tagged.where("kept"), f"{out}/clean")
     tagged.where("not kept").select("path", "line_no", "value", "reason").write.parquet(f"{out}/quarantine")
     return tagged.select("path", "line_no", "value", "kept", "reason")

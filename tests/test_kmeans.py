@@ -219,3 +219,18 @@ def test_better_model_is_promoted(spark, sf01, workdir):
     assert all(r.points == test.sum() for r in rows.values())
     assert rows[min(costs, key=costs.get)].promoted and sum(r.promoted for r in rows.values()) == 1
     assert spark.read.parquet(f"{workdir}/model").count() == len(start)
+
+
+def test_many_centers_take_few_passes(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    groups = random.uniform(-50, 50, (100, 2))
+    rows = np.repeat(groups, random.integers(5, 60, 100), axis=0)
+    rows = rows + random.normal(0, 0.01, rows.shape)
+    df = pts(spark, rows.tolist()).withColumnRenamed("line_no", "pid").persist()
+    passes, draw = [], kmeans._draw
+    monkeypatch.setattr(kmeans, "_draw", lambda *args: passes.append(1) or draw(*args))
+    start = np.array(kmeans.seed_centers(df, {0: 100})[0])
+    away = ((rows[:, None] - start) ** 2).sum(axis=2).min(axis=1).sum()
+    assert len(start) == 100 and len(passes) <= 5
+    # Every group has a center of its own but for a few at most, which is what a local optimum costs.
+    assert away < 0.05 * ((rows - rows.mean(axis=0)) ** 2).sum() / 100
