@@ -27,6 +27,7 @@ TRAINING_TEXTS = 5_000
 """Texts per language that training reads, give or take their random number."""
 UNKNOWN = "und"
 BLOCK_CHARS = 2**20
+PART_CHARS = 2**21
 
 
 @dataclass(frozen=True)
@@ -36,22 +37,28 @@ class LanguageModel:
     log_priors: np.ndarray
 
 
-def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bucket of every n-gram of the texts, and which text each belongs to.
 
     Letters count as lower case.  A space is put before and after each text,
-    and n-grams do not reach into the next one.
+    and n-grams do not reach into the next one.  A very long text comes in several
+    parts, so that its n-grams are never all in memory.
     """
     texts = [f" {t.lower()} " for t in texts]
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    found, owners, run = [], [], np.zeros(len(codes), np.uint64)
-    for n in range(1, NGRAMS + 1):
-        run = run[:len(codes) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1:] + np.uint64(n)
-        inside = owner[:len(run)] == owner[n - 1:]
-        found.append(((run * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(48))[inside])
-        owners.append(owner[:len(run)][inside])
-    return np.concatenate(found).astype(np.int64) % BUCKETS, np.concatenate(owners)
+    joined = "".join(texts)
+    for start in range(0, len(joined), PART_CHARS):
+        part = joined[start:start + PART_CHARS + NGRAMS - 1]
+        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+        owner = (np.repeat(np.arange(len(texts)), [len(t) for t in texts])[start:start + len(part)] if len(texts) > 1
+                 else np.zeros(len(part), np.int64))
+        found, owners, run = [], [], np.zeros(len(codes), np.uint64)
+        for n in range(1, NGRAMS + 1):
+            run = run[:len(codes) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1:] + np.uint64(n)
+            inside = owner[:len(run)] == owner[n - 1:]
+            inside[PART_CHARS:] = False  # those begin in the next part
+            found.append(((run * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(48))[inside])
+            owners.append(owner[:len(run)][inside])
+        yield np.concatenate(found).astype(np.int64) % BUCKETS, np.concatenate(owners)
 
 
 def blocks(texts: list[str]) -> Iterator[list[str]]:
@@ -82,7 +89,8 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = TRAINING
             for lang, group in frame.groupby("lang"):
                 total = np.zeros(BUCKETS, np.int64)
                 for block in blocks(group["text"].tolist()):
-                    total += np.bincount(ngram_buckets(block)[0], minlength=BUCKETS)
+                    for buckets, _ in ngram_buckets(block):
+                        total += np.bincount(buckets, minlength=BUCKETS)
                 at = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int32()),
                                                   pa.array(total[at])], ["lang", "bucket", "seen"])
@@ -102,8 +110,8 @@ def score_texts(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.
     """Number of the likeliest language of each text, and its probability among all of them."""
     sums = []
     for block in blocks(texts):
-        buckets, owner = ngram_buckets(block)
-        sums.append(np.stack([np.bincount(owner, column[buckets], len(block)) for column in model.log_probs.T], axis=1))
+        sums.append(sum(np.stack([np.bincount(owner, column[buckets], len(block)) for column in model.log_probs.T], axis=1)
+                        for buckets, owner in ngram_buckets(block)))
     total = np.concatenate(sums) + model.log_priors
     odds = np.exp(total - total.max(axis=1, keepdims=True))
     return total.argmax(axis=1), odds.max(axis=1) / odds.sum(axis=1)

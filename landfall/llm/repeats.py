@@ -3,7 +3,8 @@
 Texts are divided into lines and sentences.  Each unit is normalised (case and
 white space) and hashed, and the digests are grouped over the whole corpus.
 The earliest occurrence of a unit stays.  Later ones go where together they
-make a passage of some length, so single stock phrases are left alone.
+make a passage of some length that an earlier document has, so stock phrases are left alone, also
+several in a row.
 
 Short units, such as the lines of a list, recur by chance.  They are hashed
 together with their neighbours and go only where that whole stretch occurred
@@ -20,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
@@ -91,6 +92,17 @@ def _units_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
     return written(cut.withColumn("doc", F.monotonically_increasing_id()), "text-units")
 
 
+def _joined(parts: DataFrame, apart: Column, *keys: str) -> DataFrame:
+    """Parts of each ``doc`` put together where none begins ``apart`` from what the ones before ``reached``, by ``keys``."""
+    by_place = Window.partitionBy("doc").orderBy("at", "words")
+    reached = F.max(F.col("at") + F.col("words")).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (parts.withColumn("reached", reached).withColumn("begins", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("begins").over(by_place)).groupBy("doc", "run", *keys)
+            .agg(F.min("at").alias("at"), F.min("start").alias("start"), F.max("end").alias("end"),
+                 (F.max(F.col("at") + F.col("words")) - F.min("at")).alias("words"),
+                 F.min_by("kept_in", F.struct("at", "words")).alias("kept_in")))
+
+
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  min_words: int = MIN_WORDS) -> DataFrame:
     """Documents with repeated passages: file, row, id, ``removed``.
@@ -110,16 +122,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # A stretch that overlaps its own first occurrence, as in a line said over and over, is not yet a copy.
     again = (units.join(written(firsts, "repeated-units"), "digest")
              .where("doc != first.doc or at >= first.at + words")
-             .select("doc", "at", "start", "end", "words", F.col("first.id").alias("kept_in")))
-    by_place = Window.partitionBy("doc").orderBy("at", "words")
-    reached = F.max(F.col("at") + F.col("words")).over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (again.withColumn("begins", F.coalesce(F.col("at") > reached, F.lit(True)).cast("int"))
-                .withColumn("passage", F.sum("begins").over(by_place))
-                .groupBy("doc", "passage")
-                .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                     (F.max(F.col("at") + F.col("words")) - F.min("at")).alias("words"),
-                     F.min_by("kept_in", F.struct("at", "words")).alias("kept_in"))
-                .where(F.col("words") >= min_words))
+             .select("doc", "at", "start", "end", "words", F.col("first.id").alias("kept_in"), F.col("first.doc").alias("source"),
+                     (F.col("at") - F.col("first.at")).alias("shift")))
+    # Units that stand as far apart as in the document that had them first span one passage, with all
+    # that lies between if it was repeated too.  Units that merely follow each other do not.
+    spans = _joined(again, F.col("at") > F.col("reached"), "source", "shift")
+    passages = _joined(spans, F.col("at") >= F.col("reached")).where(F.col("words") >= min_words)
     removed = passages.groupBy("doc").agg(F.sort_array(F.collect_list(
         F.struct("start", "end", "words", "kept_in"))).alias("removed"))
     return table.select("doc", "file", "row", "id").join(removed, "doc").drop("doc")

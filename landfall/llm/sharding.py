@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.tables import read_corpus
@@ -54,6 +54,12 @@ def fill_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[str]:
     return owner
 
 
+def _hash(rows: DataFrame, key: str) -> Column:
+    """Of the key, or of all columns where it is null."""
+    every = [F.col(c).cast("string") for c in rows.columns if c.lower() not in ("slot", "shard")]
+    return F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).cast("string"))).otherwise(F.xxhash64(*every))
+
+
 def assign_shards(rows: DataFrame, shards: Sequence[str], key: str = "doc_id",
                   size: int = TABLE_SIZE) -> DataFrame:
     """``rows`` with the columns ``slot`` and ``shard``; no row is dropped or shuffled.
@@ -65,8 +71,7 @@ def assign_shards(rows: DataFrame, shards: Sequence[str], key: str = "doc_id",
     """
     spark = rows.sparkSession
     table = spark.createDataFrame(list(enumerate(fill_table(shards, size))), "slot int, shard string")
-    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).cast("string"))).otherwise(
-        F.xxhash64(*[F.col(c).cast("string") for c in rows.columns]))
+    hashed = _hash(rows, key)
     placed = rows.withColumn("slot", F.pmod(hashed, F.lit(size)).cast("int")).drop("shard")
     kept = [c for c in placed.columns if c.lower() != "slot"]
     return placed.join(F.broadcast(table), "slot").select(*kept, "slot", "shard")
@@ -80,7 +85,7 @@ def write_shards(rows: DataFrame, path: str, shards: Sequence[str], key: str = "
     to write a whole shard when ``files_per_shard`` is raised.
     """
     placed = assign_shards(rows, shards, key)
-    part = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("file")), F.lit(files_per_shard))
+    part = F.pmod(F.xxhash64(_hash(rows, key), F.lit("file")), F.lit(files_per_shard))
     (placed.drop("slot").repartition(len(shards) * files_per_shard, "shard", part)
      .write.partitionBy("shard").parquet(path))
 

@@ -37,6 +37,61 @@ def test_single_stock_phrases_stay(documents):
     assert repeats.find_repeats(stored(documents(rows))).count() == 0
 
 
+def test_stock_phrases_from_different_documents_stay(documents):
+    stock = [sentence() for _ in range(5)]
+    rows = [(i, f"{own_text()}\n{phrase}\n{own_text()}") for i, phrase in enumerate(stock)]
+    rows.append((9, f"{own_text()}\n{' '.join(stock)}\n{own_text()}"))
+    assert repeats.find_repeats(stored(documents(rows))).count() == 0
+
+
+def test_a_stock_phrase_inside_a_passage_goes_with_it(documents):
+    stock, before, after = sentence(), *(" ".join(sentence() for _ in range(2)) for _ in range(2))
+    rows = [(1, f"{own_text()}\n{stock}"), (2, f"{own_text()} {before} {stock} {after}"), (3, f"{before} {stock} {after} {own_text()}")]
+    (row,) = repeats.find_repeats(stored(documents(rows))).collect()
+    (span,) = row.removed
+    assert (row.id, span.kept_in, rows[2][1][span.start:span.end].strip()) == (3, 2, f"{before} {stock} {after}")
+
+
+def test_random_texts_lose_only_passages_that_stand_before(documents):
+    known = [sentence(PICK.randint(5, 12)) for _ in range(40)]
+    texts = []
+    for _ in range(60):
+        parts = []
+        for _ in range(PICK.randint(1, 4)):
+            if texts and PICK.random() < 0.5:
+                source = PICK.choice(texts)
+                first = PICK.randrange(len(source))
+                parts += source[first:first + PICK.randint(2, 9)]
+            else:
+                parts += [PICK.choice(known) if PICK.random() < 0.3 else sentence(7) for _ in range(PICK.randint(1, 5))]
+        texts.append(parts)
+    rows = [(i, " ".join(parts)) for i, parts in enumerate(texts)]
+    found = {r.id: r.removed for r in repeats.find_repeats(stored(documents(rows))).collect()}
+    assert len(found) > 10
+    for doc_id, removed in found.items():
+        for span in removed:
+            gone = rows[doc_id][1][span.start:span.end].strip()
+            sentences = [s.strip() + "." for s in gone.split(".") if s.strip()]
+            assert span.words >= repeats.MIN_WORDS
+            earlier = " ".join(text for _, text in rows[:doc_id]) + rows[doc_id][1][:span.start]
+            assert all(s in earlier for s in sentences)
+            assert any(a + " " + b in earlier for a, b in zip(sentences, sentences[1:]))
+    # Every long stretch of sentences that no other document has, copied from one before, is gone.
+    first_in = {}
+    for i, parts in enumerate(texts):
+        for part in parts:
+            first_in.setdefault(part, i)
+    for i, parts in enumerate(texts):
+        left = rows[i][1]
+        for span in reversed(found.get(i, [])):
+            left = left[:span.start] + left[span.end:]
+        for at in range(len(parts) - 5):
+            stretch = parts[at:at + 6]
+            sources = {first_in[p] for p in stretch}
+            if len(sources) == 1 and sources != {i} and " ".join(stretch) in rows[sources.copy().pop()][1]:
+                assert " ".join(stretch) not in left
+
+
 def test_repeated_rows_null_ids_and_repeats_within_a_text(documents):
     docs = documents([(1, PASSAGE), (1, PASSAGE), (None, PASSAGE), (2, f"{own_text()}\n" * 2)])
     found = sorted((str(r.id), r.text.strip() == "") for r in repeats.remove_repeats(docs).collect())
