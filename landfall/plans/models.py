@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_center
 from landfall.functions.locations import day_of_path
-from landfall.operators import models, points
+from landfall.operators import hulls, models, points
 from landfall.plans import sql_parts as sql
 from landfall.sources import scratch, tables
 
@@ -108,6 +108,17 @@ def cluster_changes_between_models(spark: SparkSession, folder: str) -> DataFram
                                         F.lit(new.model_id).alias("new_model"), "new_cluster", "points")
 
 
+def outline_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The area of each cluster of the latest saved model, as a polygon around its valid points: one row per corner.
+
+    Points at exactly 0,0 have no position and are left out.
+    """
+    latest = models.latest_model(models.load_models(tables.saved_centers(spark, folder)))
+    places = points.points(tables.location_lines(spark, folder)).where("lat != 0 or lon != 0").select("lat", "lon")
+    own = nearest_center(F.col("lat"), F.col("lon"), latest.centers)["cluster"].cast("int")
+    return hulls.outlines(places.withColumn("cluster_idx", own), "cluster_idx")
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 _SCORED = sql.nearest(f"SELECT path, line_no, lat, lon FROM ({sql.POINTS})", "SELECT * FROM saved_centers")
