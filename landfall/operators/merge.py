@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from landfall.sources import scratch
 
 VERSIONS = "_versions"
-PARTS = 256
-"""Parts of a new table; a batch with few keys rewrites few of them."""
 
 
 def current_version(spark: SparkSession, table_path: str) -> tuple[int, dict]:
@@ -55,18 +53,19 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def upsert(spark: SparkSession, batch: DataFrame, table_path: str, key: str, order: Sequence[str],
-           payload: Sequence[str], parts: int = PARTS) -> DataFrame:
+           payload: Sequence[str], parts: int | None = None) -> DataFrame:
     """Merge ``batch`` into the table at ``table_path``; returns the merged table.
 
     Per ``key``, the row with the greatest (``order``...) wins.  The winner is
     a max over a struct, a partial + final aggregation, so a key on a large
     share of the rows is reduced in every map task before the shuffle.
-    ``parts`` counts for the first merge only.  A merge that another one has overtaken fails and
+    ``parts`` counts for the first merge only and is by default the session's number of shuffle
+    partitions, which is set to suit the data.  A merge that another one has overtaken fails and
     can be repeated.
     """
     cols = [key, *order, *[c for c in payload if c not in order]]
     number, version = current_version(spark, table_path)
-    parts = version.get("parts", parts)
+    parts = version.get("parts") or parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def winners(rows: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(F.max(F.struct(*cols[1:])).alias("_m")).select(key, "_m.*")
