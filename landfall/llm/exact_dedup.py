@@ -27,6 +27,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Groups of tasks whose copies of a text are merged before all others.
+TASK_GROUPS = 512
+
 DOCUMENT_COPIES_SQL = r"""
 SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = min(doc_id) OVER same AS kept, sha256(text) AS text_sha256
@@ -68,6 +71,19 @@ def remember_digests(arrivals: DataFrame, groups_path: str, checkpoint: str) ->
                 spark.conf.set(name, value)
 
 
+def different_texts(texts: DataFrame) -> DataFrame:
+    """How many different ``texts`` each digest stands for, by comparing them whole.
+
+    Every task sends on one copy of a text.  For a text found all over the corpus those are
+    still as many as there are tasks, so groups of tasks are merged first and the groups afterwards.
+    """
+    by_group = (texts.withColumn("tasks", F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS)))
+                .groupBy("digest", "text", "tasks").count())
+    # The sum keeps the optimizer from merging both steps into one.
+    return (by_group.groupBy("digest", "text").agg(F.sum("count").alias("copies")).where("copies > 0")
+            .groupBy("digest").agg(F.count("*").alias("texts")))
+
+
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document: file, row, id, digest, keep_id, group_size, kept.
@@ -97,8 +113,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     hits = found.where("copies > 1").select("file", "row", "id", "digest")
     texts = placed(docs, F.col(text_col).alias("text")).join(hits, ["file", "row"]).withColumn(
         "text", normalise_spaces(F.col("text")))
-    clashing = written(texts.groupBy("digest", "text").count().groupBy("digest").agg(F.count("*").alias("texts"))
-                       .where("texts > 1").select("digest"), "digest-clashes")
+    clashing = written(different_texts(texts).where("texts > 1").select("digest"), "digest-clashes")
     if not clashing.isEmpty():  # different texts behind one digest: group those by the texts themselves
         apart = texts.join(clashing, "digest", "left_semi")
         by_text = apart.groupBy("digest", "text").agg(first_row(), F.count("*").alias("copies"))

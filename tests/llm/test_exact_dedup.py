@@ -34,6 +34,15 @@ def test_different_texts_behind_one_digest_are_told_apart(documents):
     assert {r.id for r in found if r.kept} == {1, 2, 4, 6}
 
 
+def test_copies_of_a_common_text_meet_in_two_steps(spark):
+    """One text is in every partition: no task of the last step gets a copy from each of them."""
+    texts = spark.range(6000, numPartitions=600).select(
+        F.lit("d").alias("digest"), F.when(F.col("id") == 77, "other").otherwise("common").alias("text"))
+    counted = exact_dedup.different_texts(texts)
+    assert [tuple(r) for r in counted.collect()] == [("d", 2)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 3
+
+
 def test_repeated_rows_and_null_ids_leave_one_row_of_each_text(documents):
     docs = documents([(3, "a"), (3, "a"), (None, "a"), (None, "b"), (None, "b"), (4, "c")])
     kept = exact_dedup.drop_copies(docs)
