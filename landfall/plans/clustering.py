@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.geometry import nearest_in_vectors
 from landfall.functions.locations import day_of_path
-from landfall.operators import cleaning, density, kmeans, model_store, models, points
+from landfall.operators import cleaning, density, kmeans, merge, model_store, models, point_summaries, points
 from landfall.plans.locations import checked_lines
 from landfall.sources import scratch, tables, text
 
@@ -208,6 +208,19 @@ def refit_and_promote_model(spark: SparkSession, folder: str, model_path: str |
         "candidate string, points bigint, wssse double, promoted boolean")
 
 
+def rolling_location_clusters(spark: SparkSession, folder: str, summaries_path: str | None = None,
+                              window_days: int = 28) -> DataFrame:
+    """Where the two main clusters lay on every landing day, over the ``window_days`` days that end with it.
+
+    ``summaries_path`` keeps a small summary of each day's points.  A later run over a folder that holds all lines of
+    new or changed days reads only those and answers for all days.
+    """
+    summaries_path = summaries_path or scratch.new_folder(spark, "point-summaries")
+    lines = tables.location_lines(spark, folder).withColumn("day", day_of_path("path")).where("day IS NOT NULL")
+    point_summaries.store_days(spark, lines.select("day"), points.points(lines, ("day",)), summaries_path)
+    return point_summaries.rolling_clusters(merge.read_table(spark, summaries_path), window_days, K)
+
+
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Two-cluster fit on embedding vectors; every usable vector labelled with its cluster."""
     emb = tables.read_table(spark, folder, "embeddings").select(

@@ -78,6 +78,17 @@ def approx_distinct_record_keys(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct(keys, "record_key", rsd=0.01)
 
 
+def distinct_keys_for_day_ranges(spark: SparkSession, folder: str, sketches_path: str | None = None) -> DataFrame:
+    """How many different valid keys arrived between any two landing days, from stored sketches of the files.
+
+    ``sketches_path`` keeps the sketches.  A later run over a folder of new or replaced files
+    reads only those and answers for all files.
+    """
+    keys = _with_key(tables.record_lines(spark, folder)).select("path", "record_key")
+    stored = sketches.store_file_sketches(spark, keys, sketches_path or scratch.new_folder(spark, "key-sketches"))
+    return sketches.distinct_by_day_range(stored)
+
+
 def approx_heavy_record_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid key on at least 1% of valid-key lines, with its share."""
     keys = cleaning.valid_keys(tables.record_lines(spark, folder))
