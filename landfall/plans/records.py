@@ -292,6 +292,40 @@ def daily_record_amounts(spark: SparkSession, folder: str, quarantine: str | Non
         F.count("*").alias("records"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
 
 
+def record_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of event time: lines, and the whole hours after which 90 % and 99 % of them had arrived.
+
+    A line arrives when its file was last modified.  The figures are exact: lines are counted per day and
+    hour of delay first, and only those counts are put in order.  Lines without a readable time, and files
+    that are not listed, are left out.
+    """
+    from pyspark.sql import Window
+
+    from landfall.functions.locations import parse_reported_at
+
+    text_time = F.get(F.split("value", ",", 3), 1)
+    slashed = F.regexp_extract(text_time, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", 0)
+    iso = F.concat(F.substring(slashed, 7, 4), F.lit("-"), F.substring(slashed, 4, 2), F.lit("-"),
+                   F.substring(slashed, 1, 2), F.lit("T"), F.substring(slashed, 12, 5), F.lit(":00Z"))
+    event = F.unix_micros(parse_reported_at(F.when(slashed != "", iso).otherwise(text_time)))
+    # Inlined, so that the filter does not parse every line again.
+    lines = tables.record_lines(spark, folder).select("path", F.inline(F.array(F.struct(event.alias("event")))))
+    listed = tables.landing_files(spark, folder).select("path", F.unix_micros("modified_at").alias("arrival"))
+    late = F.greatest(F.col("arrival") - F.col("event"), F.lit(0))
+    hour, day = F.lit(3_600_000_000), F.lit(86_400_000_000)  # microseconds; multiples of them divide exactly
+    counts = (lines.where("event IS NOT NULL").join(listed.where("arrival IS NOT NULL"), "path")
+              .select(F.date_from_unix_date(((F.col("event") - F.pmod("event", day)) / day).cast("int")).alias("day"),
+                      ((late + F.pmod(-late, hour)) / hour).cast("bigint").alias("hours"))
+              .groupBy("day", "hours").agg(F.count("*").alias("n")))
+    by_day = Window.partitionBy("day")
+    ranked = counts.select("day", "hours", F.sum("n").over(by_day).alias("lines"),
+                           F.sum("n").over(by_day.orderBy("hours")).alias("arrived"))
+    return ranked.groupBy("day").agg(
+        F.first("lines").alias("lines"),
+        *[F.min(F.when(F.col("arrived") * 100 >= F.col("lines") * share, F.col("hours"))).alias(f"hours_to_{share}")
+          for share in (90, 99)])
+
+
 # --- Reference SQL (DuckDB, tables registered as views under their names) ---
 
 PARSE_RECORD_KEYS_SQL = f"""
@@ -451,6 +485,21 @@ FROM t JOIN r ON t.source IS NOT DISTINCT FROM r.source AND t.day IS NOT DISTINC
 WHERE t.reason IS NOT NULL GROUP BY t.source, t.day, t.reason, r.lines_read
 """
 
+RECORD_ARRIVAL_DELAYS_SQL = f"""
+WITH t AS (
+  SELECT path, coalesce(epoch_us({sql.REPORTED_AT}), CASE
+           WHEN regexp_full_match(string_split(value, ',')[2], '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+           THEN epoch_us(try_strptime(string_split(value, ',')[2], '%d/%m/%Y %H:%M')) END) AS event
+  FROM record_lines),
+delays AS (
+  SELECT event // 86400000000 AS day, (greatest(epoch_us(modified_at) - event, 0) + 3599999999) // 3600000000 AS hours
+  FROM t JOIN (SELECT DISTINCT path, modified_at FROM landing_files) USING (path)
+  WHERE event IS NOT NULL AND modified_at IS NOT NULL)
+SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS day, count(*) AS lines,
+       quantile_disc(hours, 0.9) AS hours_to_90, quantile_disc(hours, 0.99) AS hours_to_99
+FROM delays GROUP BY ALL
+"""
+
 DAILY_RECORD_AMOUNTS_SQL = f"""
 WITH f AS (
   SELECT DISTINCT value, string_split(value, ',') AS f FROM record_lines
