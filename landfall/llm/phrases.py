@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.bit_filter import filter_for, may_hold
 from landfall.llm.tables import read_corpus, written
+from landfall.sources.settings import setting
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -34,6 +35,9 @@ PHRASES_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 
 BLOCK_BYTES = 2**20
+ROWS_PER_FILE = 16
+ROWS_PER_BATCH = 2
+"""A row of a relation takes several megabytes, so a task holds few of them at a time, however many it reads."""
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
 TO_POINT = bytes(ord(".") if PIECE_END.match(bytes([c])) else c for c in range(256))
 RELATION = "lang string, at binary, code binary, phrases array<string>, times array<long>"
@@ -99,7 +103,7 @@ def occurrences_of_words(docs: DataFrame, lang: Column, text: Column) -> DataFra
                     yield _row(own.as_py(), *word_occurrences(block))
 
     rows = docs.select(F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"), text.cast("binary").alias("text"))
-    return written(rows.where("text is not null").mapInArrow(scan, RELATION), "phrases-1")
+    return written(rows.where("text is not null").mapInArrow(scan, RELATION), "phrases-1", ROWS_PER_FILE)
 
 
 def occurrences_of_longer(relation: DataFrame, frequent: DataFrame, words: int) -> DataFrame:
@@ -122,8 +126,9 @@ def occurrences_of_longer(relation: DataFrame, frequent: DataFrame, words: int)
                     yield _row(lang.as_py(), *found)
 
     hashes = F.transform("phrases", lambda phrase: F.xxhash64("lang", phrase))
-    return written(relation.select("lang", "at", "code", "phrases", hashes.alias("hashes")).mapInArrow(join, RELATION),
-                   f"phrases-{words}")
+    rows = relation.select("lang", "at", "code", "phrases", hashes.alias("hashes"))
+    with setting(relation.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH):
+        return written(rows.mapInArrow(join, RELATION), f"phrases-{words}", ROWS_PER_FILE)
 
 
 def count_phrases(relation: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.llm import phrases
 
@@ -63,3 +64,18 @@ def test_blocks_end_where_pieces_end(monkeypatch):
 def test_no_documents_and_no_words(documents):
     assert phrases.mine_phrases(documents([])).count() == 0
     assert phrases.mine_phrases(documents([(1, None), (2, "!")]), min_count=1).count() == 0
+
+
+def test_tasks_hold_few_rows_at_a_time(spark, documents, monkeypatch):
+    name, seen, stored = "spark.sql.execution.arrow.maxRecordsPerBatch", [], phrases.written
+    monkeypatch.setattr(phrases, "written", lambda *given: seen.append(spark.conf.get(name)) or stored(*given))
+    usual = spark.conf.get(name)
+    docs = documents([(i, "a b", f"l{i}") for i in range(50)]).coalesce(1)
+    relation = phrases.occurrences_of_words(docs, F.col("lang"), F.col("text"))
+    frequent = phrases.count_phrases(relation)
+    for rows in (relation, phrases.occurrences_of_longer(relation, frequent, 2)):
+        files = Counter(row[0] for row in rows.select(F.input_file_name()).collect())
+        assert sum(files.values()) == 50
+        assert max(files.values()) <= phrases.ROWS_PER_FILE
+    assert seen == [usual, str(phrases.ROWS_PER_BATCH)]
+    assert spark.conf.get(name) == usual
