@@ -38,6 +38,19 @@ def test_farthest_keeps_top_per_model(spark):
     assert m2[0] == (1, 29)
 
 
+def test_farthest_ranks_ties_and_sorts_only_leading_rows(spark):
+    ms = models.load_models(saved(spark))
+    rows = [(f"f{i % 7}", i, float(i % 5), 0.0) for i in range(3000)]
+    p = spark.createDataFrame(rows, "path string, line_no bigint, lat double, lon double").repartition(3)
+    found = models.farthest(models.score(p, ms), top=10)
+    for model, distance in (("m1", lambda lat: lat**2), ("m2", lambda lat: (lat - 5) ** 2 + 25)):
+        wanted = sorted((-distance(lat), path, line) for path, line, lat, _ in rows)[:10]
+        got = found.where(found.model_id == model).orderBy("rank").collect()
+        assert [(-r.sq_dist, r.path, r.line_no) for r in got] == wanted
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" not in plan[plan.index("MapInArrow"):]
+
+
 def test_approx_distinct_within_bound(spark, sf01):
     out = records.approx_distinct_record_keys(spark, sf01).first()
     keys = [r.record_key for r in records.parse_record_keys(spark, sf01).collect() if r.record_key is not None]
