@@ -10,6 +10,9 @@ from landfall.functions.locations import day_of_path
 from landfall.operators import hulls, models, points
 from landfall.plans import sql_parts as sql
 from landfall.sources import scratch, tables
+from landfall.sources.settings import setting
+
+MODELS_WRITTEN_TOGETHER = 32
 
 
 def _scored(spark: SparkSession, folder: str):
@@ -59,7 +62,9 @@ def score_locations_with_saved_model(spark: SparkSession, folder: str, table_pat
     _, loaded, pts = _scored(spark, folder)
     scored = models.score(pts, loaded).select("path", "line_no", "model_id", "cluster_idx", "sq_dist")
     table_path = table_path or scratch.new_folder(spark, "saved-model-scores")
-    scored.write.mode("errorifexists").partitionBy("model_id").parquet(table_path)
+    # With a file open for each model, a task need not sort its rows by model.  Spark sorts once the limit is reached.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", min(len(loaded), MODELS_WRITTEN_TOGETHER) + 1):
+        scored.write.mode("errorifexists").partitionBy("model_id").parquet(table_path)
     # The folder names hold the model ids; the schema keeps ids like '007' text.
     return spark.read.schema(scored.schema).parquet(table_path).select(scored.columns)
 

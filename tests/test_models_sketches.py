@@ -7,6 +7,7 @@ import pytest
 
 from landfall.operators import merge, models, sketches
 from landfall.plans import locations, records
+from landfall.plans import models as saved_models
 
 
 def saved(spark):
@@ -51,6 +52,15 @@ def test_farthest_ranks_ties_and_sorts_only_leading_rows(spark):
     assert "Sort" not in plan[plan.index("MapInArrow"):]
 
 
+def test_scores_are_written_without_sorting_by_model(spark, sf001, monkeypatch):
+    seen, usual = [], saved_models.setting
+    monkeypatch.setattr(saved_models, "setting", lambda *given: seen.append(given[1:]) or usual(*given))
+    scored = saved_models.score_locations_with_saved_model(spark, sf001)
+    number = scored.select("model_id").distinct().count()
+    assert seen == [("spark.sql.maxConcurrentOutputFileWriters", number + 1)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_approx_distinct_within_bound(spark, sf01):
     out = records.approx_distinct_record_keys(spark, sf01).first()
     keys = [r.record_key for r in records.parse_record_keys(spark, sf01).collect() if r.record_key is not None]
