@@ -31,6 +31,15 @@ def test_examples_have_all_turns_before_and_one_reply(spark):
     assert examples.where("reply is null").count() == 2
 
 
+def test_prompts_hold_the_whole_conversation_so_far(spark):
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "assistant", "there")]
+    start = "<turn user>\nhi</turn>\n<turn assistant>\n"
+    found = chats.format_examples(conversation(spark, turns)).orderBy("example").collect()
+    assert [(r.prompt, r.reply) for r in found] == [
+        (start, "hello"), (start + "hello</turn>\n<turn assistant>\n", "there"),
+        (start + "hello</turn>\n<turn assistant>\nthere</turn>\n", None)]
+
+
 def test_everything_can_be_read_back(spark):
     turns = []
     for number in [None, *range(60)]:
@@ -60,8 +69,11 @@ def test_repeated_turns_stay_and_null_turns_come_first(spark):
 def test_examples_grow_with_the_conversation_and_not_its_square(spark):
     turns = [(1, at, ("user", "assistant")[at % 2], "word " * 20) for at in range(2000)]
     examples = chats.format_examples(conversation(spark, turns))
-    assert examples.selectExpr("sum(length(prompt) + length(coalesce(reply, '')))").first()[0] < 2000 * 140
-    assert chats.digest_examples(examples).first().loss_chars == 1000 * 100
+    # Every example has its whole context; the formatted conversation has each turn once.
+    contexts = sum(number * (120 + 125) + 120 + 17 for number in range(1000)) + 1000 * (120 + 125)
+    assert examples.selectExpr("sum(length(prompt) + length(coalesce(reply, '')))").first()[0] == contexts + 1000 * 100
+    row = chats.digest_examples(examples).first()
+    assert (row.loss_chars, row.formatted_chars) == (1000 * 100, 1000 * (120 + 125))
 
 
 def test_empty_table(spark):
