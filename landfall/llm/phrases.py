@@ -35,7 +35,7 @@ PHRASES_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 
 BLOCK_BYTES = 2**20
-ROWS_PER_FILE = 16
+ROWS_PER_FILE = 40
 ROWS_PER_BATCH = 2
 """A row of a relation takes several megabytes, so a task holds few of them at a time, however many it reads."""
 PIECE_END = re.compile(rb"[.,;:!?\n-\r]")
