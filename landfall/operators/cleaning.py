@@ -144,10 +144,13 @@ def dedup_kept_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_record_fields(lines: DataFrame) -> DataFrame:
-    """One row per comma-separated field, with its position and whether it is a trailing empty field."""
+    """One row per comma-separated field, with its position and whether it is a trailing empty field.
+
+    The kept fields are counted before the line is exploded: beside ``posexplode`` that would run again for every field.
+    """
     return (
-        lines.select("path", "line_no", F.posexplode(F.split("value", ",", -1)).alias("pos", "field"),
-                     kept_field_count("value").alias("_kept"))
+        lines.select("path", "line_no", "value", kept_field_count("value").alias("_kept"))
+        .select("path", "line_no", "_kept", F.posexplode(F.split("value", ",", -1)).alias("pos", "field"))
         .select("path", "line_no", F.col("pos").cast("int").alias("pos"), "field",
                 (F.col("pos") >= F.col("_kept")).alias("trailing"))
     )

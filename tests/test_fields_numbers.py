@@ -45,6 +45,21 @@ def test_split_fields_trailing(spark):
     assert by_line[4] == [(0, "a", False)]
 
 
+def test_split_fields_of_odd_lines(spark):
+    """Null lines have no field; repeated lines are repeated; line ends and letters of several bytes are text."""
+    df = lines_df(spark, [None, "é,\n", "é,\n", "東,,\n,,"]).drop("line_no").withColumn("line_no", F.lit(0))
+    rows = sorted(tuple(r)[2:] for r in cleaning.split_record_fields(df).collect())
+    assert rows == sorted([(0, "é", False), (1, "\n", False)] * 2
+                          + [(0, "東", False), (1, "", False), (2, "\n", False), (3, "", True), (4, "", True)])
+
+
+def test_split_fields_counts_once_per_line(spark):
+    """Above the step that makes a row of each field, nothing works on the text of the line."""
+    plan = cleaning.split_record_fields(lines_df(spark, ["a,b,,"]))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate posexplode")
+    assert "value#" not in above and "value#" in below
+
+
 def test_kept_field_count(spark):
     df = spark.createDataFrame([("a,b,,",), (",,,",), ("",), ("a",)], "value string")
     assert [r[0] for r in df.select(fields.kept_field_count("value")).collect()] == [2, 0, 0, 1]
