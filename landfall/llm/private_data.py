op7_private_data: count pattern places without naming words

Symptom: most CPU time of op7_private_data went into Python code that counts how often each candidate pattern occurs in all texts.
Evidence: that count took 221 of 257 task seconds over 0.51 GB. For every place it also cut out, trimmed and hashed the word there, which only trusted patterns need, and it looked up the offsets of all words even in texts without any e-mail address or number to leave out. Looking for a digit with a pattern took most of the search for known forms.
Fix: the count works on word positions alone; names and offsets are made only for the words around trusted patterns. Words are hashed without an encoded copy, and the digit test is a plain substring search.
Effect: at 0.6 GB of input CPU 944 -> 809 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7878 -> 6048 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 24.14 GB, longest task 106 -> 64 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 238 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -62,7 +62,7 @@ def spans_by_form(text: str) -> list[tuple[str, int, int]]:
         if start < match.start():
             spans.append(("email", start, match.end()))
             last = match.end()
-    if not DIGITS.search(text):
+    if not any(digit in text for digit in "0123456789"):
         return spans
     for match in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
@@ -80,7 +80,7 @@ def spans_by_form(text: str) -> list[tuple[str, int, int]]:
 
 def pair_hashes(words: list[str]) -> np.ndarray:
     """A signed hash of each pair of neighbouring words, in lower case."""
-    each = np.fromiter((xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
+    each = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     return ((each[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ each[1:]).view(np.int64)
 
 
@@ -93,6 +93,11 @@ def word_names(words: list[str]) -> np.ndarray:
     return np.fromiter((_name(core[0]) if (core := CORE.search(w)) else 0 for w in words), np.int64, len(words))
 
 
+def touched(starts: list[int], start: int, end: int) -> tuple[int, int]:
+    """First and last of the words beginning at ``starts`` that a span touches, which begins and ends inside words."""
+    return bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
+
+
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Every span as hashes of itself and of the word pairs around it."""
     if not spans:
@@ -107,35 +112,49 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
 
     found = []
     for _, start, end in spans:
-        first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
+        first, last = touched(starts, start, end)
         found.append({"name": _name(text[start:end]), "before": pair(first - 2), "after": pair(last + 1)})
     return found
 
 
-def slots(text: str, wanted: np.ndarray) -> Iterator[tuple[str, int, int, int, int, bool]]:
-    """(side, pair, name, start, end, code) of the words beside ``wanted`` word pairs that no span by form touches.
+def open_places(text: str, wanted: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """(side, pairs, words) for each side: the ``wanted`` word pairs, and the positions of the words beside them.
 
-    Punctuation around a word is left out; nothing may remain.  ``code`` is
-    whether it has a digit and ``MIN_LENGTH`` characters.
+    Words that a span by form touches are left out.
     """
-    pairs = pair_hashes(text.lower().split()) if text else np.zeros(0, np.int64)
+    pairs = pair_hashes(text.lower().split())
     hits = np.flatnonzero(may_hold(wanted, pairs))
     if not len(hits):
         return
-    words = [m.span() for m in WORD.finditer(text)]
-    taken = np.zeros(len(text) + 1, bool)
-    for _, start, end in spans_by_form(text):
-        taken[start:end] = True
-    for hit in hits.tolist():
-        for side, at in (("before", hit + 2), ("after", hit - 1)):
-            if 0 <= at < len(words) and not taken[slice(*words[at])].any():
-                start, end = words[at]
-                while start < end and not text[start].isalnum():
-                    start += 1
-                while start < end and not text[end - 1].isalnum():
-                    end -= 1
-                word = text[start:end]
-                yield side, int(pairs[hit]), _name(word), start, end, len(word) >= MIN_LENGTH and bool(DIGITS.search(word))
+    free = np.ones(len(pairs) + 1, bool)
+    if spans := spans_by_form(text):
+        starts = [m.start() for m in WORD.finditer(text)]
+        for _, start, end in spans:
+            first, last = touched(starts, start, end)
+            free[first:last + 1] = False
+    for side, step in (("before", 2), ("after", -1)):
+        inside = hits[(hits + step >= 0) & (hits + step < len(free))]
+        inside = inside[free[inside + step]]
+        yield side, pairs[inside], inside + step
+
+
+def slots(text: str, wanted: np.ndarray) -> Iterator[tuple[str, int, int, int, int, bool]]:
+    """(side, pair, name, start, end, code) of the words in :func:`open_places`.
+
+    Punctuation around a word is left out; nothing may remain.  ``code`` is
+    whether it has a digit and ``MIN_LENGTH`` characters.
+    """
+    places = list(open_places(text, wanted))
+    words = [m.span() for m in WORD.finditer(text)] if places else []
+    for side, pairs, at in places:
+        for pair, position in zip(pairs.tolist(), at.tolist(), strict=True):
+            start, end = words[position]
+            while start < end and not text[start].isalnum():
+                start += 1
+            while start < end and not text[end - 1].isalnum():
+                end -= 1
+            word = text[start:end]
+            yield side, pair, _name(word), start, end, len(word) >= MIN_LENGTH and bool(DIGITS.search(word))
 
 
 def _scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -204,7 +223,7 @@ def _count(docs: DataFrame, text_col: str, wanted: DataFrame, columns: list[str]
 
 def pattern_places(text: str, wanted: np.ndarray) -> Iterator[tuple[str, int]]:
     """(side, pair) of every place of a pattern that holds something without a known form."""
-    return ((side, pair) for side, pair, *_ in slots(text, wanted))
+    return ((side, pair) for side, pairs, _ in open_places(text, wanted) for pair in pairs.tolist())
 
 
 def name_places(text: str, wanted: np.ndarray) -> Iterator[tuple[int]]:

@@ -5,6 +5,7 @@ All names, numbers and addresses here are made up for the tests.
 
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +35,32 @@ def test_forms_match_plain_patterns(text):
     assert private_data.spans_by_form(text) == plain_spans(text)
 
 
+EVERY_PAIR = np.full(2**18, 2**64 - 1, np.uint64)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["Reach", "me", "(Zoë_k),", "--", "a@b.example", "<c@d.example>", "10.0.0.1", "+1 202 555 0143",
+                                 "4111 1111 1111 1111", "\x1c", "\u2003", "\n", "ΟΔΟΣ", "東京"]), max_size=12).map(" ".join))
+def test_places_beside_word_pairs(text):
+    """Every word two words after or one before a pair's start counts, unless it overlaps a span by form."""
+    words = [m.span() for m in re.finditer(r"\S+", text)]
+    spans = private_data.spans_by_form(text)
+    pairs = private_data.pair_hashes([text[a:b].lower() for a, b in words]).tolist()
+    expected = sorted((side, pair, words[at]) for i, pair in enumerate(pairs) for side, at in (("before", i + 2), ("after", i - 1))
+                      if 0 <= at < len(words) and not any(s < words[at][1] and words[at][0] < e for _, s, e in spans))
+    assert sorted(private_data.pattern_places(text, EVERY_PAIR)) == [(side, pair) for side, pair, _ in expected]
+    found = [(side, pair, start, end) for side, pair, _, start, end, _ in private_data.slots(text, EVERY_PAIR) if start < end]
+    cores = [(side, pair, a + core.start(), a + core.end()) for side, pair, (a, b) in expected
+             if (core := private_data.CORE.search(text[a:b]))]
+    assert sorted(found) == sorted(cores)
+
+
+def test_counting_places_names_no_words(monkeypatch):
+    """Only the words around trusted patterns need names, not those at every place of a candidate."""
+    monkeypatch.setattr(private_data, "_name", None)
+    assert len(list(private_data.pattern_places("we met under the old bridge", EVERY_PAIR))) == 8
+
+
 @pytest.mark.parametrize("text", ["a" * 500_000, "1" * 500_000, "1." * 250_000, "a.b" * 100_000 + "@", "+1" * 250_000])
 def test_long_runs_take_no_longer_than_others(text):
     assert len(private_data.spans_by_form(text)) >= 0
